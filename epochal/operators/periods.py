@@ -65,7 +65,7 @@ def with_overlap_counts(
         .join(marks.select(*keys, F.col("_d").alias(start), "_ends_upto"), [*keys, start])
         .select(*keys, start, end, (F.col("_starts_before") - F.col("_ends_upto") - 1).alias("overlaps"))
     )
-    return periods.join(counted, [*keys, start, end])
+    return periods.join(counted, [*keys, start, end]).select(*periods.columns, "overlaps")
 
 
 def coalesce_periods(
