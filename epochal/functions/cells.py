@@ -35,16 +35,32 @@ def parse_cell(raw: Column, kind: str) -> Column:
     if kind == "int":
         return F.when(s.rlike(INTEGER_PATTERN), s.try_cast("int"))
     if kind == "decimal":
-        v = F.when(s.rlike(DECIMAL_PATTERN), s.try_cast("double"))
-        # '1e999' matches the written form but is not a finite double
-        return F.when(~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))), v)
+        # an overflowing '1e999' reads as infinity here; is_parseable rejects its batch
+        return F.when(s.rlike(DECIMAL_PATTERN), s.try_cast("double"))
     if kind == "date":
         return F.when(s.rlike(DATE_PATTERN), s.try_cast("date"))
     raise ValueError(f"unknown cell kind {kind!r}")
 
 
+_LARGEST_DOUBLE = 1.7976931348623157e308
+
+
+def is_parseable(raw: Column, kind: str) -> Column:
+    """True when a present cell reads as its type (each part computed once, to keep code small)."""
+    if kind == "text":
+        return F.lit(True)
+    s = strip_ws(raw)
+    if kind == "int":
+        return s.rlike(INTEGER_PATTERN) & s.try_cast("int").isNotNull()
+    if kind == "decimal":
+        return s.rlike(DECIMAL_PATTERN) & (F.abs(s.try_cast("double")) <= F.lit(_LARGEST_DOUBLE))
+    if kind == "date":
+        return s.rlike(DATE_PATTERN) & s.try_cast("date").isNotNull()
+    raise ValueError(f"unknown cell kind {kind!r}")
+
+
 def is_unparseable(raw: Column, kind: str) -> Column:
     """True for a present cell that does not read as its type; never true for text."""
     if kind == "text":
         return F.lit(False)
-    return ~is_missing(raw) & parse_cell(raw, kind).isNull()
+    return ~is_missing(raw) & ~F.coalesce(is_parseable(raw, kind), F.lit(False))

@@ -222,3 +222,171 @@ def yearly_smb_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def profile_sentinel_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return current_profile_model(spark, tables_dir).profile_sentinel_counts
+
+
+# ---------------------------------------------------------------- loading and publishing
+
+
+def _fresh(spark: SparkSession, label: str):
+    from epochal.session import fresh_warehouse_root
+    from epochal.sources.store import Warehouse
+
+    return Warehouse(spark, fresh_warehouse_root(spark, label))
+
+
+def _raw(spark: SparkSession, tables_dir: str, feed: str) -> DataFrame:
+    return read_feed_table(spark, tables_dir, FEEDS[feed])
+
+
+def _greatest_date(raw: DataFrame):
+    return raw.agg(F.max("batch_date")).first()[0]
+
+
+def _load_one(spark: SparkSession, tables_dir: str, feed: str) -> DataFrame:
+    from epochal.plans import jobs
+
+    wh = _fresh(spark, f"load-{feed}")
+    raw = _raw(spark, tables_dir, feed)
+    jobs.load_feed_batch(wh, raw, FEEDS[feed], _greatest_date(raw))
+    return jobs.read_current(wh, FEEDS[feed])
+
+
+def load_registry_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Type, check and archive the latest registry extract; returns the new current table."""
+    return _load_one(spark, tables_dir, "registry")
+
+
+def load_finance_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Type, check and archive the latest finance extract; returns the new current table."""
+    return _load_one(spark, tables_dir, "finance")
+
+
+def load_headcount_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Type, check and archive the latest headcount extract; returns the new current table."""
+    return _load_one(spark, tables_dir, "headcount")
+
+
+def load_ods_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loads each feed's batch of the greatest extract date on its own; one row per feed."""
+    from epochal.plans import jobs
+
+    wh = _fresh(spark, "ods")
+    raws = {f: _raw(spark, tables_dir, f) for f in FEEDS}
+    d = max(x for x in (_greatest_date(r) for r in raws.values()) if x is not None)
+    results = [jobs.try_load(wh, raws[f], FEEDS[f], d) for f in FEEDS]
+    return spark.createDataFrame([(r.feed, r.accepted, r.rows) for r in results], "feed string, accepted boolean, rows bigint")
+
+
+def _snapshot_archive(spark: SparkSession, tables_dir: str, feed: str) -> DataFrame:
+    from epochal.plans import jobs
+
+    wh = _fresh(spark, f"archive-{feed}")
+    raw = _raw(spark, tables_dir, feed)
+    dates = [r[0] for r in raw.select("batch_date").distinct().collect()]
+    jobs.load_all_batches(wh, raw, FEEDS[feed], dates)
+    return wh.read_archive(feed, FEEDS[feed].typed_schema())
+
+
+def snapshot_archive_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loads every registry extract in date order into an empty warehouse; the archive read back."""
+    return _snapshot_archive(spark, tables_dir, "registry")
+
+
+def snapshot_archive_finance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loads every finance extract in date order into an empty warehouse; the archive read back."""
+    return _snapshot_archive(spark, tables_dir, "finance")
+
+
+def snapshot_archive_headcount(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loads every headcount extract in date order into an empty warehouse; the archive read back."""
+    return _snapshot_archive(spark, tables_dir, "headcount")
+
+
+def _warehouse_with_current_batches(spark: SparkSession, tables_dir: str, label: str):
+    from epochal.plans import jobs
+
+    wh = _fresh(spark, label)
+    for name, inp in load_feed_inputs(spark, tables_dir).items():
+        if inp.current_date is not None:
+            jobs.load_feed_batch(wh, inp.raw, inp.spec, inp.current_date)
+    return wh
+
+
+def build_dds_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loads each feed's current batch, then builds, checks and writes the eight dds tables."""
+    from epochal.plans import jobs
+
+    wh = _warehouse_with_current_batches(spark, tables_dir, "dds")
+    counts = jobs.build_dds(wh)
+    return spark.createDataFrame(list(counts.items()), "table_name string, rows bigint")
+
+
+def build_cdm_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """As build_dds_layer, then builds, checks and writes the profile from the stored tables."""
+    from epochal.plans import jobs
+
+    wh = _warehouse_with_current_batches(spark, tables_dir, "cdm")
+    jobs.build_dds(wh)
+    return jobs.build_cdm(wh)
+
+
+def build_dm_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """As build_cdm_layer, then builds, checks and writes the mart from the stored profile."""
+    from epochal.plans import jobs
+
+    wh = _warehouse_with_current_batches(spark, tables_dir, "dm")
+    jobs.build_dds(wh)
+    jobs.build_cdm(wh)
+    return jobs.build_dm(wh)
+
+
+def build_profile_and_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loads the greatest extract date of all three feeds, rebuilds the seven tables the profile
+    reads (dim_organizations is left alone), the profile and the mart; returns the mart."""
+    from epochal.plans import jobs
+    from epochal.plans.model import DDS_KEYS
+
+    wh = _fresh(spark, "profile")
+    raws = {f: _raw(spark, tables_dir, f) for f in FEEDS}
+    d = max(x for x in (_greatest_date(r) for r in raws.values()) if x is not None)
+    for f in FEEDS:
+        jobs.load_feed_batch(wh, raws[f], FEEDS[f], d)
+    jobs.build_dds(wh, [n for n in DDS_KEYS if n != "dim_organizations"])
+    jobs.build_cdm(wh)
+    return jobs.build_dm(wh)
+
+
+def refresh_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole job for the greatest extract date, into a new warehouse; returns the mart."""
+    from epochal.plans import jobs
+
+    wh = _fresh(spark, "refresh")
+    raws = {f: _raw(spark, tables_dir, f) for f in FEEDS}
+    d = max(x for x in (_greatest_date(r) for r in raws.values()) if x is not None)
+    return jobs.refresh(wh, raws, d)
+
+
+# ---------------------------------------------------------------- the warehouse as of each extract
+
+
+def _as_of_model(spark: SparkSession, tables_dir: str) -> ProfileModel:
+    from epochal.plans.batches import SCOPE_COLUMN
+
+    inputs = load_feed_inputs(spark, tables_dir)
+    dates = sorted({d for i in inputs.values() for d in i.all_dates})
+    typed = {n: i.typed_as_of(spark, dates) for n, i in inputs.items()}
+    w = WarehouseModel(typed["registry"], typed["finance"], typed["headcount"], scope=[SCOPE_COLUMN])
+    return ProfileModel.from_warehouse(w)
+
+
+def org_year_profile_by_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The profile as it stood after each extract date, built for all dates in one job: the
+    as-of date is an extra key of every shuffle, window and join."""
+    p = _as_of_model(spark, tables_dir).org_year_profile
+    return p.withColumnRenamed("as_of", "batch_date")
+
+
+def yearly_smb_metrics_by_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The mart as it stood after each extract date (see org_year_profile_by_batch)."""
+    m = _as_of_model(spark, tables_dir).yearly_smb_metrics
+    return m.withColumnRenamed("as_of", "batch_date")
