@@ -45,6 +45,10 @@ class FeedSpec:
             ]
         )
 
+    def text_schema(self) -> T.StructType:
+        """The raw cells only, all text."""
+        return T.StructType([T.StructField(n, T.StringType()) for n in self.names])
+
     def raw_schema(self) -> T.StructType:
         return T.StructType(
             [T.StructField("batch_date", T.DateType())]
