@@ -137,16 +137,21 @@ class WarehouseModel:
 class ProfileModel:
     """Stored or lazily built dimension and fact tables -> profile and mart."""
 
-    def __init__(self, tables: dict[str, DataFrame], scope: Sequence[str] = ()) -> None:
+    def __init__(self, tables: dict[str, DataFrame], scope: Sequence[str] = (), bounds: DataFrame | None = None) -> None:
         self.t = tables
         self.scope = list(scope)
+        self._bounds = bounds
 
     @classmethod
-    def from_warehouse(cls, w: WarehouseModel) -> ProfileModel:
-        return cls(_LazyTables(w), w.scope)
+    def from_warehouse(cls, w: WarehouseModel, bounds: DataFrame | None = None) -> ProfileModel:
+        """Profile tables over a warehouse model; `bounds` overrides the fact year range, for
+        building the profile of some organisations inside the range of all of them."""
+        return cls(_LazyTables(w), w.scope, bounds)
 
     @cached_property
     def fact_year_bounds(self) -> DataFrame:
+        if self._bounds is not None:
+            return self._bounds
         return cdm.fact_year_bounds(self.t["fct_org_finance"], self.t["fct_org_employees"], self.scope)
 
     @cached_property

@@ -390,3 +390,24 @@ def yearly_smb_metrics_by_batch(spark: SparkSession, tables_dir: str) -> DataFra
     """The mart as it stood after each extract date (see org_year_profile_by_batch)."""
     m = _as_of_model(spark, tables_dir).yearly_smb_metrics
     return m.withColumnRenamed("as_of", "batch_date")
+
+
+# ---------------------------------------------------------------- incremental upkeep
+
+
+def incremental_refresh_histories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored name and registration history, updated in place after each accepted registry
+    extract; only organisations whose lines changed are rebuilt."""
+    from epochal.plans.incremental import incremental_histories
+
+    wh = _fresh(spark, "incremental-histories")
+    registry = load_feed_inputs(spark, tables_dir, ["registry"])["registry"]
+    return incremental_histories(spark, registry, f"{wh.root}/dds/dim_org_base")
+
+
+def incremental_refresh_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored profile, updated in place as extracts of the three feeds arrive in date order."""
+    from epochal.plans.incremental import incremental_profile
+
+    wh = _fresh(spark, "incremental-profile")
+    return incremental_profile(spark, load_feed_inputs(spark, tables_dir), f"{wh.root}/cdm/org_year_profile")
