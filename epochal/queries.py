@@ -411,3 +411,20 @@ def incremental_refresh_profile(spark: SparkSession, tables_dir: str) -> DataFra
 
     wh = _fresh(spark, "incremental-profile")
     return incremental_profile(spark, load_feed_inputs(spark, tables_dir), f"{wh.root}/cdm/org_year_profile")
+
+
+def warehouse_key_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Duplicate and NULL keys of all ten warehouse tables built from the current batches."""
+    from epochal.operators.validation import key_violations
+    from epochal.plans.model import TABLE_KEYS
+
+    w = current_model(spark, tables_dir)
+    p = ProfileModel.from_warehouse(w)
+    parts = []
+    for name, key in TABLE_KEYS.items():
+        table = getattr(p, name) if name in ("org_year_profile", "yearly_smb_metrics") else getattr(w, name)
+        parts.append(key_violations(table, key).select(F.lit(name).alias("table_name"), "duplicate_keys", "null_keys"))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out

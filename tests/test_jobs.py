@@ -88,3 +88,13 @@ def test_incremental_profile_equals_full_build(spark, small):
     path = fresh_warehouse_root(spark, "test-inc-profile") + "/org_year_profile"
     got = incremental_profile(spark, load_feed_inputs(spark, small), path)
     assert _rows(got) == _rows(q.org_year_profile(spark, small))
+
+
+def test_approx_distinct_within_two_percent(spark, data_root):
+    tables = str(data_root / "sf0.01")
+    approx = {(r.feed, r.batch_date): r.approx_tins for r in q.approx_distinct_tins_per_batch(spark, tables).collect()}
+    for spec in FEEDS.values():
+        raw = read_feed_table(spark, tables, spec)
+        exact = raw.where(F.col("tin") != "").groupBy("batch_date").agg(F.countDistinct("tin").alias("n")).collect()
+        for r in exact:
+            assert abs(approx[(spec.feed, r.batch_date)] - r.n) <= 0.02 * r.n
