@@ -23,8 +23,13 @@ def is_missing(raw: Column) -> Column:
     return raw.isNull() | (raw == "")
 
 
+# White space removed around typed cells: space, tab, line feed, carriage return, form feed,
+# vertical tab.
+WHITE_SPACE = " \t\n\r\f\x0b"
+
+
 def strip_ws(raw: Column) -> Column:
-    return F.regexp_replace(raw, r"^\s+|\s+$", "")
+    return F.trim(raw, F.lit(WHITE_SPACE))
 
 
 def parse_cell(raw: Column, kind: str) -> Column:

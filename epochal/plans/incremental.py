@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from epochal.plans.batches import FeedInput
 from epochal.plans.dds import org_key
 from epochal.plans.model import ProfileModel, WarehouseModel
+from epochal.session import materialize
 
 BUCKETS = 64
 
@@ -64,8 +65,8 @@ class BucketedTable:
                 .select(*self.columns, "bucket")
             )
             # the kept rows are read from the buckets about to be replaced, so they are
-            # computed into the checkpoint folder before the overwrite starts
-            content = kept.unionByName(new_rows).checkpoint(eager=True)
+            # written to the shared folder before the overwrite starts
+            content = materialize(kept.unionByName(new_rows))
         else:
             content = new_rows
         (
@@ -98,7 +99,7 @@ def incremental_histories(spark: SparkSession, registry: FeedInput, path: str) -
     previous = registry.typed_batch(None)
     for d in registry.accepted_dates:
         current = registry.typed_batch(d)
-        changed = changed_tins(previous, current, HISTORY_COLUMNS).checkpoint(eager=True)
+        changed = materialize(changed_tins(previous, current, HISTORY_COLUMNS))
         model = WarehouseModel(_only(current, changed), None, None)
         table.replace_organisations(changed.select(org_key(F.col("tin")).alias("org_sk")), dim_org_base(model.clean_registry_periods))
         previous = current
@@ -147,7 +148,7 @@ def incremental_profile(spark: SparkSession, inputs: dict[str, FeedInput], path:
                 part = changed_tins(old[n], new[n], cols[n])
                 changed = part if changed is None else changed.unionByName(part)
             changed = changed.distinct()
-        changed = changed.checkpoint(eager=True)
+        changed = materialize(changed)
         model = WarehouseModel(*[_only(new[n], changed) for n in ("registry", "finance", "headcount")])
         profile = ProfileModel.from_warehouse(model, bounds).org_year_profile
         table.replace_organisations(changed.select(org_key(F.col("tin")).alias("org_sk")), profile)

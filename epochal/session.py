@@ -57,9 +57,13 @@ def fresh_warehouse_root(spark: SparkSession, label: str = "warehouse") -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Computes `df` once into the shared checkpoint folder and returns a DataFrame reading it.
-
-    Used where several tables start from the same intermediate result: it is computed once, and
-    the plans built on it stay small. Checkpoint files survive the loss of an executor."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Writes `df` once as Parquet under the shared checkpoint folder and returns a DataFrame
+    reading it back.
+
+    Used where several tables start from the same intermediate result: it is computed once (a
+    columnar write, unlike an RDD checkpoint, needs no second pass), the plans built on it stay
+    small, and the files survive the loss of an executor."""
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/epochal-materialized/{new_run_id()}"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
