@@ -41,6 +41,8 @@ FINAL_SELECTS = {
     "clean_registry_periods": f"SELECT {REGISTRY_LINE}, start_dt, end_dt FROM clean_registry_periods",
     "conflicting_same_date_rows": "SELECT tin, start_date, end_date, versions::BIGINT AS versions FROM conflicting_same_date_rows",
     "dim_organizations": "SELECT org_sk, tin FROM dim_organizations",
+    "dim_regions": "SELECT geo_sk, region, area, settlement, settlement_type, oktmo, lat, lon FROM dim_regions",
+    "organizations_without_registry": "SELECT tin, org_sk, registry_lines::BIGINT AS registry_lines FROM organizations_without_registry",
     "dim_org_base": f"SELECT {_period_key('1')} AS org_base_sk, org_sk, reg_number, org_name, org_short_name, start_dt, end_dt FROM dim_org_base",
     "dim_org_activity": f"SELECT {_period_key('2')} AS org_activity_sk, org_sk, activity_code_main, start_dt, end_dt FROM dim_org_activity",
     "dim_org_cat": f"SELECT {_period_key('3')} AS org_cat_sk, org_sk, category, start_dt, end_dt FROM dim_org_cat",

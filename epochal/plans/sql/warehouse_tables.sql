@@ -112,6 +112,24 @@ clean_registry_periods AS (
 conflicting_same_date_rows AS (
     SELECT tin, start_date, end_date, count(*) AS versions FROM deduplicated_registry GROUP BY ALL HAVING count(*) >= 2
 ),
+locations AS (
+    SELECT DISTINCT region, area, settlement, settlement_type, oktmo, lat, lon,
+        coalesce(regexp_replace(CAST(lat AS VARCHAR), '\.0$', ''), '__null__') AS lat_text,
+        coalesce(regexp_replace(CAST(lon AS VARCHAR), '\.0$', ''), '__null__') AS lon_text
+    FROM registry
+),
+location_hashes AS (
+    SELECT *, sha1(unhex('99999999999999999999999999999999') || encode(region || coalesce(area, '__null__')
+        || coalesce(settlement, '__null__') || coalesce(settlement_type, '__null__') || coalesce(oktmo, '__null__')
+        || lat_text || lon_text)) AS h
+    FROM locations
+),
+dim_regions AS (
+    SELECT substr(h, 1, 8) || '-' || substr(h, 9, 4) || '-5' || substr(h, 14, 3) || '-'
+        || translate(substr(h, 17, 1), '0123456789abcdef', '89ab89ab89ab89ab') || substr(h, 18, 3) || '-'
+        || substr(h, 21, 12) AS geo_sk, region, area, settlement, settlement_type, oktmo, lat, lon
+    FROM location_hashes
+),
 located AS (
     SELECT *,
         coalesce(regexp_replace(CAST(lat AS VARCHAR), '\.0$', ''), '__null__') AS lat_text,
@@ -177,6 +195,10 @@ org_keys AS (
         SELECT tin FROM registry UNION SELECT tin FROM finance UNION SELECT tin FROM headcount) u) k
 ),
 dim_organizations AS (SELECT org_sk, tin FROM org_keys),
+organizations_without_registry AS (
+    SELECT o.tin, o.org_sk, (SELECT count(*) FROM registry r WHERE r.tin = o.tin) AS registry_lines
+    FROM org_keys o WHERE o.tin NOT IN (SELECT tin FROM base_runs)
+),
 dim_org_base AS (
     SELECT k.org_sk, r.reg_number, r.org_name, r.org_short_name, r.start_dt, r.end_dt
     FROM base_runs r JOIN org_keys k USING (tin)

@@ -17,8 +17,14 @@ from epochal.sources.feeds import FEEDS, read_feed_table
 
 
 def current_model(spark: SparkSession, tables_dir: str, feeds=("registry", "finance", "headcount")) -> WarehouseModel:
+    """Warehouse tables over the typed current batch of each feed.
+
+    The typed batch is written once to the shared folder (it is the feed's current table):
+    every table reads it, and typing, the costliest projection, then runs once."""
+    from epochal.session import materialize
+
     inputs = load_feed_inputs(spark, tables_dir, feeds)
-    typed = {n: i.typed_current() for n, i in inputs.items()}
+    typed = {n: materialize(i.typed_current()) for n, i in inputs.items()}
     return WarehouseModel(typed.get("registry"), typed.get("finance"), typed.get("headcount"))
 
 
@@ -112,8 +118,22 @@ def dim_organizations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return current_model(spark, tables_dir).dim_organizations
 
 
+class LocationKeyCollision(Exception):
+    """Two distinct locations received the same geo_sk."""
+
+
+def check_dim_regions(w: WarehouseModel) -> None:
+    """Fails when two distinct locations share a geo_sk (the key has no separators)."""
+    clashes = w.location_key_collisions.limit(1).collect()
+    if clashes:
+        raise LocationKeyCollision(f"geo_sk {clashes[0].geo_sk} is shared by {clashes[0].tuples} locations")
+
+
 def dim_regions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return current_model(spark, tables_dir, ["registry"]).dim_regions
+    """Every location of the current registry batch with its key; fails on a key collision."""
+    w = current_model(spark, tables_dir, ["registry"])
+    check_dim_regions(w)
+    return w.dim_regions
 
 
 def dim_org_base(spark: SparkSession, tables_dir: str) -> DataFrame:
