@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,26 +21,51 @@ from epochal.sources.feeds import FEEDS, FeedSpec, read_feed_table
 SCOPE_COLUMN = "as_of"
 
 
-@dataclass
 class FeedInput:
-    """Raw lines of one feed, with the acceptance of each of its batch dates."""
+    """Raw lines of one feed, with the acceptance of its batch dates, computed when needed.
 
-    spec: FeedSpec
-    raw: DataFrame
-    acceptance: list[tuple[dt.date, int, int]]  # (batch_date, lines, bad_cells), ascending
+    Finding the current batch validates batches from the newest date down and stops at the
+    first accepted one, so its cost follows the size of the newest batch, not of the whole feed
+    history. Asking for every date's acceptance runs one aggregate over all batches."""
 
-    @property
-    def accepted_dates(self) -> list[dt.date]:
-        return [d for d, _, bad in self.acceptance if bad == 0]
+    def __init__(self, spec: FeedSpec, raw: DataFrame) -> None:
+        self.spec = spec
+        self.raw = raw
+        self._dates: list[dt.date] | None = None
+        self._checked: dict[dt.date, tuple[int, int]] = {}
+        self._all_checked = False
 
     @property
     def all_dates(self) -> list[dt.date]:
-        return [d for d, _, _ in self.acceptance]
+        if self._dates is None:
+            self._dates = sorted(r[0] for r in self.raw.select("batch_date").distinct().collect())
+        return self._dates
+
+    def _check(self, d: dt.date) -> tuple[int, int]:
+        if d not in self._checked:
+            rows = acceptance_rows(self.raw.where(F.col("batch_date") == F.lit(d)), self.spec)
+            self._checked[d] = (rows[0][1], rows[0][2]) if rows else (0, 0)
+        return self._checked[d]
+
+    @property
+    def acceptance(self) -> list[tuple[dt.date, int, int]]:
+        """(batch_date, lines, bad_cells) of every batch, ascending."""
+        if not self._all_checked:
+            for d, lines, bad in acceptance_rows(self.raw, self.spec):
+                self._checked[d] = (lines, bad)
+            self._all_checked = True
+        return [(d, *self._checked[d]) for d in sorted(self._checked)]
+
+    @property
+    def accepted_dates(self) -> list[dt.date]:
+        return [d for d, _, bad in self.acceptance if bad == 0]
 
     @property
     def current_date(self) -> dt.date | None:
-        accepted = self.accepted_dates
-        return accepted[-1] if accepted else None
+        for d in reversed(self.all_dates):
+            if self._check(d)[1] == 0:
+                return d
+        return None
 
     def latest_accepted(self, as_of: dt.date) -> dt.date | None:
         eligible = [d for d in self.accepted_dates if d <= as_of]
@@ -72,12 +96,13 @@ class FeedInput:
 
 
 def acceptance_rows(raw: DataFrame, spec: FeedSpec) -> list[tuple[dt.date, int, int]]:
+    """(batch_date, lines, bad_cells) per batch date; one row per date, collected."""
     rows = batch_acceptance(raw, spec).select("batch_date", "lines", "bad_cells").collect()
     return sorted((r.batch_date, r.lines, r.bad_cells) for r in rows)
 
 
 def feed_input(spark: SparkSession, raw: DataFrame, spec: FeedSpec) -> FeedInput:
-    return FeedInput(spec, raw, acceptance_rows(raw, spec))
+    return FeedInput(spec, raw)
 
 
 def load_feed_inputs(spark: SparkSession, tables_dir: str, feeds: Sequence[str] | None = None) -> dict[str, FeedInput]:
