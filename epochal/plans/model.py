@@ -48,7 +48,9 @@ class WarehouseModel:
         self.materialize_shared = materialize_shared
 
     def _shared(self, df: DataFrame) -> DataFrame:
-        """Results read by several tables are computed once (see session.materialize)."""
+        """The clean periods feed four histories through a plan with several shuffles; they are
+        written once (see session.materialize). Facts are cheap and stay lazy: the year bounds
+        and the profile reuse their shuffles inside one query plan."""
         return materialize(df) if self.materialize_shared else df
 
     # registry cleaning
@@ -116,7 +118,7 @@ class WarehouseModel:
 
     @cached_property
     def fct_org_finance(self) -> DataFrame:
-        return self._shared(dds.fct_org_finance(self.finance, self.scope))
+        return dds.fct_org_finance(self.finance, self.scope)
 
     @cached_property
     def deduplicated_headcount(self) -> DataFrame:
@@ -128,7 +130,7 @@ class WarehouseModel:
 
     @cached_property
     def fct_org_employees(self) -> DataFrame:
-        return self._shared(dds.fct_org_employees(self.headcount, self.scope))
+        return dds.fct_org_employees(self.headcount, self.scope)
 
     def dds_tables(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in DDS_KEYS}

@@ -17,14 +17,9 @@ from epochal.sources.feeds import FEEDS, read_feed_table
 
 
 def current_model(spark: SparkSession, tables_dir: str, feeds=("registry", "finance", "headcount")) -> WarehouseModel:
-    """Warehouse tables over the typed current batch of each feed.
-
-    The typed batch is written once to the shared folder (it is the feed's current table):
-    every table reads it, and typing, the costliest projection, then runs once."""
-    from epochal.session import materialize
-
+    """Warehouse tables over the typed current batch of each feed."""
     inputs = load_feed_inputs(spark, tables_dir, feeds)
-    typed = {n: materialize(i.typed_current()) for n, i in inputs.items()}
+    typed = {n: i.typed_current() for n, i in inputs.items()}
     return WarehouseModel(typed.get("registry"), typed.get("finance"), typed.get("headcount"))
 
 
