@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 import uuid
 from datetime import datetime, timezone
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs rely on: UTC dates and timestamps, ANSI casts, adaptive execution with
@@ -34,15 +36,16 @@ def build_session(master: str | None = None, app_name: str = "epochal", **conf:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder: `spark.checkpoint.dir` as the session names it.
 
-    When the session names none (a local test), a fresh local folder is set as the checkpoint
-    folder, so that later calls agree on it."""
+    When the session names none, a local session gets a fresh local folder, which later calls agree
+    on. On a cluster that is an error, as executors would each write to their own disk."""
     current = spark.sparkContext.getCheckpointDir()
     if not current:
         configured = spark.conf.get("spark.checkpoint.dir", None)
-        if configured:
-            spark.sparkContext.setCheckpointDir(configured)
-        else:
-            spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="epochal-checkpoints-"))
+        if not configured:
+            if not spark.sparkContext.master.startswith("local["):
+                raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+            configured = tempfile.mkdtemp(prefix="epochal-checkpoints-")
+        spark.sparkContext.setCheckpointDir(configured)
         current = spark.sparkContext.getCheckpointDir()
     return current.rstrip("/")
 
@@ -56,14 +59,50 @@ def fresh_warehouse_root(spark: SparkSession, label: str = "warehouse") -> str:
     return f"{shared_dir(spark)}/epochal-{label}-{new_run_id()}"
 
 
+class Scratch:
+    """Intermediate tables of one job, as Parquet under the shared folder.
+
+    Saving a table computes it once, keeps the plans built on it small, and survives the loss of
+    an executor. Used in a `with` block, everything goes at its end. A job that returns a lazy
+    DataFrame leaves its tables until the Python process ends."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self.spark = spark
+        self.root = f"{shared_dir(spark)}/epochal-scratch/{new_run_id()}"
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.root)
+        self._folder = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
+        self._count = 0
+        atexit.register(self.close)
+
+    def save(self, df: DataFrame) -> DataFrame:
+        self._count += 1
+        name = f"{self._count:04d}"
+        df.write.parquet(f"{self.root}/{name}")
+        saved = self.spark.read.schema(df.schema).parquet(f"{self.root}/{name}")
+        saved._scratch_name = name
+        return saved
+
+    def drop(self, *saved: DataFrame) -> None:
+        """Deletes tables that `save` returned and nothing reads any more."""
+        fs, root = self._folder
+        for df in saved:
+            fs.delete(self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root, df._scratch_name), True)
+
+    def close(self) -> None:
+        atexit.unregister(self.close)
+        fs, root = self._folder
+        try:
+            fs.delete(root, True)
+        except (Py4JError, OSError):  # the JVM has ended before this process
+            pass
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.close()
+
+
 def materialize(df: DataFrame) -> DataFrame:
-    """Writes `df` once as Parquet under the shared checkpoint folder and returns a DataFrame
-    reading it back.
-
-    Used where several tables start from the same intermediate result: it is computed once (a
-    columnar write, unlike an RDD checkpoint, needs no second pass), the plans built on it stay
-    small, and the files survive the loss of an executor."""
-    spark = df.sparkSession
-    path = f"{shared_dir(spark)}/epochal-materialized/{new_run_id()}"
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    """`df` written once and read back, for results that several lazy tables start from."""
+    return Scratch(df.sparkSession).save(df)
