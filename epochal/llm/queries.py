@@ -2,12 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+from pathlib import Path
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epochal.llm.bpe import decode, encode
 from epochal.llm.line_dedup import dedup_lines
+from epochal.llm.quality import fit_quality_model
+from epochal.llm.secrets import scan_secrets
 from epochal.llm.simhash_dedup import simhash_groups
 
+# The least quality score of a document that is kept.
+GOOD = 0.3
+
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
@@ -22,3 +31,43 @@ def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> Da
 def simhash_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint and the smallest document of its near-duplicate group."""
     return simhash_groups(table(spark, tables_dir, "documents"))
+
+
+def byte_pair_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's token count, and digests of its token ids and of what they decode to."""
+    vocabulary = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken").read_bytes()
+    docs = decode(encode(table(spark, tables_dir, "documents").select("doc_id", "text"), vocabulary), vocabulary)
+    return docs.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's probability of being good, from a model that never saw the held-out fifth."""
+    docs, labels = table(spark, tables_dir, "documents").select("doc_id", "text"), table(spark, tables_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = fit_quality_model(docs, labels.where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), model.score("text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= GOOD).cast("int"))
+
+
+def secrets_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts and positions of the secrets in each document, with a digest of those found alone."""
+    order = {"assign": 0, "access": 1, "hex": 2}
+    rank = F.create_map(*[F.lit(x) for pair in order.items() for x in pair])
+    found = scan_secrets(table(spark, tables_dir, "documents"))
+    ranked = F.sort_array(F.transform("strong", lambda s: F.struct(s["start"].alias("start"), rank[s["kind"]].alias("rank"), s["end"].alias("end"), s["kind"].alias("kind"))))
+    every = F.sort_array(F.concat("strong", "weak"))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return found.select(
+        "doc_id",
+        *[F.size(F.filter("strong", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in order],
+        F.sha2(listed(ranked), 256).alias("base_sha256"),
+        listed(every).alias("spans"),
+    )
