@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # Pieces whose ids a task remembers; it starts afresh beyond that, so memory stays bounded.
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
 LONGEST_REMEMBERED = 64
 
 

@@ -9,10 +9,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epochal.llm.bpe import decode, encode
+from epochal.llm.decontaminate import find_benchmark_passages
+from epochal.llm.embedding_dedup import embedding_groups
 from epochal.llm.line_dedup import dedup_lines
+from epochal.llm.passage_dedup import shared_passages
 from epochal.llm.quality import fit_quality_model
 from epochal.llm.secrets import scan_secrets
 from epochal.llm.simhash_dedup import simhash_groups
+from epochal.llm.url_trust import judge_urls
 
 # The least quality score of a document that is kept.
 GOOD = 0.3
@@ -71,3 +75,27 @@ def secrets_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(listed(ranked), 256).alias("base_sha256"),
         listed(every).alias("spans"),
     )
+
+
+def benchmark_passages_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document that holds a benchmark item, with the item and where it stands."""
+    return find_benchmark_passages(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
+def embedding_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each vector's number of near-duplicates of its label, its group, and whether it is the one to keep."""
+    groups = embedding_groups(table(spark, tables_dir, "embeddings"))
+    return groups.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block", "net/fr/": "block"}
+
+
+def page_url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each page may be used, by the rule for its url or by whom its host is linked with."""
+    return judge_urls(table(spark, tables_dir, "pages"), URL_RULES)
+
+
+def passages_shared_by_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The passages of 50 words or more that each document shares with another one."""
+    return shared_passages(table(spark, tables_dir, "documents"))
