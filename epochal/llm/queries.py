@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from epochal.llm.bpe import decode, encode
 from epochal.llm.decontaminate import find_benchmark_passages
 from epochal.llm.embedding_dedup import embedding_groups
+from epochal.llm.language_model import score_documents
 from epochal.llm.line_dedup import dedup_lines
 from epochal.llm.passage_dedup import shared_passages
 from epochal.llm.quality import fit_quality_model
@@ -99,3 +100,10 @@ def page_url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def passages_shared_by_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The passages of 50 words or more that each document shares with another one."""
     return shared_passages(table(spark, tables_dir, "documents"))
+
+
+def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's likelihood by word frequencies and by a recurrent model, a seventh of them held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    scores = score_documents(table(spark, tables_dir, "documents"), ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
