@@ -29,10 +29,10 @@ CLASSES, CLASS_SIZE = 64, 64
 WORDS = CLASSES * CLASS_SIZE
 # Words whose counts every task holds. All others are counted by a join, where none can be frequent.
 FREQUENT = 1 << 16
-HIDDEN, INPUT = 24, 16
+HIDDEN, INPUT = 16, 16
 # One in so many training documents teaches the network; all of them are counted.
 TEACHING = 8
-WINDOW = 16
+TEACHING_WINDOW, SCORING_WINDOW = 16, 64
 SCORING_LANES, TEACHING_LANES = 1024, 128
 RATE = 0.01
 # Words counted or scored at once by a task, which bounds its memory.
@@ -50,8 +50,9 @@ class Network:
         """A network that knows the frequencies of the words and of all `rest`, but no context yet."""
         rng = np.random.default_rng(7)
         draw = lambda *shape: (rng.standard_normal(shape) * 0.1).astype(np.float32)
-        words = np.log(np.maximum(counts, 1e-3)).astype(np.float32)
-        groups = np.append(np.maximum(counts, 1e-3).reshape(CLASSES, CLASS_SIZE).sum(axis=1), max(rest, 1))
+        inside = np.maximum(counts, 1e-3).reshape(CLASSES, CLASS_SIZE)
+        words = np.log(inside / inside.sum(axis=1, keepdims=True)).astype(np.float32).ravel()
+        groups = np.append(inside.sum(axis=1), max(rest, 1))
         return Network(
             {
                 "input": draw(WORDS + 1, INPUT),
@@ -88,11 +89,11 @@ class Network:
         group = targets // CLASS_SIZE
         rows = np.arange(len(targets))
         logits = states @ self.w["classes"] + self.w["class_bias"]
-        logits = logits - _log_sum(logits)
-        found = logits[rows, group]
+        total = _log_sum(logits)
+        found = logits[rows, group] - total
         back = None
         if grads is not None:
-            off = np.exp(logits)
+            off = np.exp(logits - total[:, None])
             off[rows, group] -= 1
             grads["classes"] += states.T @ off
             grads["class_bias"] += off.sum(axis=0)
@@ -104,11 +105,11 @@ class Network:
             if len(at):
                 own = slice(c * CLASS_SIZE, (c + 1) * CLASS_SIZE)
                 inside = states[at] @ self.w["words"][own].T + self.w["word_bias"][own]
-                inside = inside - _log_sum(inside)
+                total = _log_sum(inside)
                 word = targets[at] - c * CLASS_SIZE
-                found[at] += inside[np.arange(len(at)), word]
+                found[at] += inside[np.arange(len(at)), word] - total
                 if grads is not None:
-                    off = np.exp(inside)
+                    off = np.exp(inside - total[:, None])
                     off[np.arange(len(at)), word] -= 1
                     grads["words"][own] += off.T @ states[at]
                     grads["word_bias"][own] += off.sum(axis=0)
@@ -117,8 +118,8 @@ class Network:
 
 
 def _log_sum(logits: np.ndarray) -> np.ndarray:
-    top = logits.max(axis=1, keepdims=True)
-    return top + np.log(np.exp(logits - top).sum(axis=1, keepdims=True))
+    """Of each row; biases are logarithms of shares, so the exponentials stay within range."""
+    return np.log(np.exp(logits).sum(axis=1))
 
 
 def _lanes(lengths: np.ndarray, lanes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -147,9 +148,10 @@ def _run(network: Network, docs: list[np.ndarray], lanes: int, teach: _Teacher |
     found = np.zeros(len(targets), np.float32)
     state = np.zeros((lanes, HIDDEN), np.float32)
     table = None if teach else network.w["input"] @ network.w["to_gates"] + network.w["gate_bias"]
-    for begin in range(0, int(total[0]), WINDOW):
+    window = TEACHING_WINDOW if teach else SCORING_WINDOW
+    for begin in range(0, int(total[0]), window):
         steps, states, places = [], [], []
-        for t in range(begin, min(begin + WINDOW, int(total[0]))):
+        for t in range(begin, min(begin + window, int(total[0]))):
             active = np.searchsorted(-total, -t)
             at = starts[:active] + t
             state = np.where(begins[at][:, None], np.float32(0), state[:active])
