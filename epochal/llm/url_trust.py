@@ -2,8 +2,8 @@
 
 Trust flows along links from hosts whose pages the rules allow, as a PageRank that restarts at them.
 Distrust flows against links from hosts whose pages the rules block: who links to bad hosts is
-suspect. A host is blocked if it has gathered more distrust than trust, and at least as much as each
-host blocked by rule starts with.
+suspect. A host is blocked if it has gathered more distrust than trust, and at least half as much as
+each host blocked by rule starts with.
 """
 
 from __future__ import annotations
@@ -83,7 +83,7 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], id: str = "page_id", url
     links = scratch.save(host_links(pages, url, html))
     trust = personalised_rank(links, hosts.where("good > 0.5"), scratch)
     distrust = personalised_rank(links.select(F.col("target").alias("source"), F.col("source").alias("target")), hosts.where("bad > 0.5"), scratch)
-    least = (1 - DAMPING) / max(hosts.where("bad > 0.5").count(), 1)
+    least = (1 - DAMPING) / 2 / max(hosts.where("bad > 0.5").count(), 1)
     worse = (F.col("distrust") > F.coalesce("trust", F.lit(0.0))) & (F.col("distrust") >= least)
     scores = (
         hosts.join(trust.withColumnRenamed("rank", "trust"), "host", "left")
