@@ -30,7 +30,8 @@ def bucket_of(org_sk: F.Column, buckets: int = BUCKETS) -> F.Column:
 
 def line_fingerprints(typed: DataFrame, columns: Sequence[str]) -> DataFrame:
     """(tin, lines, fingerprint): an order-independent summary of each organisation's lines."""
-    h = F.xxhash64(*[F.col(c) for c in columns])
+    # the hash skips NULLs, so a value moved to a column that was NULL shows in the flags only
+    h = F.xxhash64(*[F.col(c) for c in columns], *[F.col(c).isNull() for c in columns])
     return typed.groupBy("tin").agg(F.count(F.lit(1)).alias("lines"), F.sum(h.cast("decimal(38,0)")).alias("fp"))
 
 
@@ -50,16 +51,20 @@ class BucketedTable:
         self.exists = False
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.path).select(*self.columns)
+        return self._stored().select(*self.columns)
+
+    def _stored(self) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(self.path)
 
     def replace_organisations(self, orgs: DataFrame, rows: DataFrame) -> None:
         """Rows of the organisations in `orgs` (column org_sk) become exactly `rows`."""
         orgs = orgs.select("org_sk").distinct().withColumn("bucket", bucket_of(F.col("org_sk"), self.buckets))
         new_rows = rows.select(*self.columns).withColumn("bucket", bucket_of(F.col("org_sk"), self.buckets))
+        emptied = set()
         if self.exists:
             touched = orgs.select("bucket").distinct()
             kept = (
-                self.spark.read.parquet(self.path)
+                self._stored()
                 .join(F.broadcast(touched), "bucket", "left_semi")
                 .join(orgs.select("org_sk"), "org_sk", "left_anti")
                 .select(*self.columns, "bucket")
@@ -67,6 +72,8 @@ class BucketedTable:
             # the kept rows are read from the buckets about to be replaced, so they are
             # written to the shared folder before the overwrite starts
             content = materialize(kept.unionByName(new_rows))
+            filled = {r.bucket for r in content.select("bucket").distinct().collect()}
+            emptied = {r.bucket for r in touched.collect()} - filled
         else:
             content = new_rows
         (
@@ -76,8 +83,17 @@ class BucketedTable:
             .partitionBy("bucket")
             .parquet(self.path)
         )
+        self._drop_buckets(emptied)
+        self.schema = new_rows.schema
         self.exists = True
 
+    def _drop_buckets(self, emptied: set[int]) -> None:
+        """Deletes buckets that this table wrote and that have no rows left, which an overwrite keeps."""
+        context = self.spark.sparkContext
+        for bucket in emptied:
+            folder = context._jvm.org.apache.hadoop.fs.Path(f"{self.path}/bucket={bucket}")
+            folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
+
 
 HISTORY_COLUMNS = [
     "tin", "reg_number", "category", "org_name", "org_short_name", "activity_code_main", "region", "area",
