@@ -243,14 +243,14 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _groups(batches: Iterator[pa.RecordBatch], corpus: Corpus) -> Iterator[list[tuple]]:
-    """Documents as (row, numbers of their frequent words or -1, their other words), many at a time."""
+    """Documents as ((row, id), numbers of their frequent words or -1, their other words), many at a time."""
     number, held, size = corpus.frequent.get, [], 0
     for batch in batches:
-        for row, text in zip(batch.column("row").to_pylist(), batch.column("text")):
+        for row, doc, text in zip(batch.column("row").to_pylist(), batch.column("id").to_pylist(), batch.column("text")):
             words = split_words(text.as_py())
             words.append(END)
             found = np.array([number(w, -1) for w in words], np.int32)
-            held.append((row, found, [words[i] for i in np.flatnonzero(found < 0)]))
+            held.append(((row, doc), found, [words[i] for i in np.flatnonzero(found < 0)]))
             size += len(words)
             if size >= SCORED:
                 yield held
@@ -285,7 +285,7 @@ def _taught(docs: DataFrame, corpus: Corpus, scratch: Scratch) -> Network:
         if n:
             yield pa.record_batch({"n": [n], "weights": [(total / n).astype(np.float32).tobytes()]})
 
-    copies = scratch.save(docs.select("row", "text").mapInArrow(teach, "n long, weights binary"))
+    copies = scratch.save(docs.select("row", "id", "text").mapInArrow(teach, "n long, weights binary"))
     left = copies.count()
     while left > 1:
         left = -(-left // 16)
@@ -304,7 +304,7 @@ def score_documents(docs: DataFrame, training: Column, id: str = "doc_id", text:
     of the text. A missing or empty text is only an end. With no training documents every token is
     unseen. Repeated rows count and are scored each time. Other columns are not read."""
     spark, scratch = docs.sparkSession, Scratch(docs.sparkSession)
-    read = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id).alias("id"), utf8(text).alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
+    read = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id).cast("long").alias("id"), utf8(text).alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
     counts = read.where("training").select("text").mapInArrow(_counted, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
     counts = scratch.save(counts)
     tokens, distinct, once = counts.agg(F.sum("n"), F.count("*"), F.count_if(F.col("n") == 1)).first()
@@ -327,7 +327,8 @@ def score_documents(docs: DataFrame, training: Column, id: str = "doc_id", text:
                 part, few = group[at : at + 1000], frequent[at : at + 1000]
                 yield pa.record_batch(
                     {
-                        "row": pa.array([r for r, _, _ in part], pa.int64()),
+                        "row": pa.array([row for (row, _), _, _ in part], pa.int64()),
+                        "id": pa.array([doc for (_, doc), _, _ in part], pa.int64()),
                         "n_tokens": pa.array([len(f) for _, f, _ in part], pa.int64()),
                         "known": pa.array([len(f) for f in few], pa.int64()),
                         "base": pa.array([float(plus_one[f].sum()) for f in few], pa.float64()),
@@ -336,7 +337,7 @@ def score_documents(docs: DataFrame, training: Column, id: str = "doc_id", text:
                     }
                 )
 
-    read_again = read.select("row", "text").mapInArrow(scored, "row long, n_tokens long, known long, base double, logs double, others array<binary>")
+    read_again = read.select("row", "id", "text").mapInArrow(scored, "row long, id long, n_tokens long, known long, base double, logs double, others array<binary>")
     found = scratch.save(read_again)
     unseen = float(np.log10(max(corpus.once, 1)))
     others = found.select("row", F.explode("others").alias("word")).join(counts, "word", "left")
@@ -347,7 +348,8 @@ def score_documents(docs: DataFrame, training: Column, id: str = "doc_id", text:
     )
     zero = lambda c: F.coalesce(c, F.lit(0))
     return (
-        read.select("row", "id").join(found.drop("others"), "row").join(others, "row", "left")
+        found.drop("others")
+        .join(others, "row", "left")
         .select(
             F.col("id").alias(id),
             "n_tokens",
