@@ -19,8 +19,11 @@ from epochal.llm.components import connected_components
 from epochal.llm.shared import block_pairs, forest, lookup, sorted_groups
 from epochal.session import Scratch
 
-# Reference points, taken from the vectors themselves: those with the smallest hashes.
+# Reference points, taken from the vectors themselves: of those with the smallest hashes, the ones that lie apart.
 PIVOTS = 512
+CANDIDATES = 8 * PIVOTS
+# Pivots have a smaller cosine than this. Many of them inside one group would tell its vectors apart.
+APART = 0.9
 NEAREST = 8
 SHARED = 2
 # Vectors of one list are compared in blocks of this many.
@@ -37,6 +40,17 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int | None = None) -> np
     return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), np.finfo(float).tiny)
 
 
+def pivots_of(candidates: np.ndarray) -> np.ndarray:
+    """The first unit rows that lie apart from all taken before them, at most `PIVOTS`."""
+    taken = np.empty((min(PIVOTS, len(candidates)), candidates.shape[1]))
+    n = 0
+    for row in candidates:
+        if n < PIVOTS and (taken[:n] @ row < APART).all():
+            taken[n] = row
+            n += 1
+    return taken[:n]
+
+
 def _nearest_pivots(classes: DataFrame, pivots: np.ndarray) -> DataFrame:
     @F.arrow_udf("array<int>")
     def nearest(vectors: pa.Array) -> pa.Array:
@@ -56,7 +70,8 @@ def _links(group: pa.Table, threshold: float) -> pa.RecordBatch:
     np.put_along_axis(marks, near, np.where(near < pivot, 64, 1), axis=1)
     shared = marks @ marks.T
     unit = _matrix(group.column("vector"))
-    linked = (shared >= SHARED) & (shared < 64 * 64) & (unit @ unit.T >= threshold)
+    # with a single pivot there is only one to share
+    linked = (shared >= min(SHARED, near.shape[1])) & (shared < 64 * 64) & (unit @ unit.T >= threshold)
     linked &= block[:, None] != block[None, :] if crossed else ~np.eye(len(near), dtype=bool)
     node = group.column("node").to_numpy()
     any_ = linked.any(axis=1)
@@ -87,8 +102,8 @@ def embedding_groups(
         .withColumn("node", F.monotonically_increasing_id())
     )
     linkable = classes.where("key.low IS NOT NULL")
-    drawn = linkable.orderBy("key").limit(PIVOTS).select("vector").toArrow()
-    pivots = _matrix(drawn.column("vector")) if drawn.num_rows else np.zeros((1, 1))
+    drawn = linkable.orderBy("key").limit(CANDIDATES).select("vector").toArrow()
+    pivots = pivots_of(_matrix(drawn.column("vector"))) if drawn.num_rows else np.zeros((1, 1))
     lists = (
         _nearest_pivots(linkable, pivots)
         .select("node", "n", "label", F.size("vector").alias("width"), "nearest", "vector", F.explode("nearest").alias("pivot"))

@@ -115,6 +115,18 @@ def test_embedding_links_equal_brute_force(spark):
     assert got == want | {0: (2, 0), 60: (2, 0), 93: (2, 0)}
 
 
+def test_a_large_group_of_distinct_vectors_keeps_its_links(spark):
+    rng = np.random.default_rng(5)
+    centre, others = rng.standard_normal(64), rng.standard_normal((2000, 64))
+    group = centre + rng.standard_normal((1000, 64)) * 0.1
+    rows = [(i, v.tolist(), 0) for i, v in enumerate(np.concatenate((group, others)))]
+    unit = group / np.linalg.norm(group, axis=1, keepdims=True)
+    links = int((unit @ unit.T >= 0.98).sum()) - len(group)
+    for part in (rows, rows[:1000]):
+        got = embedding_groups(spark.createDataFrame(part, "vec_id long, embedding array<double>, label int")).collect()
+        assert links > 500_000 and 0.99 * links <= sum(r.n_links for r in got) <= links
+
+
 def test_quality_model_tells_shouting_from_prose(spark, empty):
     rows = [(i, words(i, 40) if i % 3 else words(i, 40).upper().replace(" ", "!! ")) for i in range(120)]
     docs = spark.createDataFrame([(*r, "x", "y") for r in rows], DOCS)
