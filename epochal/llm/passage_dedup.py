@@ -1,10 +1,11 @@
-"""Finding passages that documents share, with a sparse suffix array.
-
-Of all word positions only minimisers are kept: those where the hash of the next `SEED` words is the
-smallest of `SPREAD` in a row. Which positions these are depends on the words alone, so a passage of
-`PASSAGE` words or more holds the same one in every document. The suffixes that start there are sorted
-by their words across the cluster. Suffixes that agree stand side by side, so each is compared
-with the nearest ones of other documents, and a match is extended to the left and to the right.
+"""Finding passages that documents share, by the hashes of all stretches of `PASSAGE` words.
+
+A passage is shared if each of its stretches of `PASSAGE` words stands in another document too. To
+spare most stretches the comparison, they are first sorted out by their minimiser: of the `SPREAD`
+places in a stretch where `SEED` words begin, the one whose words have the smallest hash. It depends on
+the stretch alone, so equal stretches have equal minimisers, and only those whose minimiser occurs in
+several documents are compared. Every such stretch is, so no shared passage is missed, however many
+documents hold parts of it.
 """
 
 from __future__ import annotations
@@ -17,16 +18,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from epochal.llm.decontaminate import word_codes
-from epochal.llm.shared import utf8
+from epochal.llm.shared import lookup, utf8
 from epochal.session import Scratch
 
 PASSAGE = 50
 SEED = 20
 SPREAD = PASSAGE - SEED + 1
-# Words kept on both sides of a seed, as 16 bits each; longer passages are put together from several.
-REACH = PASSAGE - SEED
-# Sorted suffixes compared at once.
-AT_ONCE = 50_000
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -40,7 +37,7 @@ def _seed_hashes(words: np.ndarray) -> np.ndarray:
 
 
 def minimisers(codes: np.ndarray) -> np.ndarray:
-    """The positions that hold the smallest hash, the leftmost among equals, of some `SPREAD` in a row."""
+    """For every `SPREAD` hashes in a row the position of the smallest, the leftmost among equals."""
     if len(codes) < SPREAD:
         return np.empty(0, np.int64)
     best = np.arange(len(codes))
@@ -50,98 +47,43 @@ def minimisers(codes: np.ndarray) -> np.ndarray:
         left, right = best[:-step], best[step:]
         best = np.where(codes[right] < codes[left], right, left)
         reach += step
-    return np.unique(best)
+    return best
 
 
-def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    edge = np.zeros(REACH, np.uint16)
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Stretches in a row that have the same minimiser: its hash, where the first begins, and the hash of each."""
     for batch in batches:
-        ids, codes, places, sides = [], [], [], []
+        ids, seeds, starts, counts, hashes = [], [], [], [], []
         for doc, body in zip(batch.column("id").to_pylist(), batch.column("text")):
-            words = word_codes(body.as_py())
-            seeds = _seed_hashes(words.astype(np.uint64))
-            at = minimisers(seeds)
-            if len(at):
-                # 0 stands for what lies beyond the text, and no word has it
-                short = np.concatenate((edge, words % 65535 + 1, edge)).astype(np.uint16)
-                right = short[at[:, None] + REACH + SEED + np.arange(REACH)]
-                left = short[at[:, None] + REACH - 1 - np.arange(REACH)]
-                ids.append(np.full(len(at), doc))
-                codes.append(seeds[at].view(np.int64))
-                places.append(at.astype(np.int32))
-                sides.append(np.concatenate((right, left), axis=1))
+            codes = _seed_hashes(word_codes(body.as_py()).astype(np.uint64))
+            best = minimisers(codes)
+            if len(best):
+                first = np.flatnonzero(np.concatenate(([True], best[1:] != best[:-1])))
+                # three seeds cover a stretch
+                n, middle = len(best), codes[SEED : SEED + len(best)]
+                whole = ((codes[:n] * FACTOR + middle) ^ (middle >> np.uint64(29))) * FACTOR + codes[PASSAGE - SEED :]
+                ids.append(np.full(len(first), doc))
+                seeds.append(codes[best[first]].view(np.int64))
+                starts.append(first.astype(np.int32))
+                counts.append(np.diff(np.append(first, n)))
+                hashes.append((whole ^ (whole >> np.uint64(32))).view(np.int64))
         if ids:
-            around = np.concatenate(sides).byteswap().tobytes()
+            ends = np.concatenate(([0], np.cumsum(np.concatenate(counts)))).astype(np.int32)
             yield pa.record_batch(
                 {
                     "id": np.concatenate(ids),
-                    "seed": np.concatenate(codes),
-                    "place": np.concatenate(places),
-                    "around": pa.FixedSizeBinaryArray.from_buffers(pa.binary(4 * REACH), len(around) // (4 * REACH), [None, pa.py_buffer(around)]).cast(pa.binary()),
+                    "seed": np.concatenate(seeds),
+                    "start": np.concatenate(starts),
+                    "hashes": pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(hashes))),
                 }
             )
 
 
-def _agreeing(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """How many words agree from the start on, row by row."""
-    same = (a == b) & (a != 0)
-    return np.where(same.all(axis=1), same.shape[1], same.argmin(axis=1))
-
-
-def compare_neighbours(rows: pa.Table) -> pa.Table:
-    """Of sorted suffixes, the stretches (`id`, `start`, `end`, in words) they share with the nearest suffix of
-    another document before or after them."""
-    ids, seeds, places = (rows.column(c).to_numpy() for c in ("id", "seed", "place"))
-    n = len(ids)
-    around = np.frombuffer(b"".join(rows.column("around").to_pylist()), ">u2").reshape(n, 2 * REACH)
-    new = np.flatnonzero(np.concatenate(([True], ids[1:] != ids[:-1])))
-    run = np.cumsum(np.concatenate(([False], ids[1:] != ids[:-1])))
-    before, after = new[run] - 1, np.append(new[1:], n)[run]
-    found = []
-    for other in (before, after):
-        i = np.flatnonzero((other >= 0) & (other < n))
-        i = i[seeds[i] == seeds[other[i]]]
-        a, b = around[i], around[other[i]]
-        right, left = _agreeing(a[:, :REACH], b[:, :REACH]), _agreeing(a[:, REACH:], b[:, REACH:])
-        long = right + left + SEED >= PASSAGE
-        found.append(pa.table({"id": ids[i][long], "start": (places[i] - left)[long].astype(np.int32), "end": (places[i] + SEED + right)[long].astype(np.int32)}))
-    return pa.concat_tables(found)
-
-
-def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The shared stretches of one partition of the sorted suffixes, and its first and last suffix."""
-    held, first, last = None, True, None
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        rows = pa.Table.from_batches([batch])
-        if first:
-            yield _edge(rows.slice(0, 1))
-            first = False
-        last = rows.slice(rows.num_rows - 1)
-        held = rows if held is None else pa.concat_tables([held, rows])
-        if held.num_rows >= AT_ONCE:
-            yield from _stretches(held)
-            # the last run of one document meets its next neighbour with the rows to come
-            ids = held.column("id").to_numpy()
-            other = np.flatnonzero(ids != ids[-1])
-            held = held.slice(max(other[-1] if len(other) else 0, held.num_rows - 1000))
-    if held is not None:
-        yield from _stretches(held)
-        yield _edge(last)
-
-
-def _stretches(rows: pa.Table) -> Iterator[pa.RecordBatch]:
-    found = compare_neighbours(rows)
-    n = found.num_rows
-    for name, kind in (("seed", pa.int64()), ("place", pa.int32()), ("around", pa.binary())):
-        found = found.append_column(name, pa.nulls(n, kind))
-    yield from found.combine_chunks().to_batches()
-
-
-def _edge(row: pa.Table) -> pa.RecordBatch:
-    none = pa.nulls(1, pa.int32())
-    return pa.record_batch([row.column("id").combine_chunks(), none, none, *(row.column(c).combine_chunks() for c in ("seed", "place", "around"))], ["id", "start", "end", "seed", "place", "around"])
+def _in_several(rows: DataFrame, key: str, scratch: Scratch) -> DataFrame:
+    """The rows whose `key` occurs in more than one document."""
+    keys = rows.groupBy(key).agg(F.min("id").alias("first"), F.max("id").alias("last"), F.count("*").alias("n"))
+    keys = scratch.save(keys.where("first <> last").select(key, "n"))
+    return lookup(rows, keys, key, "n", "n", F.xxhash64("id", "start")).where("n IS NOT NULL").drop("n")
 
 
 def shared_passages(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -151,20 +93,16 @@ def shared_passages(docs: DataFrame, id: str = "doc_id", text: str = "text") ->
     Passages that overlap are given as one. Words are compared with A-Z lower-cased. Repeats within
     one document don't count, and rows that share an id are one document. Rows without an id and
     missing or short texts have no passages. Other columns are not read."""
-    spark, scratch = docs.sparkSession, Scratch(docs.sparkSession)
+    scratch = Scratch(docs.sparkSession)
     read = docs.where(F.col(id).isNotNull()).select(F.col(id).cast("long").alias("id"), utf8(text).alias("text"))
-    order = ["seed", "around", "id", "place"]
-    suffixes = read.mapInArrow(_suffixes, "id long, seed long, place int, around binary")
-    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
-    found = suffixes.repartitionByRange(parts, *order).sortWithinPartitions(*order).mapInArrow(_neighbours, "id long, start int, end int, seed long, place int, around binary")
-    found = scratch.save(found)
-    # neighbours that the partitioning parted: two suffixes per partition, compared once more
-    edges = found.where("start IS NULL").drop("start", "end").orderBy(*order).toArrow()
-    parted = spark.createDataFrame(compare_neighbours(edges)) if edges.num_rows else found.select("id", "start", "end").limit(0)
-    stretches = found.where("start IS NOT NULL").select("id", "start", "end").union(parted.select("id", "start", "end")).distinct()
-    # a passage grows while the next stretch begins inside it
-    earlier = Window.partitionBy("id").orderBy("start", "end")
-    begins = (F.col("start") > F.coalesce(F.max("end").over(earlier.rowsBetween(Window.unboundedPreceding, -1)), F.lit(-1))).cast("int")
-    grouped = stretches.withColumn("begins", begins).withColumn("passage", F.sum("begins").over(earlier))
-    whole = grouped.groupBy("id", "passage").agg(F.min("start").alias("start_word"), F.max("end").alias("end_word"))
+    stretches = scratch.save(read.mapInArrow(_stretches, "id long, seed long, start int, hashes array<long>"))
+    likely = _in_several(stretches, "seed", scratch).select("id", "start", F.posexplode("hashes").alias("place", "hash"))
+    likely = scratch.save(likely.select("id", (F.col("start") + F.col("place")).alias("start"), "hash"))
+    scratch.drop(stretches)
+    shared = _in_several(likely, "hash", scratch)
+    # a passage grows while the next stretch begins inside it or right behind it
+    in_order = Window.partitionBy("id").orderBy("start")
+    begins = F.coalesce(F.col("start") > F.lag("start").over(in_order) + PASSAGE, F.lit(True)).cast("int")
+    grouped = shared.select("id", "start", begins.alias("begins")).withColumn("passage", F.sum("begins").over(in_order))
+    whole = grouped.groupBy("id", "passage").agg(F.min("start").alias("start_word"), (F.max("start") + PASSAGE).alias("end_word"))
     return whole.select(F.col("id").alias(id), "start_word", "end_word")

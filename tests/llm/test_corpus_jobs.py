@@ -104,6 +104,16 @@ def test_shared_passages_are_whole(spark, empty):
     assert shared_passages(empty).count() == 0
 
 
+def test_passages_are_found_among_holders_of_their_parts(spark):
+    docs = []
+    for p in range(20):
+        passage = words(1000 + p, 60).split()
+        held = [passage, passage, *[passage[15:]] * 20, *[passage[:45]] * 20]
+        docs += [(100 * p + i, f"{words(9000 + 100 * p + i, 30)} {' '.join(part)} {words(50_000 + 100 * p + i, 30)}") for i, part in enumerate(held)]
+    got = shared_passages(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, got)) == [(100 * p + i, 30, 90) for p in range(20) for i in (0, 1)]
+
+
 def test_embedding_links_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     base = rng.standard_normal((60, 16))
