@@ -3,10 +3,10 @@
 Three kinds of strings are reported wherever they occur: values assigned to names like `password`,
 cloud access identifiers, and long hexadecimal strings. Credentials of several parts are harder to
 tell: a random-looking string, an identifier or a service address alone means little. Those weak
-parts are reported only where complementary parts stand within `SCOPE` characters of each other.
-They are found by an interval join: each part is dealt to a cell of its text as long as the scope,
-and cells keep, per kind, only the first start and the last start, which is enough to tell whether
-a part has a partner near it. Everything is built-in Spark expressions.
+parts are reported only where at most `SCOPE` characters lie between them and complementary parts.
+They are found by an interval join: each part is dealt to all cells of its text that it touches, each
+as long as the scope, and cells keep, per kind, only the first start and the last end, which is enough
+to tell whether a part has a partner near it. Everything is built-in Spark expressions.
 """
 
 from __future__ import annotations
@@ -24,9 +24,9 @@ STRONG = [
 ]
 # Weak parts: name, what it is a part of a credential as, pattern.
 WEAK = [
-    ("secret_value", "secret", r"(?<![A-Za-z0-9+/=_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9a-z+/_-]*[A-Z])[A-Za-z0-9+/_-]{32,64}={0,2}(?![A-Za-z0-9+/=_-])"),
-    ("identifier", "identifier", r"""(?i:client_?id|account|user(?:name)?|login)["']?\x20*[:=]\x20*["']?[A-Za-z0-9_.@-]{3,64}"""),
-    ("endpoint", "endpoint", r"""(?i:(?:https?|jdbc:[a-z]+|postgres|mysql|mongodb|redis|amqp)://[^\s"'<>]{4,200}|(?:host|endpoint|server)["']?\x20*[:=]\x20*["']?[A-Za-z0-9.-]{4,200})"""),
+    ("secret_value", "secret", r"(?<![A-Za-z0-9+/=_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9a-z+/_-]*[A-Z])[A-Za-z0-9+/_-]{32,}+={0,2}(?![A-Za-z0-9+/=_-])"),
+    ("identifier", "identifier", r"""(?i:client_?id|account|user(?:name)?|login)["']?\x20*[:=]\x20*["']?[A-Za-z0-9_.@-]{3,}"""),
+    ("endpoint", "endpoint", r"""(?i:(?:https?|jdbc:[a-z]+|postgres|mysql|mongodb|redis|amqp)://[^\s"'<>]{4,}|(?:host|endpoint|server)["']?\x20*[:=]\x20*["']?[A-Za-z0-9.-]{4,})"""),
 ]
 # What a strong kind can complete.
 ROLES = {"assign": "secret", "hex": "secret", "access": "identifier"}
@@ -87,16 +87,18 @@ def scan_secrets(docs: DataFrame, id: str = "doc_id", text: str = "text") -> Dat
     parts = (
         found.where(F.size("weak") > 0)
         .select("row", F.inline(F.concat("strong", "weak")))
-        .withColumns({"role": roles[F.col("kind")], "cell": F.floor(F.col("start") / SCOPE)})
+        .withColumns({"role": roles[F.col("kind")], "from": F.floor(F.col("start") / SCOPE), "to": F.floor(F.col("end") / SCOPE)})
     )
-    cells = parts.groupBy("row", "cell", "role").agg(F.min("start").alias("first"), F.max("start").alias("last"))
-    near = cells.select("row", F.col("role").alias("other"), "first", "last", F.explode(F.array(*[F.col("cell") + i for i in (-1, 0, 1)])).alias("cell"))
-    close = (F.abs(F.col("first") - F.col("start")) <= SCOPE) | (F.abs(F.col("last") - F.col("start")) <= SCOPE)
+    touched = parts.select("row", F.col("role").alias("other"), "start", "end", F.explode(F.sequence("from", "to")).alias("cell"))
+    cells = touched.groupBy("row", "cell", "other").agg(F.min("start").alias("first"), F.max("end").alias("last"))
+    # two parts of one cell are never so far apart that the first start and the last end mislead
+    close = (F.col("first") <= F.col("end") + SCOPE) & (F.col("last") >= F.col("start") - SCOPE)
     # a secret needs an identifier or an endpoint beside it, those two need a secret
     fits = F.when(F.col("role") == "secret", F.col("other") != "secret").otherwise(F.col("other") == "secret")
     linked = (
         parts.where(F.col("kind").isin([n for n, _, _ in WEAK]))
-        .join(near, ["row", "cell"])
+        .withColumn("cell", F.explode(F.sequence(F.col("from") - 1, F.col("to") + 1)))
+        .join(cells, ["row", "cell"])
         .where(close & fits)
         .groupBy(F.col("row").alias("_row"))
         .agg(F.sort_array(F.collect_set(F.struct("start", "end", "kind"))).alias("linked"))

@@ -86,6 +86,17 @@ def test_weak_secrets_need_a_partner(spark, empty):
     assert scan_secrets(empty).count() == 0
 
 
+def test_long_parts_of_a_credential_are_whole_and_linked(spark):
+    # made up for the test
+    key = "aB3" + "xY9z" * 20 + "Qw1=="
+    address, account = "https://" + "long.example/" * 30, "account=" + "name" * 30
+    rows = [(1, f"{account} {key}"), (2, f"{address} {key}"), (3, f"{address} {'. ' * 101}{key}"), (4, f"{key} {'. ' * 90}{address}")]
+    got = {r.doc_id: [(s.start, s.end, s.kind) for s in r.weak] for r in scan_secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for doc, kind, part in ((1, "identifier", account), (2, "endpoint", address)):
+        assert got[doc] == [(0, len(part), kind), (len(part) + 1, len(part) + 1 + len(key), "secret_value")]
+    assert got[3] == [] and [kind for _, _, kind in got[4]] == ["secret_value", "endpoint"]
+
+
 def test_benchmark_passages_are_found_despite_replaced_words(spark, empty):
     item = words(4, 30).split()
     changed = [w if i % 9 else "other" for i, w in enumerate(item)]
