@@ -1,9 +1,9 @@
 """Judging urls by rules, and hosts that no rule covers by whom they are linked with.
 
-Trust flows along links from hosts whose pages the rules allow, as a PageRank that restarts at them.
-Distrust flows against links from hosts whose pages the rules block: who links to bad hosts is
-suspect. A host is blocked if it has gathered more distrust than trust, and at least half as much as
-each host blocked by rule starts with.
+Distrust is the chance that a walk along links from a host comes to one whose pages the rules block:
+who links to bad hosts is suspect, however many others do too. Trust is the same chance for a walk
+against links and hosts whose pages the rules allow. Each step of a walk may be its last, as in
+PageRank. A host is blocked if its distrust is greater than its trust, and at least `LEAST`.
 """
 
 from __future__ import annotations
@@ -15,7 +15,10 @@ from epochal.llm.shared import ascii_lower, lookup
 from epochal.session import Scratch
 
 DAMPING = 0.85
-STEPS = 8
+# About what a host has of whose eight links one leads to a blocked host.
+LEAST = 0.1
+# Chances are settled when no further step can change one by more than this.
+SETTLED = 0.01
 LINK = r"""(?i)<a\s[^>]*href\s*=\s*["']?(?:https?:)?//([^/?#"'\s>]+)"""
 
 
@@ -50,20 +53,25 @@ def host_links(pages: DataFrame, url: str, html: str) -> DataFrame:
     return every.where("source <> target AND source <> '' AND target <> ''").distinct()
 
 
-def personalised_rank(links: DataFrame, seeds: DataFrame, scratch: Scratch) -> DataFrame:
-    """The PageRank (`host`, `rank`) of walks along `links` that start, and start again, at `seeds` (`host`)."""
-    links = scratch.save(links)
-    degrees = scratch.save(links.groupBy(F.col("source").alias("host")).agg(F.count("*").alias("degree")))
-    starts = scratch.save(seeds.select("host", (F.lit(1.0) / F.greatest(F.lit(seeds.count()), F.lit(1))).alias("start")))
-    ranks = starts.select("host", F.col("start").alias("rank"))
-    for _ in range(STEPS):
-        shares = scratch.save(ranks.join(degrees, "host").select(F.col("host").alias("source"), (F.col("rank") / F.col("degree")).alias("share"), "degree"))
-        passed = lookup(links, shares, "source", "share", "degree", F.col("target")).where("share > 0")
-        both = passed.select(F.col("target").alias("host"), (F.col("share") * DAMPING).alias("rank")).union(
-            starts.select("host", F.col("start") * (1 - DAMPING))
-        )
-        ranks = scratch.save(both.groupBy("host").agg(F.sum("rank").alias("rank")))
-    return ranks
+def chance_to_reach(links: DataFrame, seeds: DataFrame, scratch: Scratch) -> DataFrame:
+    """The `chance` of each `host` that a walk from it along `links` comes to one of `seeds` (`host`), if
+    every step is taken with the chance `DAMPING`. Hosts without any chance are left out."""
+    degrees = links.groupBy("source").agg(F.count("*").alias("degree"))
+    sure = scratch.save(seeds.select("host", F.lit(1.0).alias("chance")))
+    # walks end at the seeds, so their own links don't count
+    steps = scratch.save(links.join(degrees, "source").join(seeds.select(F.col("host").alias("source")), "source", "left_anti"))
+    arrived = scratch.save(steps.groupBy("target").agg(F.count("*").alias("n")))
+    chances = new = sure
+    while True:
+        # only what the last step added is passed on
+        table = scratch.save(new.join(arrived, F.col("host") == F.col("target")).select("host", "chance", "n"))
+        passed = lookup(steps, table.withColumnRenamed("host", "target"), "target", "chance", "n", F.col("source")).where("chance > 0")
+        new = scratch.save(passed.groupBy(F.col("source").alias("host")).agg((F.sum(F.col("chance") / F.col("degree")) * DAMPING).alias("chance")))
+        most = new.agg(F.max("chance")).first()[0] or 0.0
+        chances = scratch.save(chances.union(new).groupBy("host").agg(F.sum("chance").alias("chance")))
+        # all later steps together add at most a geometric series
+        if most * DAMPING / (1 - DAMPING) <= SETTLED:
+            return chances
 
 
 def judge_urls(pages: DataFrame, rules: dict[str, str], id: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
@@ -81,13 +89,13 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], id: str = "page_id", url
     share = lambda verdict: F.avg(F.coalesce(F.col("said") == verdict, F.lit(False)).cast("double"))
     hosts = scratch.save(judged.groupBy("host").agg(share("allow").alias("good"), share("block").alias("bad"), F.count("*").alias("n")))
     links = scratch.save(host_links(pages, url, html))
-    trust = personalised_rank(links, hosts.where("good > 0.5"), scratch)
-    distrust = personalised_rank(links.select(F.col("target").alias("source"), F.col("source").alias("target")), hosts.where("bad > 0.5"), scratch)
-    least = (1 - DAMPING) / 2 / max(hosts.where("bad > 0.5").count(), 1)
-    worse = (F.col("distrust") > F.coalesce("trust", F.lit(0.0))) & (F.col("distrust") >= least)
+    backwards = links.select(F.col("target").alias("source"), F.col("source").alias("target"))
+    trust = chance_to_reach(backwards, hosts.where("good > 0.5").select("host"), scratch)
+    distrust = chance_to_reach(links, hosts.where("bad > 0.5").select("host"), scratch)
+    worse = (F.col("distrust") > F.coalesce("trust", F.lit(0.0))) & (F.col("distrust") >= LEAST)
     scores = (
-        hosts.join(trust.withColumnRenamed("rank", "trust"), "host", "left")
-        .join(distrust.withColumnRenamed("rank", "distrust"), "host", "left")
+        hosts.join(trust.withColumnRenamed("chance", "trust"), "host", "left")
+        .join(distrust.withColumnRenamed("chance", "distrust"), "host", "left")
         .select("host", "n", F.when(worse, "block").otherwise("allow").alias("linked"))
     )
     found = lookup(judged, scratch.save(scores), "host", "linked", "n", F.col("id").cast("string"))

@@ -167,6 +167,13 @@ def test_rules_and_links_judge_urls(spark):
     }
 
 
+def test_all_hosts_that_link_to_a_blocked_one_are_blocked(spark):
+    link = '<a href="http://bad.net/x"> <a href="http://calm.org/">'
+    pages = [(0, "http://bad.net/", ""), (1, "http://calm.org/", ""), *[(i, f"http://linker{i}.org/", link) for i in range(2, 14)]]
+    got = {r.page_id: r.verdict for r in judge_urls(spark.createDataFrame(pages, "page_id long, url string, html string"), {"bad.net/": "block"}).collect()}
+    assert got == {i: "allow" if i == 1 else "block" for i in range(14)}
+
+
 def test_base_scores_and_a_model_that_beats_them(spark, empty):
     from pyspark.sql import functions as F
 
