@@ -5,8 +5,8 @@ gives the probability of a word's class and of the word within its class, both f
 gated recurrent unit that runs through the whole document. All other words form one class, in which a
 word's share is its share of the training text. As many words as occur once stand for unseen ones.
 
-The network is fitted by truncated backpropagation: each partition teaches its own copy on a share of
-the training documents, starting from the word frequencies, and the copies are averaged.
+The network is fitted by truncated backpropagation: each partition teaches its own copy on its
+training documents, starting from the word frequencies, and the copies are averaged.
 """
 
 from __future__ import annotations
@@ -30,8 +30,6 @@ WORDS = CLASSES * CLASS_SIZE
 # Words whose counts every task holds. All others are counted by a join, where none can be frequent.
 FREQUENT = 1 << 16
 HIDDEN, INPUT = 16, 16
-# One in so many training documents teaches the network; all of them are counted.
-TEACHING = 8
 TEACHING_WINDOW, SCORING_WINDOW = 16, 64
 SCORING_LANES, TEACHING_LANES = 1024, 128
 RATE = 0.01
@@ -310,7 +308,7 @@ def score_documents(docs: DataFrame, training: Column, id: str = "doc_id", text:
     tokens, distinct, once = counts.agg(F.sum("n"), F.count("*"), F.count_if(F.col("n") == 1)).first()
     top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()
     corpus = Corpus(tokens or 0, distinct, once, {bytes(r.word): i for i, r in enumerate(top)}, np.array([r.n for r in top], np.int64))
-    network = _taught(read.where("training").where(F.pmod(F.xxhash64("text", "id"), F.lit(TEACHING)) == 0), corpus, scratch)
+    network = _taught(read.where("training"), corpus, scratch)
     shared = spark.sparkContext.broadcast((corpus, network.packed()))
     base = float(np.log10(corpus.tokens + corpus.distinct + 1))
     rest = float(np.log10(corpus.rest))

@@ -174,6 +174,14 @@ def test_all_hosts_that_link_to_a_blocked_one_are_blocked(spark):
     assert got == {i: "allow" if i == 1 else "block" for i in range(14)}
 
 
+def test_every_training_document_teaches(spark):
+    from pyspark.sql import functions as F
+
+    for i in range(3):
+        got = score_documents(spark.createDataFrame([(i, "a b " * 4000)], "doc_id long, text string"), F.lit(True)).first()
+        assert got.score > 0.8 * got.base_score
+
+
 def test_base_scores_and_a_model_that_beats_them(spark, empty):
     from pyspark.sql import functions as F
 
