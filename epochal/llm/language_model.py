@@ -3,7 +3,8 @@
 Word counts cover all training documents. The most frequent words are dealt to classes; the model
 gives the probability of a word's class and of the word within its class, both from the state of a
 gated recurrent unit that runs through the whole document. All other words form one class, in which a
-word's share is its share of the training text. As many words as occur once stand for unseen ones.
+word's share is its share of the training text. As many words as occur once stand for unseen ones,
+which share that by their spelling: a model of which byte follows which, taught by all distinct words.
 
 The network is fitted by truncated backpropagation: each partition teaches its own copy on its
 training documents, starting from the word frequencies, and the copies are averaged.
@@ -240,6 +241,39 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch({"word": pa.array(seen, pa.binary()), "n": pa.array(seen.values(), pa.int64())})
 
 
+def _joined(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of the words, each with an end sign, and what stands before each byte. `END` is the sign alone."""
+    codes = np.frombuffer(b"".join(w if w == END else w + END for w in words.to_pylist()), np.uint8).astype(np.int64)
+    return np.concatenate(([END[0]], codes[:-1]))[: len(codes)], codes
+
+
+def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    found = np.zeros(1 << 16, np.int64)
+    for batch in batches:
+        before, codes = _joined(batch.column("word"))
+        found += np.bincount(before * 256 + codes, minlength=1 << 16)
+    pairs = np.flatnonzero(found)
+    yield pa.record_batch({"pair": pairs, "n": found[pairs]})
+
+
+def spelling_model(counts: DataFrame) -> np.ndarray:
+    """Base 10 logarithms of the chance that a byte (column) follows another (row) in the distinct words."""
+    seen = np.zeros(1 << 16)
+    for r in counts.select("word").mapInArrow(_pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).collect():
+        seen[r.pair] = r.n
+    # no word holds white space or A-Z
+    possible = np.array([b == END[0] or bytes([b]).lower().split() == [bytes([b])] for b in range(256)])
+    seen = seen.reshape(256, 256) + possible
+    return np.log10(np.maximum(seen, np.finfo(float).tiny) / seen.sum(axis=1, keepdims=True))
+
+
+def spelled(words: pa.Array, model: np.ndarray) -> np.ndarray:
+    """Base 10 logarithms of the words' probabilities by their spelling, which sum to one over all words."""
+    before, codes = _joined(words)
+    ends = np.flatnonzero(codes == END[0])
+    return np.add.reduceat(model[before, codes], np.concatenate(([0], ends[:-1] + 1))) if len(ends) else np.empty(0)
+
+
 def _groups(batches: Iterator[pa.RecordBatch], corpus: Corpus) -> Iterator[list[tuple]]:
     """Documents as ((row, id), numbers of their frequent words or -1, their other words), many at a time."""
     number, held, size = corpus.frequent.get, [], 0
@@ -337,12 +371,24 @@ def score_documents(docs: DataFrame, training: Column, id: str = "doc_id", text:
 
     read_again = read.select("row", "id", "text").mapInArrow(scored, "row long, id long, n_tokens long, known long, base double, logs double, others array<binary>")
     found = scratch.save(read_again)
-    unseen = float(np.log10(max(corpus.once, 1)))
-    others = found.select("row", F.explode("others").alias("word")).join(counts, "word", "left")
+    model = spelling_model(counts)
+
+    def share_of_seen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch({"share": [float((10 ** spelled(batch.column("word"), model)).sum())]})
+
+    @F.arrow_udf("double")
+    def spelling(words: pa.Array) -> pa.Array:
+        return pa.array(spelled(words, model), pa.float64())
+
+    # the spelling model also gives seen words a share, which is dealt to the unseen ones
+    seen = counts.select("word").mapInArrow(share_of_seen, "share double").agg(F.sum("share")).first()[0] or 0.0
+    unseen = float(np.log10(max(corpus.once, 1)) - np.log10(max(1 - seen, 1e-9)))
+    others = found.select("row", F.explode("others").alias("word")).withColumn("spelling", spelling("word")).join(counts, "word", "left")
     others = others.groupBy("row").agg(
         F.count("n").alias("more"),
         F.sum(F.log10(F.coalesce("n", F.lit(0)) + 1)).alias("more_base"),
-        F.sum(F.coalesce(F.log10("n"), F.lit(unseen)) - rest).alias("more_logs"),
+        F.sum(F.coalesce(F.log10("n"), F.col("spelling") + unseen) - rest).alias("more_logs"),
     )
     zero = lambda c: F.coalesce(c, F.lit(0))
     return (

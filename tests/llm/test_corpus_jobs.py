@@ -182,6 +182,15 @@ def test_every_training_document_teaches(spark):
         assert got.score > 0.8 * got.base_score
 
 
+def test_unknown_words_are_less_likely_than_rare_ones(spark):
+    from pyspark.sql import functions as F
+
+    known = sorted(set(words(20, 6000).split()))
+    rows = [(1, " ".join(known)), (2, " ".join(known[-20:])), (3, words(21, 20))]
+    got = {r.doc_id: r.score for r in score_documents(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") == 1).collect()}
+    assert got[3] < got[2]
+
+
 def test_base_scores_and_a_model_that_beats_them(spark, empty):
     from pyspark.sql import functions as F
 
