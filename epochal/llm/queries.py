@@ -9,15 +9,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epochal.llm.bpe import decode, encode
+from epochal.llm.chat_format import format_conversations, read_back
+from epochal.llm.conversations import gather_turns
 from epochal.llm.decontaminate import find_benchmark_passages
 from epochal.llm.embedding_dedup import embedding_groups
 from epochal.llm.language_model import score_documents
 from epochal.llm.line_dedup import dedup_lines
 from epochal.llm.passage_dedup import shared_passages
+from epochal.llm.prefix_trie import conversation_trie
 from epochal.llm.quality import fit_quality_model
 from epochal.llm.secrets import scan_secrets
+from epochal.llm.shared import lookup
 from epochal.llm.simhash_dedup import simhash_groups
 from epochal.llm.url_trust import judge_urls
+from epochal.llm.vector_codes import compress_vectors
+from epochal.session import materialize
 
 # The least quality score of a document that is kept.
 GOOD = 0.3
@@ -107,3 +113,37 @@ def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
     scores = score_documents(table(spark, tables_dir, "documents"), ~held_out)
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def formatted_conversations(conversations: DataFrame) -> DataFrame:
+    """Conversations (one row per turn) as training texts: digests of the turns and of what a model learns
+    from, the assistant's words, both read back from the formatted text."""
+    made = format_conversations(gather_turns(conversations))
+    read = made.select("conv_id", F.char_length("formatted").cast("long").alias("formatted_chars"), read_back(F.col("formatted"), F.col("spans")).alias("read"))
+    said = F.array_join(F.transform("read.turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return read.select(
+        "conv_id",
+        F.size("read.turns").cast("long").alias("n_turns"),
+        F.sha2(said, 256).alias("turns_sha256"),
+        F.char_length("read.learned").cast("long").alias("loss_chars"),
+        F.sha2("read.learned", 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
+
+
+def vector_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each vector as eight codes, with its error, the error of all vectors of its label, and a digest of the codebooks."""
+    made = compress_vectors(table(spark, tables_dir, "embeddings"), keep=["label"])
+    numbers = ",".join(map(str, made.codebooks.ravel().tolist()))
+    named = materialize(made.vectors.withColumn("group", F.coalesce(F.col("label").cast("string"), F.lit("none"))))
+    errors = materialize(named.groupBy("group").agg(F.sum("error").alias("label_error"), F.count("*").alias("n")))
+    code = F.array_join(F.transform("codes", lambda c: F.lpad(F.lower(F.hex(c)), 2, "0")), "")
+    return lookup(named, errors, "group", "label_error", "n", F.col("vec_id").cast("string")).select(
+        "vec_id", code.alias("code"), "error", "label_error", F.sha2(F.lit(numbers), 256).alias("codebooks_sha256")
+    )
+
+
+def conversation_openings(conversations: DataFrame) -> DataFrame:
+    """The tree of openings that conversations (id and `turns`) share, with what storing each once saves."""
+    nodes = conversation_trie(conversations)
+    return nodes.withColumn("depth", F.col("depth").cast("long"))
