@@ -32,7 +32,7 @@ WORDS = CLASSES * CLASS_SIZE
 FREQUENT = 1 << 16
 HIDDEN, INPUT = 16, 16
 TEACHING_WINDOW, SCORING_WINDOW = 16, 64
-SCORING_LANES, TEACHING_LANES = 1024, 128
+SCORING_LANES, TEACHING_LANES = 1024, 512
 RATE = 0.01
 # Words counted or scored at once by a task, which bounds its memory.
 COUNTED, SCORED = 1_000_000, 4_000_000
@@ -379,12 +379,15 @@ def score_documents(docs: DataFrame, training: Column, id: str = "doc_id", text:
 
     @F.arrow_udf("double")
     def spelling(words: pa.Array) -> pa.Array:
-        return pa.array(spelled(words, model), pa.float64())
+        out = np.zeros(len(words))
+        out[words.is_valid().to_numpy(zero_copy_only=False)] = spelled(words.drop_null(), model)
+        return pa.array(out, pa.float64())
 
     # the spelling model also gives seen words a share, which is dealt to the unseen ones
     seen = counts.select("word").mapInArrow(share_of_seen, "share double").agg(F.sum("share")).first()[0] or 0.0
     unseen = float(np.log10(max(corpus.once, 1)) - np.log10(max(1 - seen, 1e-9)))
-    others = found.select("row", F.explode("others").alias("word")).withColumn("spelling", spelling("word")).join(counts, "word", "left")
+    others = found.select("row", F.explode("others").alias("word")).join(counts, "word", "left")
+    others = others.select("row", "n", spelling(F.when(F.col("n").isNull(), F.col("word"))).alias("spelling"))
     others = others.groupBy("row").agg(
         F.count("n").alias("more"),
         F.sum(F.log10(F.coalesce("n", F.lit(0)) + 1)).alias("more_base"),

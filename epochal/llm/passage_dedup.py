@@ -1,11 +1,11 @@
-"""Finding passages that documents share, by the hashes of all stretches of `PASSAGE` words.
-
-A passage is shared if each of its stretches of `PASSAGE` words stands in another document too. To
-spare most stretches the comparison, they are first sorted out by their minimiser: of the `SPREAD`
-places in a stretch where `SEED` words begin, the one whose words have the smallest hash. It depends on
-the stretch alone, so equal stretches have equal minimisers, and only those whose minimiser occurs in
-several documents are compared. Every such stretch is, so no shared passage is missed, however many
-documents hold parts of it.
+"""Finding passages that documents share, with a sparse suffix array.
+
+Of all places in a text only some are kept: of every `SPREAD` places in a row where `SEED` words begin, the one
+whose words have the smallest hash, the minimiser. That depends on the words alone, so two documents
+that share `PASSAGE` words keep the same place in them. The kept places are sorted by the words that begin there,
+and neighbours with equal words are extended to the left and right: each kept place carries hashes
+of the stretches of `PASSAGE` words that it stands for, and a stretch is shared if a neighbour
+has it too. All places with equal words are compared, so holders of a part of a passage hide nothing.
 """
 
 from __future__ import annotations
@@ -25,6 +25,11 @@ PASSAGE = 50
 SEED = 20
 SPREAD = PASSAGE - SEED + 1
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
+# Words that begin more than this share of a task's mean number of places are dealt out by stretch.
+CROWDED = 0.25
+# Places compared at once, and more as long as their words are equal.
+COMPARED = 100_000
+PLACES = "id long, seed long, start int, hashes array<long>"
 
 
 def _seed_hashes(words: np.ndarray) -> np.ndarray:
@@ -50,8 +55,9 @@ def minimisers(codes: np.ndarray) -> np.ndarray:
     return best
 
 
-def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Stretches in a row that have the same minimiser: its hash, where the first begins, and the hash of each."""
+def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The kept places: the hash of the words that begin there, where the first stretch that the place
+    stands for begins, and the hashes of these stretches."""
     for batch in batches:
         ids, seeds, starts, counts, hashes = [], [], [], [], []
         for doc, body in zip(batch.column("id").to_pylist(), batch.column("text")):
@@ -79,6 +85,41 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+def _shared_runs(ids: np.ndarray, starts: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
+    """Of stretches (document, place, hash) those that another document has too, as runs of neighbouring places."""
+    order = np.lexsort((ids, hashes))
+    of_hash, of_id = hashes[order], ids[order]
+    first = np.flatnonzero(np.concatenate(([True], of_hash[1:] != of_hash[:-1])))
+    last = np.append(first[1:], len(order)) - 1
+    kept = np.sort(order[np.repeat(of_id[first] != of_id[last], last - first + 1)])
+    ids, starts = ids[kept], starts[kept]
+    new = np.flatnonzero(np.concatenate(([True], (ids[1:] != ids[:-1]) | (starts[1:] != starts[:-1] + 1)))) if len(kept) else kept
+    return pa.record_batch({"id": ids[new], "first": starts[new], "last": starts[np.append(new[1:], len(kept)) - 1] if len(kept) else starts})
+
+
+def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Runs of shared stretches, from places sorted by the words that begin there."""
+
+    def extended(places: pa.Table) -> pa.RecordBatch:
+        hashes = places["hashes"].combine_chunks()
+        counts = np.diff(hashes.offsets.to_numpy())
+        within = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+        return _shared_runs(np.repeat(places["id"].to_numpy(), counts), np.repeat(places["start"].to_numpy(), counts) + within.astype(np.int32), hashes.flatten().to_numpy())
+
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(b.num_rows for b in held) >= COMPARED:
+            places = pa.Table.from_batches(held)
+            seeds = places["seed"].to_numpy()
+            end = int(np.searchsorted(seeds, seeds[-1]))  # the last words may go on in the next batch
+            if end:
+                yield extended(places.slice(0, end))
+                held = places.slice(end).to_batches()
+    if held:
+        yield extended(pa.Table.from_batches(held))
+
+
 def _in_several(rows: DataFrame, key: str, scratch: Scratch) -> DataFrame:
     """The rows whose `key` occurs in more than one document."""
     keys = rows.groupBy(key).agg(F.min("id").alias("first"), F.max("id").alias("last"), F.count("*").alias("n"))
@@ -93,16 +134,22 @@ def shared_passages(docs: DataFrame, id: str = "doc_id", text: str = "text") ->
     Passages that overlap are given as one. Words are compared with A-Z lower-cased. Repeats within
     one document don't count, and rows that share an id are one document. Rows without an id and
     missing or short texts have no passages. Other columns are not read."""
-    scratch = Scratch(docs.sparkSession)
-    read = docs.where(F.col(id).isNotNull()).select(F.col(id).cast("long").alias("id"), utf8(text).alias("text"))
-    stretches = scratch.save(read.mapInArrow(_stretches, "id long, seed long, start int, hashes array<long>"))
-    likely = _in_several(stretches, "seed", scratch).select("id", "start", F.posexplode("hashes").alias("place", "hash"))
-    likely = scratch.save(likely.select("id", (F.col("start") + F.col("place")).alias("start"), "hash"))
-    scratch.drop(stretches)
-    shared = _in_several(likely, "hash", scratch)
+    spark, scratch = docs.sparkSession, Scratch(docs.sparkSession)
+    places = docs.where(F.col(id).isNotNull()).select(F.col(id).cast("long").alias("id"), utf8(text).alias("text")).mapInArrow(_places, PLACES)
+    counts = places.groupBy("seed").agg(F.count("*").alias("n"))
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # at most 4 for each task, so the table is small
+    counts = scratch.save(counts.where("n > 1"))
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    crowded = F.broadcast(counts.where(F.col("n") > F.lit(max(COMPARED / 10, CROWDED * total / tasks))).select("seed"))
+    found = places.join(crowded, "seed", "left_anti").repartition("seed").sortWithinPartitions("seed").mapInArrow(_compared, "id long, first int, last int")
+    common = places.join(crowded, "seed").select("id", "start", F.posexplode("hashes").alias("place", "hash"))
+    common = scratch.save(common.select("id", (F.col("start") + F.col("place")).alias("start"), "hash"))
+    found = found.union(_in_several(common, "hash", scratch).select("id", "start", "start"))
     # a passage grows while the next stretch begins inside it or right behind it
-    in_order = Window.partitionBy("id").orderBy("start")
-    begins = F.coalesce(F.col("start") > F.lag("start").over(in_order) + PASSAGE, F.lit(True)).cast("int")
-    grouped = shared.select("id", "start", begins.alias("begins")).withColumn("passage", F.sum("begins").over(in_order))
-    whole = grouped.groupBy("id", "passage").agg(F.min("start").alias("start_word"), (F.max("start") + PASSAGE).alias("end_word"))
+    in_order = Window.partitionBy("id").orderBy("first", "last")
+    reached = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.coalesce(F.col("first") > reached + PASSAGE, F.lit(True)).cast("int")
+    grouped = found.select("id", "first", "last", begins.alias("begins")).withColumn("passage", F.sum("begins").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    whole = grouped.groupBy("id", "passage").agg(F.min("first").alias("start_word"), (F.max("last") + PASSAGE).alias("end_word"))
     return whole.select(F.col("id").alias(id), "start_word", "end_word")

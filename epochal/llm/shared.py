@@ -49,6 +49,16 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, value: str, count: str,
     )
 
 
+def matches(rows: DataFrame, table: DataFrame, key: str, value: str, count: str) -> DataFrame:
+    """The `rows` whose `key` is in `table`, with its `value`. `table` is as for `lookup`, and rows with a hot
+    key stay where they are here too, but rows without a partner go before anything is joined to them."""
+    total = table.agg(F.sum(count)).first()[0] or 0
+    is_hot = F.col(count) > total * HOT_SHARE
+    columns = [F.col(key), F.col(value)]
+    hot, cold = F.broadcast(table.where(is_hot).select(*columns)), table.where(~is_hot).select(*columns)
+    return rows.join(hot, key).unionByName(rows.join(hot.select(key), key, "left_anti").join(cold, key))
+
+
 def sorted_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
     """The groups of rows equal in the integer columns `keys`, from batches sorted by them.
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epochal.llm.components import connected_components
-from epochal.llm.shared import block_pairs, forest, lookup, sorted_groups, split_words, utf8
+from epochal.llm.shared import block_pairs, forest, lookup, matches, sorted_groups, split_words, utf8
 from epochal.session import Scratch
 
 # Fingerprints of one bucket are compared in blocks of this many.
@@ -66,14 +66,15 @@ def near_links(prints: DataFrame, radius: int, scratch: Scratch) -> DataFrame:
     tables = F.array(*[F.struct(F.lit(i).alias("table"), F.col("print").bitwiseAND(F.lit(_signed(m))).alias("kept")) for i, m in enumerate(covering_masks(radius))])
     keyed = prints.select("print", F.inline(tables)).withColumn("bucket", F.xxhash64("table", "kept"))
     sizes = scratch.save(keyed.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"))
-    crowded = lookup(keyed.select("bucket", "print"), sizes, "bucket", "size", "size", F.col("print")).where("size > 1")
+    crowded = matches(keyed.select("bucket", "print"), sizes, "bucket", "size", "size")
     pairs = block_pairs(crowded, F.col("size"), F.xxhash64("print"), BLOCK)
     keys = ["bucket", "first_block", "second_block"]
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in sorted_groups(batches, keys):
             found = group.column("print").to_numpy()
-            near = np.bitwise_count(found[:, None] ^ found[None, :]) <= radius
+            bits = found.view(np.uint64)  # of a negative number the bits of its absolute value would be counted
+            near = np.bitwise_count(bits[:, None] ^ bits[None, :]) <= radius
             root = forest(near)
             linked = root != np.arange(len(root))
             if linked.any():
@@ -103,12 +104,17 @@ def simhash_groups(docs: DataFrame, id: str = "doc_id", text: str = "text", shin
 
 
 def keep_one_of_each_group(docs: DataFrame, id: str = "doc_id", text: str = "text", shingle: int = 3, radius: int = 3) -> DataFrame:
-    """The documents without near-duplicates: of each group only the one with the smallest id.
-
-    Rows without an id stay if no document of their group has one."""
-    groups = simhash_groups(docs, id, text, shingle, radius)
-    dropped = groups.where(F.col(id) != F.col("component_id")).select(F.col(id).alias("_dropped")).distinct()
-    return docs.join(dropped, F.col(id) == F.col("_dropped"), "left_anti")
+    """The documents without near-duplicates: of each group the one with the smallest id, and one of its
+    rows if several have that id. A row without an id stays only if no row of its group has one.
+
+    Missing and wordless texts are near-duplicates of each other. An empty table gives an empty result, and
+    all columns are returned, whatever their names."""
+    # numbers are written down with the rows, as another reading might give others
+    numbered = Scratch(docs.sparkSession).save(docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("number")))
+    order = F.struct(F.col("row")[id].isNull().alias("unnamed"), F.col("row")[id].alias("id"), F.col("number").alias("number"))
+    groups = simhash_groups(numbered.select(order.alias("order"), F.col("row")[text].alias("text")), "order", "text", shingle, radius)
+    dropped = groups.where("order <> component_id").select("order.number")
+    return numbered.join(dropped, "number", "left_anti").select("row.*")
 
 
 def _signed(mask: int) -> int:
