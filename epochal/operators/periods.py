@@ -4,10 +4,10 @@ A period is a half-open `[start_dt, end_dt)` of whole months. `keys` names the e
 period belongs to (for example `tin`, or a snapshot column followed by `tin`).
 
 Scale notes. One entity may hold a large share of all lines (a placeholder taxpayer number does),
-so no operator here runs a window over an entity's raw lines. Overlaps are counted from start and
-end histograms aggregated per (entity, date), whose size per entity is bounded by the number of
-distinct months, and the counts are joined back on (entity, start, end). Windows run only over
-periods that no longer overlap, of which an entity has at most one per start month.
+so no operator here runs a window over an entity's raw lines. Windows run over groups of equal dates,
+whose number per entity is bounded by the pairs of months, or over periods that no longer overlap, of
+which an entity has at most one per start month. Overlaps are counted from start and end histograms
+per (entity, date), and the counts are joined back on (entity, start, end).
 """
 
 from __future__ import annotations
@@ -68,6 +68,28 @@ def with_overlap_counts(
     return periods.join(counted, [*keys, start, end]).select(*periods.columns, "overlaps")
 
 
+def without_overlaps(
+    periods: DataFrame, keys: Sequence[str], start: str = "start_dt", end: str = "end_dt"
+) -> DataFrame:
+    """The periods that intersect no other period of their entity, in one pass and without a join.
+
+    Rows with equal dates overlap each other, so they are first grouped by (entity, start, end) and only
+    groups of one row can stay; the row is carried along. One entity has no more groups than pairs of
+    months, however many lines it holds, so the window that follows is safe for a hot entity. In the
+    order of starts a period stays if all before it have ended and the next one hasn't begun.
+    """
+    keys = list(keys)
+    others = [c for c in periods.columns if c not in (*keys, start, end)]
+    groups = periods.groupBy(*keys, start, end).agg(F.count(F.lit(1)).alias("_rows"), F.first(F.struct(*others)).alias("_line"))
+    in_order = Window.partitionBy(*keys).orderBy(start, end)
+    ended = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.lead(start).over(in_order)
+    alone = (F.col("_rows") == 1) & F.coalesce(ended <= F.col(start), F.lit(True)) & F.coalesce(begins >= F.col(end), F.lit(True))
+    return groups.withColumn("_alone", alone).where("_alone").select(
+        *[F.col("_line")[c].alias(c) if c in others else F.col(c) for c in periods.columns]
+    )
+
+
 def coalesce_periods(
     periods: DataFrame,
     keys: Sequence[str],

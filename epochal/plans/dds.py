@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from epochal.functions.floats import with_float_text
 from epochal.functions.keys import NULL_PART, date_text, surrogate_key
-from epochal.operators.periods import coalesce_periods, is_empty_period, with_month_periods, with_overlap_counts
+from epochal.operators.periods import coalesce_periods, is_empty_period, with_month_periods, with_overlap_counts, without_overlaps
 from epochal.sources.feeds import LOCATION_COLUMNS, REGISTRY_LINE_COLUMNS
 
 Scope = Sequence[str]
@@ -61,7 +61,7 @@ def overlapping_period_rows(periods: DataFrame, scope: Scope = ()) -> DataFrame:
 
 def clean_registry_periods(periods: DataFrame, scope: Scope = ()) -> DataFrame:
     """Periods that overlap nothing; an overlap has no winner, every row involved goes."""
-    return periods_with_overlaps(periods, scope).where(F.col("overlaps") == 0).drop("overlaps")
+    return without_overlaps(periods, [*_s(scope), "tin"])
 
 
 def conflicting_same_date_rows(dedup: DataFrame, scope: Scope = ()) -> DataFrame:

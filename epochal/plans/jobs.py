@@ -1,9 +1,9 @@
 """Jobs that load batches, build the layers and publish them to a warehouse folder.
 
-Every job checks before it writes: a batch is validated by one aggregate before its archive
-partition or current table is touched, and layer tables are written to the run's staging folder,
-key-checked there, and published only when every check passed. Each step overwrites a whole
-table or partition, so running a job again, after a failure or a stop, ends in the same state.
+Every job checks before it changes anything: a batch is validated by one aggregate before it is written,
+and layer tables are key-checked where they were written. Only then does one new version of the
+warehouse name them all (see `epochal.sources.store`). A job that fails or is stopped leaves every
+stored table as it was, and running it again ends in the same state as one uninterrupted run.
 """
 
 from __future__ import annotations
@@ -12,14 +12,14 @@ import datetime as dt
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epochal.operators.validation import batch_acceptance, key_violations, stamp_batch, type_lines
+from epochal.plans.cdm import yearly_smb_metrics
 from epochal.plans.model import DDS_KEYS, MART_KEY, PROFILE_KEY, ProfileModel, WarehouseModel
-from epochal.session import new_run_id
-from epochal.sources.feeds import FEEDS, FeedSpec
-from epochal.sources.store import Warehouse
+from epochal.sources.feeds import FEEDS, FeedSpec, read_feed_csv
+from epochal.sources.store import Run, Warehouse, archive_name, current_name
 
 
 class BatchRejected(Exception):
@@ -45,6 +45,14 @@ def _noop(_: str) -> None:
     return None
 
 
+def _date(batch_date: dt.date | str) -> dt.date:
+    return dt.date.fromisoformat(str(batch_date))
+
+
+def _of_date(raw: DataFrame, batch_date: dt.date | str) -> DataFrame:
+    return raw.where(F.col("batch_date") == F.lit(_date(batch_date)))
+
+
 # ---------------------------------------------------------------- loading batches
 
 
@@ -54,36 +62,34 @@ def check_batch(lines: DataFrame, spec: FeedSpec) -> tuple[int, int]:
     return int(row[0] or 0), int(row[1] or 0)
 
 
-def load_batch(
-    wh: Warehouse,
-    lines: DataFrame,
-    spec: FeedSpec,
-    batch_date: dt.date | str,
-    on_step: Step = _noop,
-) -> LoadResult:
-    """Types one batch, archives it under its date and makes it the feed's current table.
-
-    `lines` are the raw lines of the batch (any `batch_date` column is ignored). A rejected batch
-    raises BatchRejected before anything is written. Otherwise the archive partition of the date
-    is replaced (an empty batch empties it) and then the current table is replaced with it."""
-    batch_date = dt.date.fromisoformat(str(batch_date))
+def _write_batch(run: Run, lines: DataFrame, spec: FeedSpec, batch_date: dt.date | str, on_step: Step) -> tuple[DataFrame, int]:
+    """Types a batch and writes it once, as its date's archive partition and the feed's current table."""
     n_lines, bad = check_batch(lines, spec)
     if bad:
         raise BatchRejected(f"{spec.feed} batch {batch_date}: {bad} offending cells")
     typed = stamp_batch(type_lines(lines, spec).drop("batch_date"), str(batch_date))
-    partition = wh.archive_partition(spec.feed, batch_date)
-    wh.write(typed.drop("input_data_date"), partition)
-    on_step(f"archive:{spec.feed}")
-    archived = wh.spark.read.parquet(partition).withColumn("input_data_date", F.lit(batch_date))
-    wh.write(archived.select(*spec.typed_schema().fieldNames()), wh.current_path(spec.feed))
-    on_step(f"current:{spec.feed}")
-    return LoadResult(spec.feed, batch_date, True, n_lines)
+    name = archive_name(spec.feed, batch_date)
+    written = run.write(name, typed.select(*spec.typed_schema().fieldNames()))
+    run.reuse(current_name(spec.feed), name)
+    on_step(f"written:{name}")
+    return written, n_lines
+
+
+def load_batch(wh: Warehouse, lines: DataFrame, spec: FeedSpec, batch_date: dt.date | str, on_step: Step = _noop) -> LoadResult:
+    """Types one batch, archives it under its date and makes it the feed's current table.
+
+    `lines` are the raw lines of the batch (any `batch_date` column is ignored). A rejected batch
+    raises BatchRejected and changes nothing. Otherwise the archive partition of the date and the current
+    table are replaced together; an empty batch empties both."""
+    with wh.run() as run:
+        _, n_lines = _write_batch(run, lines, spec, _date(batch_date), on_step)
+        run.publish()
+    return LoadResult(spec.feed, _date(batch_date), True, n_lines)
 
 
 def load_feed_batch(wh: Warehouse, raw: DataFrame, spec: FeedSpec, batch_date: dt.date | str, on_step: Step = _noop) -> LoadResult:
     """load_batch for the lines of `raw` (all extracts of a feed) with the given batch date."""
-    d = dt.date.fromisoformat(str(batch_date))
-    return load_batch(wh, raw.where(F.col("batch_date") == F.lit(d)), spec, d, on_step)
+    return load_batch(wh, _of_date(raw, batch_date), spec, batch_date, on_step)
 
 
 def try_load(wh: Warehouse, raw: DataFrame, spec: FeedSpec, batch_date: dt.date | str) -> LoadResult:
@@ -91,11 +97,18 @@ def try_load(wh: Warehouse, raw: DataFrame, spec: FeedSpec, batch_date: dt.date
     try:
         return load_feed_batch(wh, raw, spec, batch_date)
     except BatchRejected:
-        return LoadResult(spec.feed, dt.date.fromisoformat(str(batch_date)), False, 0)
+        return LoadResult(spec.feed, _date(batch_date), False, 0)
+
+
+def load_ods(wh: Warehouse, raws: dict[str, DataFrame], batch_date: dt.date | str) -> list[LoadResult]:
+    """Loads every feed's batch of one date, each on its own: a feed whose batch is rejected, or that has no
+    line for the date, keeps its archive and current table."""
+    present = {f: not _of_date(raws[f], batch_date).isEmpty() for f in FEEDS}
+    return [try_load(wh, raws[f], FEEDS[f], batch_date) if present[f] else LoadResult(f, _date(batch_date), False, 0) for f in FEEDS]
 
 
 def read_current(wh: Warehouse, spec: FeedSpec) -> DataFrame:
-    return wh.read(wh.current_path(spec.feed), spec.typed_schema())
+    return wh.read(current_name(spec.feed), spec.typed_schema())
 
 
 def load_all_batches(wh: Warehouse, raw: DataFrame, spec: FeedSpec, dates: Sequence[dt.date]) -> list[LoadResult]:
@@ -106,150 +119,148 @@ def load_all_batches(wh: Warehouse, raw: DataFrame, spec: FeedSpec, dates: Seque
 # ---------------------------------------------------------------- building layers
 
 
-def _typed_inputs(wh: Warehouse) -> WarehouseModel:
-    cur = {n: read_current(wh, s) for n, s in FEEDS.items()}
-    return WarehouseModel(cur["registry"], cur["finance"], cur["headcount"])
+def _write_checked(run: Run, name: str, df: DataFrame, key: Sequence[str], on_step: Step) -> tuple[DataFrame, bool]:
+    written = run.write(name, df)
+    found = key_violations(written, key).first()
+    on_step(f"written:{name}")
+    return written, found.duplicate_keys == 0 and found.null_keys == 0
+
+
+def _write_all_checked(run: Run, tables: dict[str, DataFrame], keys: dict[str, Sequence[str]], on_step: Step) -> dict[str, DataFrame]:
+    done = {name: _write_checked(run, name, df, keys[name], on_step) for name, df in tables.items()}
+    failed = [name for name, (_, ok) in done.items() if not ok]
+    if failed:
+        raise KeyCheckFailed(f"duplicate or NULL keys in {failed}")
+    return {name: written for name, (written, _) in done.items()}
 
 
-def _stage_and_check(wh: Warehouse, run_id: str, name: str, df: DataFrame, key: Sequence[str]) -> tuple[str, int, bool]:
-    path = wh.staging_path(run_id, name)
-    wh.write(df, path)
-    staged = wh.spark.read.parquet(path)
-    v = key_violations(staged, key).first()
-    ok = v.duplicate_keys == 0 and v.null_keys == 0
-    return path, staged.count(), ok
+def _write_profile_and_mart(run: Run, dds: dict[str, DataFrame], on_step: Step) -> DataFrame:
+    profile = _write_all_checked(run, {"org_year_profile": ProfileModel(dds).org_year_profile}, {"org_year_profile": PROFILE_KEY}, on_step)
+    mart = yearly_smb_metrics(profile["org_year_profile"])
+    return _write_all_checked(run, {"yearly_smb_metrics": mart}, {"yearly_smb_metrics": MART_KEY}, on_step)["yearly_smb_metrics"]
 
 
-def _publish(wh: Warehouse, name: str, staged_path: str, on_step: Step) -> None:
-    wh.write(wh.spark.read.parquet(staged_path), wh.table_path(name))
-    on_step(f"table:{name}")
+def current_warehouse_model(wh: Warehouse) -> WarehouseModel:
+    """The warehouse's tables over the batch of each feed that was loaded last."""
+    return WarehouseModel(*[read_current(wh, FEEDS[f]) for f in ("registry", "finance", "headcount")])
 
 
 def build_dds(wh: Warehouse, names: Sequence[str] | None = None, on_step: Step = _noop) -> dict[str, int]:
-    """Builds the dimension and fact tables from the current feed tables.
+    """Builds the dimension and fact tables from the current feed tables; returns their row counts.
 
-    Each table is staged and key-checked; a table that passes replaces its stored version, one
-    that fails keeps it, and the job then raises KeyCheckFailed."""
-    names = list(DDS_KEYS) if names is None else list(names)
-    model = _typed_inputs(wh)
-    run_id = new_run_id()
+    Tables that pass their key check replace their stored versions together. One that fails keeps its
+    stored version, and the job then raises KeyCheckFailed."""
+    model = current_warehouse_model(wh)
     counts, failed = {}, []
-    try:
-        for name in names:
-            path, n, ok = _stage_and_check(wh, run_id, name, getattr(model, name), DDS_KEYS[name])
-            counts[name] = n
-            if ok:
-                _publish(wh, name, path, on_step)
-            else:
+    with wh.run() as run:
+        for name in DDS_KEYS if names is None else names:
+            written, ok = _write_checked(run, name, getattr(model, name), DDS_KEYS[name], on_step)
+            counts[name] = written.count()
+            if not ok:
                 failed.append(name)
-    finally:
-        wh.drop_staging(run_id)
+                run.leave_out(name)
+        run.publish()
     if failed:
         raise KeyCheckFailed(f"duplicate or NULL keys in {failed}")
     return counts
 
 
-class _StoredTables(dict):
-    """Stored layer tables, read when first asked for."""
-
-    def __init__(self, wh: Warehouse) -> None:
-        super().__init__()
-        self.wh = wh
-
-    def __missing__(self, name: str) -> DataFrame:
-        self[name] = self.wh.read_table(name)
-        return self[name]
-
-
-def stored_profile_model(wh: Warehouse) -> ProfileModel:
-    return ProfileModel(_StoredTables(wh))
-
-
 def build_cdm(wh: Warehouse, on_step: Step = _noop) -> DataFrame:
     """Builds the profile from the stored dimension and fact tables, checks its key, publishes it."""
-    run_id = new_run_id()
-    try:
-        path, _, ok = _stage_and_check(wh, run_id, "org_year_profile", stored_profile_model(wh).org_year_profile, PROFILE_KEY)
-        if not ok:
-            raise KeyCheckFailed("duplicate or NULL (org_sk, year) in org_year_profile")
-        _publish(wh, "org_year_profile", path, on_step)
-    finally:
-        wh.drop_staging(run_id)
-    return wh.read_table("org_year_profile")
+    with wh.run() as run:
+        profile = ProfileModel({n: wh.read(n) for n in DDS_KEYS if n != "dim_organizations"}).org_year_profile
+        written = _write_all_checked(run, {"org_year_profile": profile}, {"org_year_profile": PROFILE_KEY}, on_step)
+        run.publish()
+    return written["org_year_profile"]
 
 
 def build_dm(wh: Warehouse, on_step: Step = _noop) -> DataFrame:
     """Builds the mart from the stored profile, checks its key, publishes it."""
-    from epochal.plans.cdm import yearly_smb_metrics
+    with wh.run() as run:
+        written = _write_all_checked(run, {"yearly_smb_metrics": yearly_smb_metrics(wh.read("org_year_profile"))}, {"yearly_smb_metrics": MART_KEY}, on_step)
+        run.publish()
+    return written["yearly_smb_metrics"]
 
-    run_id = new_run_id()
-    try:
-        mart = yearly_smb_metrics(wh.read_table("org_year_profile"))
-        path, _, ok = _stage_and_check(wh, run_id, "yearly_smb_metrics", mart, MART_KEY)
-        if not ok:
-            raise KeyCheckFailed("duplicate or NULL key in yearly_smb_metrics")
-        _publish(wh, "yearly_smb_metrics", path, on_step)
-    finally:
-        wh.drop_staging(run_id)
-    return wh.read_table("yearly_smb_metrics")
-
-
-def refresh(
-    wh: Warehouse,
-    raws: dict[str, DataFrame],
-    batch_date: dt.date | str,
-    on_step: Step = _noop,
-) -> DataFrame:
+
+def rebuild_layers(wh: Warehouse, names: Sequence[str] | None = None, on_step: Step = _noop) -> DataFrame:
+    """Builds dimensions, facts, profile and mart from the current feed tables and replaces them together;
+    returns the mart. `names` limits the dimension and fact tables that are built."""
+    model = current_warehouse_model(wh)
+    with wh.run() as run:
+        dds = _write_all_checked(run, {n: getattr(model, n) for n in names or DDS_KEYS}, DDS_KEYS, on_step)
+        mart = _write_profile_and_mart(run, dds, on_step)
+        run.publish()
+    return mart
+
+
+def refresh(wh: Warehouse, raws: dict[str, DataFrame], batch_date: dt.date | str, names: Sequence[str] | None = None, on_step: Step = _noop) -> DataFrame:
     """The whole job for one batch date: archives, current tables, dimensions, facts, profile, mart.
 
-    All three batches are validated and every table is built and key-checked in staging before
-    anything stored is touched; a rejection or a failed check leaves every stored table as it
-    was. Publishing then overwrites each table in turn, so a stopped run is finished by running
-    it again."""
-    d = dt.date.fromisoformat(str(batch_date))
-    for name, spec in FEEDS.items():
-        _, bad = check_batch(raws[name].where(F.col("batch_date") == F.lit(d)), spec)
-        if bad:
-            raise BatchRejected(f"{name} batch {d}: {bad} offending cells")
-    run_id = new_run_id()
-    try:
-        typed_paths = {}
-        for name, spec in FEEDS.items():
-            lines = raws[name].where(F.col("batch_date") == F.lit(d))
-            typed = stamp_batch(type_lines(lines, spec).drop("batch_date"), str(d))
-            typed_paths[name] = wh.staging_path(run_id, f"ods_{name}")
-            wh.write(typed, typed_paths[name])
-        typed = {n: wh.spark.read.parquet(p) for n, p in typed_paths.items()}
+    Everything is written and checked first and becomes visible at once. A rejected batch or a failed
+    key check fails the job and leaves every stored table as it was."""
+    with wh.run() as run:
+        typed = {f: _write_batch(run, _of_date(raws[f], batch_date), FEEDS[f], _date(batch_date), on_step)[0] for f in FEEDS}
         model = WarehouseModel(typed["registry"], typed["finance"], typed["headcount"])
-        staged, failed = {}, []
-        for name, key in DDS_KEYS.items():
-            path, _, ok = _stage_and_check(wh, run_id, name, getattr(model, name), key)
-            staged[name] = path
-            if not ok:
-                failed.append(name)
-        if failed:
-            raise KeyCheckFailed(f"duplicate or NULL keys in {failed}")
-        profile_model = ProfileModel({n: wh.spark.read.parquet(p) for n, p in staged.items()})
-        path, _, ok = _stage_and_check(wh, run_id, "org_year_profile", profile_model.org_year_profile, PROFILE_KEY)
-        if not ok:
-            raise KeyCheckFailed("duplicate or NULL key in org_year_profile")
-        staged["org_year_profile"] = path
-        from epochal.plans.cdm import yearly_smb_metrics
-
-        mart = yearly_smb_metrics(wh.spark.read.parquet(path))
-        path, _, ok = _stage_and_check(wh, run_id, "yearly_smb_metrics", mart, MART_KEY)
-        if not ok:
-            raise KeyCheckFailed("duplicate or NULL key in yearly_smb_metrics")
-        staged["yearly_smb_metrics"] = path
-        # every check passed: publish
-        for name, spec in FEEDS.items():
-            staged_typed = wh.spark.read.parquet(typed_paths[name])
-            wh.write(staged_typed.drop("input_data_date"), wh.archive_partition(name, d))
-            on_step(f"archive:{name}")
-            wh.write(staged_typed.select(*spec.typed_schema().fieldNames()), wh.current_path(name))
-            on_step(f"current:{name}")
-        for name, path in staged.items():
-            _publish(wh, name, path, on_step)
-    finally:
-        wh.drop_staging(run_id)
-    return wh.read_table("yearly_smb_metrics")
+        dds = _write_all_checked(run, {n: getattr(model, n) for n in names or DDS_KEYS}, DDS_KEYS, on_step)
+        mart = _write_profile_and_mart(run, dds, on_step)
+        run.publish()
+    return mart
+
+
+def refresh_from_csv(wh: Warehouse, extracts: dict[str, str], batch_date: dt.date | str) -> DataFrame:
+    """`refresh` from folders of delimited extract files, one folder per feed. The headers of all files
+    are read before anything else, so a file that lacks a column changes nothing."""
+    raws = {f: read_feed_csv(wh.spark, extracts[f], FEEDS[f], str(batch_date)) for f in FEEDS}
+    return refresh(wh, raws, batch_date)
+
+
+def reload_date(wh: Warehouse, raws: dict[str, DataFrame], batch_date: dt.date | str) -> DataFrame:
+    """Loads one date, earlier or later, into a standing warehouse and rebuilds every layer; returns the mart.
+
+    Feeds whose batch of that date doesn't load keep the batch they had, so feeds may stand at different dates."""
+    load_ods(wh, raws, batch_date)
+    return rebuild_layers(wh)
+
+
+# ---------------------------------------------------------------- erasing organisations
+
+
+def erase_organizations(wh: Warehouse, chosen: Callable[[F.Column], F.Column]) -> DataFrame:
+    """Removes every line of the organisations whose `tin` is `chosen` from all archives and current tables, and
+    rebuilds what was built from them, all visible at once.
+
+    Returns each table's row counts before and after. Older copies that this warehouse object wrote are
+    deleted; `wh.superseded()` names those that earlier processes left, which their owner has to delete."""
+    names = [*[f"{f}_archive" for f in FEEDS], *[f"{f}_current" for f in FEEDS], *DDS_KEYS, "org_year_profile", "yearly_smb_metrics"]
+
+    def counts() -> dict[str, int]:
+        tables = wh.tables()
+        rows = {f"{f}_archive": wh.read_archive(f, s.typed_schema()).count() for f, s in FEEDS.items()}
+        rows |= {f"{f}_current": read_current(wh, s).count() for f, s in FEEDS.items()}
+        return rows | {n: wh.read(n).count() if n in tables else 0 for n in names[2 * len(FEEDS) :]}
+
+    before = counts()
+    with wh.run() as run:
+        typed = {}
+        tables = wh.tables()
+        for feed, spec in FEEDS.items():
+            kept = lambda name: wh.read(name, spec.typed_schema()).where(~F.coalesce(chosen(F.col("tin")), F.lit(False)))
+            shared = None
+            for d in wh.archive_dates(feed):
+                name = archive_name(feed, d)
+                run.write(name, kept(name))
+                if tables[name] == tables.get(current_name(feed)):
+                    shared = name
+            if shared:
+                run.reuse(current_name(feed), shared)
+            elif current_name(feed) in tables:
+                run.write(current_name(feed), kept(current_name(feed)))
+            path = run.written.get(current_name(feed))
+            typed[feed] = wh.spark.read.schema(spec.typed_schema()).parquet(path) if path else wh.spark.createDataFrame([], spec.typed_schema())
+        model = WarehouseModel(typed["registry"], typed["finance"], typed["headcount"])
+        dds = _write_all_checked(run, {n: getattr(model, n) for n in DDS_KEYS}, DDS_KEYS, _noop)
+        _write_profile_and_mart(run, dds, _noop)
+        run.publish()
+    wh.drop_superseded()
+    after = counts()
+    return wh.spark.createDataFrame([(n, before[n], after[n]) for n in names], "table_name string, rows_before bigint, rows_after bigint")

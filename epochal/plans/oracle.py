@@ -66,6 +66,50 @@ FINAL_SELECTS = {
     "org_year_profile": "SELECT org_sk, \"year\", category, region, main_okved_class, revenue, expenditure, employees_count FROM org_year_profile",
     "yearly_smb_metrics": "SELECT * FROM yearly_smb_metrics",
     "profile_sentinel_counts": "SELECT * FROM profile_sentinel_counts",
+    "organizations_as_of_date": """SELECT org_sk, tin, reg_number, org_name, org_short_name, category, activity_code_main,
+        region, area, settlement, settlement_type, oktmo, lat, lon FROM clean_registry_periods JOIN org_keys USING (tin),
+        (SELECT batch_date AS d FROM current_dates WHERE feed = 'registry') WHERE start_dt <= d AND d < end_dt""",
+    "registration_survival": """SELECT cohort::INTEGER AS cohort, main_okved_class, y::INTEGER AS "year", count(*) FILTER (WHERE held) AS registered,
+        count(*) FILTER (WHERE NOT held AND later) AS paused, count(*) FILTER (WHERE NOT held AND NOT later) AS gone
+        FROM (SELECT e.org_sk, year(e.first) AS cohort, split_part(a.activity_code_main, '.', 1) AS main_okved_class, y,
+                bool_or(b.start_dt <= make_date(y, 1, 1) AND make_date(y, 1, 1) < b.end_dt) AS held, bool_or(b.start_dt > make_date(y, 1, 1)) AS later
+            FROM (SELECT org_sk, min(start_dt) AS first FROM dim_org_base GROUP BY org_sk) e
+            JOIN dim_org_activity a ON a.org_sk = e.org_sk AND a.start_dt = e.first JOIN dim_org_base b ON b.org_sk = e.org_sk
+            JOIN (SELECT unnest(range(1900, 2100)) AS y) years ON y > year(e.first)
+            WHERE make_date(y, 1, 1) <= (SELECT batch_date FROM current_dates WHERE feed = 'registry') GROUP BY ALL) GROUP BY ALL""",
+    "category_transitions_by_year": """SELECT b."year", a.category AS category_before, b.category, count(*) AS organizations_count
+        FROM org_year_profile a JOIN org_year_profile b ON a.org_sk = b.org_sk AND b."year" = a."year" + 1 GROUP BY ALL""",
+    "like_for_like_growth": """SELECT b."year", b.region, b.main_okved_class, count(a.revenue + b.revenue) AS revenue_organizations,
+        sum(a.revenue) FILTER (WHERE b.revenue IS NOT NULL) AS revenue_before, sum(b.revenue) FILTER (WHERE a.revenue IS NOT NULL) AS revenue_after,
+        count(a.employees_count + b.employees_count) AS headcount_organizations,
+        (sum(a.employees_count) FILTER (WHERE b.employees_count IS NOT NULL))::BIGINT AS employees_before,
+        (sum(b.employees_count) FILTER (WHERE a.employees_count IS NOT NULL))::BIGINT AS employees_after
+        FROM org_year_profile a JOIN org_year_profile b ON a.org_sk = b.org_sk AND b."year" = a."year" + 1
+        GROUP BY ALL HAVING count(a.revenue + b.revenue) + count(a.employees_count + b.employees_count) > 0""",
+    "revenue_rank_among_peers": """SELECT org_sk, "year", region, main_okved_class, revenue, count(*) OVER peers AS peers,
+        rank() OVER (peers ORDER BY revenue DESC) AS revenue_rank, median(revenue) OVER peers AS median_revenue FROM org_year_profile
+        WHERE revenue IS NOT NULL AND region <> 'UNKOWN' AND main_okved_class <> 'UNKOWN' WINDOW peers AS (PARTITION BY "year", region, main_okved_class)""",
+    "reconcile_facts_with_mart": """, filed AS (
+        SELECT 'finance' AS feed, "year", tin, sum(copies) AS n, count(*) AS versions FROM deduplicated_finance GROUP BY ALL
+        UNION ALL SELECT 'headcount', "year", tin, sum(copies), count(*) FROM deduplicated_headcount GROUP BY ALL),
+    facts AS (SELECT 'finance' AS feed, org_sk, "year", revenue AS v FROM fct_org_finance UNION ALL SELECT 'headcount', org_sk, "year", employees_count FROM fct_org_employees)
+    SELECT feed, "year", sum(n)::BIGINT AS lines, coalesce(sum(n) FILTER (WHERE versions > 1), 0)::BIGINT AS disputed_lines,
+        coalesce(sum(n - 1) FILTER (WHERE versions = 1), 0)::BIGINT AS repeated_lines, count(p.org_sk) FILTER (WHERE versions = 1) AS profiled_facts,
+        count(*) FILTER (WHERE versions = 1 AND p.org_sk IS NULL) AS unprofiled_facts, sum(v) FILTER (WHERE p.org_sk IS NOT NULL)::DOUBLE AS profiled_sum,
+        sum(v) FILTER (WHERE p.org_sk IS NULL)::DOUBLE AS unprofiled_sum
+    FROM filed JOIN org_keys USING (tin) LEFT JOIN facts f USING (feed, org_sk, "year") LEFT JOIN org_year_profile p USING (org_sk, "year") GROUP BY ALL""",
+    "region_name_variants": """, names AS (SELECT batch_date, region, count(*) AS lines, rtrim(lower(nfc_normalize(region)), ' ') AS form FROM registry_feed WHERE region <> '' GROUP BY ALL)
+    SELECT batch_date, region, first_value(region) OVER (PARTITION BY batch_date, form ORDER BY lines DESC, region) AS main_region, lines
+    FROM names QUALIFY count(*) OVER (PARTITION BY batch_date, form) > 1""",
+    "tins_missing_leading_zero": """, tins AS (SELECT tin, 'r' AS feed FROM registry_feed UNION ALL SELECT tin, 'f' FROM finance_feed UNION ALL SELECT tin, 'h' FROM headcount_feed)
+    SELECT tin, '0' || tin AS full_tin, '0' || tin IN (SELECT tin FROM tins WHERE tin IS NOT NULL) AS full_tin_known, count(*) FILTER (WHERE feed = 'r') AS registry_lines,
+        count(*) FILTER (WHERE feed = 'f') AS finance_lines, count(*) FILTER (WHERE feed = 'h') AS headcount_lines
+    FROM tins WHERE regexp_full_match(tin, '[0-9]{9}|[0-9]{11}') GROUP BY tin""",
+    "recover_unknown_tins": """, texts AS (SELECT tin, org_name, address_raw, nullif(lower(trim(regexp_replace(org_name, ' +', ' ', 'g'), ' ')), '') AS a,
+            nullif(lower(trim(regexp_replace(address_raw, ' +', ' ', 'g'), ' ')), '') AS b FROM registry_feed),
+    lost AS (SELECT org_name, address_raw, a, b, count(*) AS lines FROM texts WHERE tin = '0000000000' GROUP BY ALL)
+    SELECT l.org_name, l.address_raw, l.lines, count(DISTINCT k.tin) AS candidates, CASE WHEN count(DISTINCT k.tin) = 1 THEN min(k.tin) END AS tin
+    FROM lost l LEFT JOIN texts k ON k.a = l.a AND k.b = l.b AND k.tin <> '0000000000' AND k.tin <> '' GROUP BY ALL""",
 }
 
 

@@ -7,13 +7,18 @@ current batch of each feed is its accepted batch with the greatest batch date.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epochal.operators import validation
+from epochal.plans import jobs, reports
 from epochal.plans.batches import load_feed_inputs
-from epochal.plans.model import ProfileModel, WarehouseModel
+from epochal.plans.model import DDS_KEYS, ProfileModel, WarehouseModel
+from epochal.session import fresh_warehouse_root, materialize
 from epochal.sources.feeds import FEEDS, read_feed_table
+from epochal.sources.store import Warehouse
 
 
 def current_model(spark: SparkSession, tables_dir: str, feeds=("registry", "finance", "headcount")) -> WarehouseModel:
@@ -242,10 +247,7 @@ def profile_sentinel_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- loading and publishing
 
 
-def _fresh(spark: SparkSession, label: str):
-    from epochal.session import fresh_warehouse_root
-    from epochal.sources.store import Warehouse
-
+def _fresh(spark: SparkSession, label: str) -> Warehouse:
     return Warehouse(spark, fresh_warehouse_root(spark, label))
 
 
@@ -253,52 +255,46 @@ def _raw(spark: SparkSession, tables_dir: str, feed: str) -> DataFrame:
     return read_feed_table(spark, tables_dir, FEEDS[feed])
 
 
-def _greatest_date(raw: DataFrame):
-    return raw.agg(F.max("batch_date")).first()[0]
+def _raws(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    return {f: _raw(spark, tables_dir, f) for f in FEEDS}
 
 
-def _load_one(spark: SparkSession, tables_dir: str, feed: str) -> DataFrame:
-    from epochal.plans import jobs
+def _dates(*raws: DataFrame) -> list:
+    """Every batch date of the feeds, ascending."""
+    return sorted({r[0] for raw in raws for r in raw.select("batch_date").distinct().collect()})
 
-    wh = _fresh(spark, f"load-{feed}")
-    raw = _raw(spark, tables_dir, feed)
-    jobs.load_feed_batch(wh, raw, FEEDS[feed], _greatest_date(raw))
-    return jobs.read_current(wh, FEEDS[feed])
 
+def _load_one(spark: SparkSession, tables_dir: str, feed: str, batch_date) -> DataFrame:
+    wh, raw = _fresh(spark, f"load-{feed}"), _raw(spark, tables_dir, feed)
+    jobs.load_feed_batch(wh, raw, FEEDS[feed], batch_date or _dates(raw)[-1])
+    return jobs.read_current(wh, FEEDS[feed])
 
-def load_registry_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Type, check and archive the latest registry extract; returns the new current table."""
-    return _load_one(spark, tables_dir, "registry")
 
+def load_registry_batch(spark: SparkSession, tables_dir: str, batch_date=None) -> DataFrame:
+    """Type, check and archive one registry extract (by default the latest); the new current table."""
+    return _load_one(spark, tables_dir, "registry", batch_date)
 
-def load_finance_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Type, check and archive the latest finance extract; returns the new current table."""
-    return _load_one(spark, tables_dir, "finance")
 
+def load_finance_batch(spark: SparkSession, tables_dir: str, batch_date=None) -> DataFrame:
+    """Type, check and archive one finance extract (by default the latest); the new current table."""
+    return _load_one(spark, tables_dir, "finance", batch_date)
 
-def load_headcount_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Type, check and archive the latest headcount extract; returns the new current table."""
-    return _load_one(spark, tables_dir, "headcount")
 
+def load_headcount_batch(spark: SparkSession, tables_dir: str, batch_date=None) -> DataFrame:
+    """Type, check and archive one headcount extract (by default the latest); the new current table."""
+    return _load_one(spark, tables_dir, "headcount", batch_date)
 
-def load_ods_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Loads each feed's batch of the greatest extract date on its own; one row per feed."""
-    from epochal.plans import jobs
 
-    wh = _fresh(spark, "ods")
-    raws = {f: _raw(spark, tables_dir, f) for f in FEEDS}
-    d = max(x for x in (_greatest_date(r) for r in raws.values()) if x is not None)
-    results = [jobs.try_load(wh, raws[f], FEEDS[f], d) for f in FEEDS]
+def load_ods_layer(spark: SparkSession, tables_dir: str, batch_date=None) -> DataFrame:
+    """Loads each feed's batch of one date (by default the greatest) on its own; one row per feed."""
+    raws = _raws(spark, tables_dir)
+    results = jobs.load_ods(_fresh(spark, "ods"), raws, batch_date or _dates(*raws.values())[-1])
     return spark.createDataFrame([(r.feed, r.accepted, r.rows) for r in results], "feed string, accepted boolean, rows bigint")
 
 
 def _snapshot_archive(spark: SparkSession, tables_dir: str, feed: str) -> DataFrame:
-    from epochal.plans import jobs
-
-    wh = _fresh(spark, f"archive-{feed}")
-    raw = _raw(spark, tables_dir, feed)
-    dates = [r[0] for r in raw.select("batch_date").distinct().collect()]
-    jobs.load_all_batches(wh, raw, FEEDS[feed], dates)
+    wh, raw = _fresh(spark, f"archive-{feed}"), _raw(spark, tables_dir, feed)
+    jobs.load_all_batches(wh, raw, FEEDS[feed], _dates(raw))
     return wh.read_archive(feed, FEEDS[feed].typed_schema())
 
 
@@ -317,11 +313,9 @@ def snapshot_archive_headcount(spark: SparkSession, tables_dir: str) -> DataFram
     return _snapshot_archive(spark, tables_dir, "headcount")
 
 
-def _warehouse_with_current_batches(spark: SparkSession, tables_dir: str, label: str):
-    from epochal.plans import jobs
-
+def _warehouse_with_current_batches(spark: SparkSession, tables_dir: str, label: str) -> Warehouse:
     wh = _fresh(spark, label)
-    for name, inp in load_feed_inputs(spark, tables_dir).items():
+    for inp in load_feed_inputs(spark, tables_dir).values():
         if inp.current_date is not None:
             jobs.load_feed_batch(wh, inp.raw, inp.spec, inp.current_date)
     return wh
@@ -329,17 +323,12 @@ def _warehouse_with_current_batches(spark: SparkSession, tables_dir: str, label:
 
 def build_dds_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Loads each feed's current batch, then builds, checks and writes the eight dds tables."""
-    from epochal.plans import jobs
-
-    wh = _warehouse_with_current_batches(spark, tables_dir, "dds")
-    counts = jobs.build_dds(wh)
+    counts = jobs.build_dds(_warehouse_with_current_batches(spark, tables_dir, "dds"))
     return spark.createDataFrame(list(counts.items()), "table_name string, rows bigint")
 
 
 def build_cdm_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
     """As build_dds_layer, then builds, checks and writes the profile from the stored tables."""
-    from epochal.plans import jobs
-
     wh = _warehouse_with_current_batches(spark, tables_dir, "cdm")
     jobs.build_dds(wh)
     return jobs.build_cdm(wh)
@@ -347,38 +336,51 @@ def build_cdm_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def build_dm_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
     """As build_cdm_layer, then builds, checks and writes the mart from the stored profile."""
-    from epochal.plans import jobs
-
     wh = _warehouse_with_current_batches(spark, tables_dir, "dm")
     jobs.build_dds(wh)
     jobs.build_cdm(wh)
     return jobs.build_dm(wh)
 
 
-def build_profile_and_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Loads the greatest extract date of all three feeds, rebuilds the seven tables the profile
-    reads (dim_organizations is left alone), the profile and the mart; returns the mart."""
-    from epochal.plans import jobs
-    from epochal.plans.model import DDS_KEYS
+def build_profile_and_mart(spark: SparkSession, tables_dir: str, batch_date=None) -> DataFrame:
+    """Loads one extract date (by default the greatest) of all three feeds and rebuilds the seven tables the
+    profile reads (dim_organizations is left alone), the profile and the mart; returns the mart."""
+    raws = _raws(spark, tables_dir)
+    needed = [n for n in DDS_KEYS if n != "dim_organizations"]
+    return jobs.refresh(_fresh(spark, "profile"), raws, batch_date or _dates(*raws.values())[-1], needed)
 
-    wh = _fresh(spark, "profile")
-    raws = {f: _raw(spark, tables_dir, f) for f in FEEDS}
-    d = max(x for x in (_greatest_date(r) for r in raws.values()) if x is not None)
-    for f in FEEDS:
-        jobs.load_feed_batch(wh, raws[f], FEEDS[f], d)
-    jobs.build_dds(wh, [n for n in DDS_KEYS if n != "dim_organizations"])
-    jobs.build_cdm(wh)
-    return jobs.build_dm(wh)
 
+def refresh_warehouse(spark: SparkSession, tables_dir: str, batch_date=None) -> DataFrame:
+    """The whole job for one extract date (by default the greatest), into a new warehouse; returns the mart."""
+    raws = _raws(spark, tables_dir)
+    return jobs.refresh(_fresh(spark, "refresh"), raws, batch_date or _dates(*raws.values())[-1])
 
-def refresh_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The whole job for the greatest extract date, into a new warehouse; returns the mart."""
-    from epochal.plans import jobs
 
-    wh = _fresh(spark, "refresh")
-    raws = {f: _raw(spark, tables_dir, f) for f in FEEDS}
-    d = max(x for x in (_greatest_date(r) for r in raws.values()) if x is not None)
-    return jobs.refresh(wh, raws, d)
+def standing_warehouse(spark: SparkSession, tables_dir: str, label: str) -> Warehouse:
+    """A warehouse as daily work leaves it: every batch loaded in date order, then all layers built."""
+    wh = _fresh(spark, label)
+    for feed, raw in _raws(spark, tables_dir).items():
+        jobs.load_all_batches(wh, raw, FEEDS[feed], _dates(raw))
+    jobs.rebuild_layers(wh)
+    return wh
+
+
+def reload_earlier_extract(spark: SparkSession, tables_dir: str, batch_date=None) -> DataFrame:
+    """Loads one date (by default the least) into the standing warehouse again and rebuilds every layer."""
+    raws = _raws(spark, tables_dir)
+    wh = standing_warehouse(spark, tables_dir, "reload-earlier")
+    return jobs.reload_date(wh, raws, batch_date or _dates(*raws.values())[0])
+
+
+def is_sole_trader(tin: Column) -> Column:
+    """Numbers of 12 digits, or 11 where a leading zero was lost."""
+    return tin.rlike(r"^[0-9]{11,12}\z")
+
+
+def erase_organizations(spark: SparkSession, tables_dir: str, chosen=is_sole_trader) -> DataFrame:
+    """Removes the chosen organisations from the standing warehouse, archives included, and rebuilds what
+    depended on them; row counts of every stored table before and after."""
+    return jobs.erase_organizations(standing_warehouse(spark, tables_dir, "erase"), chosen)
 
 
 # ---------------------------------------------------------------- the warehouse as of each extract
@@ -443,3 +445,81 @@ def warehouse_key_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+# ---------------------------------------------------------------- reports
+
+# Stands for the date of the current batch where no batch was accepted, so that nothing is found.
+NO_DATE = dt.date(1900, 1, 1)
+
+def organizations_as_of_date(spark: SparkSession, tables_dir: str, day=None) -> DataFrame:
+    """Every organisation active on a day, by default the date of the current registry batch."""
+    inputs = load_feed_inputs(spark, tables_dir)
+    w = WarehouseModel(*[inputs[f].typed_current() for f in ("registry", "finance", "headcount")])
+    tables = {n: getattr(w, n) for n in DDS_KEYS if n.startswith("dim_")}
+    return reports.organizations_as_of(tables, day or inputs["registry"].current_date or NO_DATE)
+
+
+def history_changes_between_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """History rows that appeared, changed or vanished between consecutive accepted registry extracts."""
+    registry = load_feed_inputs(spark, tables_dir, ["registry"])["registry"]
+    batches = registry.accepted_dates
+    typed = validation.type_lines(registry.raw.where(F.col("batch_date").isin(batches)), registry.spec)
+    return reports.history_changes(WarehouseModel(typed, scope=["batch_date"]), batches)
+
+
+def registration_survival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many organisations that entered the registry in one year are still there each year after."""
+    registry = load_feed_inputs(spark, tables_dir, ["registry"])["registry"]
+    w = WarehouseModel(registry.typed_current())
+    return reports.registration_survival(w.dim_org_base, w.dim_org_activity, registry.current_date or NO_DATE)
+
+
+def category_transitions_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many organisations grew, shrank or stayed in their size category from one year to the next."""
+    return reports.category_transitions(org_year_profile(spark, tables_dir))
+
+
+def like_for_like_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly change of revenue and headcount over organisations that reported in both years."""
+    return reports.like_for_like_growth(org_year_profile(spark, tables_dir))
+
+
+def revenue_rank_among_peers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each organisation's revenue stands among its peers of the same year, region and class."""
+    return reports.revenue_rank_among_peers(org_year_profile(spark, tables_dir))
+
+
+FIGURES = {"finance": ["revenue", "expenditure"], "headcount": ["employees_count"]}
+
+
+def late_filings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Filings that first appear in a later extract than their reporting year suggests, per feed and year."""
+    parts = []
+    for feed, inputs in load_feed_inputs(spark, tables_dir, list(FIGURES)).items():
+        accepted = inputs.raw.where(F.col("batch_date").isin(inputs.accepted_dates))
+        parts.append(reports.late_filings(validation.type_lines(accepted, inputs.spec), feed, FIGURES[feed]))
+    return parts[0].unionByName(parts[1])
+
+
+def reconcile_facts_with_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What became of every filed line, per feed and year: disputed, repeated, without a profile row, or in the mart."""
+    w = current_model(spark, tables_dir)
+    profile = materialize(ProfileModel.from_warehouse(w).org_year_profile.select("org_sk", "year"))
+    finance = reports.reconciled_facts(w.deduplicated_finance, w.fct_org_finance, profile, "finance", "revenue")
+    return finance.unionByName(reports.reconciled_facts(w.deduplicated_headcount, w.fct_org_employees, profile, "headcount", "employees_count"))
+
+
+def region_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Region names that differ only by trailing spaces, case or Unicode form, per extract."""
+    return reports.region_name_variants(_raw(spark, tables_dir, "registry"))
+
+
+def tins_missing_leading_zero(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Taxpayer numbers that lost a leading zero, with the lines of each feed that carry them."""
+    return reports.tins_missing_leading_zero(_raws(spark, tables_dir))
+
+
+def recover_unknown_tins(spark: SparkSession, tables_dir: str, placeholder: str = "0000000000") -> DataFrame:
+    """The organisations behind registry lines filed under the placeholder number, by name and address."""
+    return reports.recovered_tins(_raw(spark, tables_dir, "registry"), placeholder)

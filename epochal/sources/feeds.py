@@ -6,6 +6,8 @@ came in. Columns are always bound by name, never by position.
 
 from __future__ import annotations
 
+import csv
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -117,38 +119,56 @@ def read_feed_table(spark: SparkSession, tables_dir: str, spec: FeedSpec) -> Dat
     return df.select("batch_date", *spec.names)
 
 
-def read_feed_csv(
-    spark: SparkSession,
-    path: str,
-    spec: FeedSpec,
-    batch_date: str | None = None,
-    multi_line: bool = False,
-    null_text: str | None = None,
-) -> DataFrame:
-    """Raw lines of a `;`-delimited extract with a header row; every cell stays text.
-
-    Columns bind by header name, so a reordered header reads the same. Quotes use `"`, and a
-    doubled `""` inside quotes is a literal quote. An empty cell is NULL; `null_text`, when given,
-    is a further spelling of NULL. `multi_line` allows quoted line breaks but stops Spark from
-    splitting a file between tasks, so it is off by default.
-    """
-    reader = (
-        spark.read.option("sep", ";")
-        .option("header", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("multiLine", multi_line)
-        .option("inferSchema", False)
-        .option("mode", "PERMISSIVE")
-    )
-    if null_text is not None:
-        reader = reader.option("nullValue", null_text)
-    df = reader.csv(path)
-    missing = [n for n in spec.names if n not in df.columns]
-    if missing:
-        # Even a header-only extract has to name every column.
-        raise ValueError(f"{spec.feed} extract {path} lacks columns {missing}")
-    cells = [F.col(f"`{n}`").cast("string").alias(n) for n in spec.names]
-    if batch_date is None:
-        return df.select(F.lit(None).cast("date").alias("batch_date"), *cells)
-    return df.select(F.lit(batch_date).cast("date").alias("batch_date"), *cells)
+class MissingColumns(ValueError):
+    """An extract file's header lacks columns of its feed, or names one twice."""
+
+
+def extract_files(spark: SparkSession, path: str) -> list[str]:
+    """The files of an extract: `path` itself, or what the folder holds, hidden files aside."""
+    context = spark.sparkContext
+    p = context._jvm.org.apache.hadoop.fs.Path(path)
+    files = p.getFileSystem(context._jsc.hadoopConfiguration()).listStatus(p)
+    return sorted(f.getPath().toString() for f in files if f.isFile() and f.getPath().getName()[0] not in "._")
+
+
+def read_header(spark: SparkSession, file: str) -> tuple[str, ...]:
+    """The column names in a delimited file's first line; none if the file is empty."""
+    context = spark.sparkContext
+    p = context._jvm.org.apache.hadoop.fs.Path(file)
+    stream = p.getFileSystem(context._jsc.hadoopConfiguration()).open(p)
+    try:
+        lines = context._jvm.org.apache.commons.io.IOUtils.lineIterator(stream, "UTF-8")
+        first = lines.next().lstrip("\ufeff") if lines.hasNext() else ""
+    finally:
+        stream.close()
+    return tuple(next(csv.reader([first], delimiter=";"), ()))
+
+
+def read_feed_csv(spark: SparkSession, path: str, spec: FeedSpec, batch_date: str | None = None) -> DataFrame:
+    """Raw lines of `;`-delimited extract files with a header line; every cell stays text, exactly as given.
+
+    `path` is a file or a folder. Columns bind by the header of each file, so files may order them differently
+    and have further ones; files with equal headers are read together. A file that lacks a column of the
+    feed raises MissingColumns before any line is read. Cells may be quoted with `"`, doubled inside
+    quotes, and then hold `;` and line breaks. An empty cell is NULL. A line with too few or too many
+    cells fails the job that reads it. Since a quoted cell may span lines, a file is read by one task:
+    large extracts are best delivered in several files."""
+    files = extract_files(spark, path)
+    with ThreadPoolExecutor(16) as pool:
+        headers = dict(zip(files, pool.map(lambda f: read_header(spark, f), files)))
+    alike: dict[tuple[str, ...], list[str]] = {}
+    for file, header in headers.items():
+        wrong = [n for n in spec.names if header.count(n) != 1]
+        if wrong:
+            raise MissingColumns(f"{spec.feed} extract {file} lacks columns {wrong}, or names them twice")
+        alike.setdefault(header, []).append(file)
+    lines = None
+    for header, same in alike.items():
+        # further columns get names of their own, as they may repeat
+        names = [n if n in spec.names else f"_other_{i}" for i, n in enumerate(header)]
+        schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
+        part = spark.read.schema(schema).csv(same, sep=";", header=True, quote='"', escape='"', multiLine=True, mode="FAILFAST", encoding="UTF-8")
+        lines = part.select(*spec.names) if lines is None else lines.union(part.select(*spec.names))
+    if lines is None:
+        raise MissingColumns(f"{spec.feed} extract {path} has no files")
+    return lines.select(F.lit(batch_date).cast("date").alias("batch_date"), *spec.names)

@@ -1,122 +1,193 @@
-"""Where the warehouse keeps its tables, and how they are replaced.
+"""Where the warehouse keeps its tables, and how many of them change at once.
 
 Layout under a root folder (any Hadoop-compatible URI):
 
-    snps/<feed>/input_data_date=YYYY-MM-DD/   dated archive of every accepted batch
-    ods/<feed>/                                the last batch loaded, typed
-    dds/<table>/  cdm/<table>/  dm/<table>/    layer tables
-    _staging/<run id>/<table>/                 results of one run, checked before publishing
+    data/<run id>/<table>/        what one job wrote; a folder is never written to again
+    versions/<number>.json        which folder each table is read from; the greatest number counts
 
-A table is replaced with Spark's overwrite mode; a run writes everything it builds to its own
-staging folder first and publishes only after all checks passed, so a failed or stopped run never
-leaves a mixed table behind, and running it again publishes the same content.
+A job writes everything it builds into folders of its own, and then adds one new version that names them.
+Readers see all of its tables or none: a job that fails or is stopped leaves every table as it was.
+A version is written aside and renamed, which fails if another job was faster; the change is then made
+on top of that job's version.
+
+Tables are named `<table>`, `current/<feed>` for the batch loaded last, and `archive/<feed>/<date>`.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-LAYERS = {
-    "dim_organizations": "dds",
-    "dim_regions": "dds",
-    "dim_org_base": "dds",
-    "dim_org_activity": "dds",
-    "dim_org_cat": "dds",
-    "dim_org_geo": "dds",
-    "fct_org_finance": "dds",
-    "fct_org_employees": "dds",
-    "org_year_profile": "cdm",
-    "yearly_smb_metrics": "dm",
-}
-
+from epochal.session import new_run_id
 
-class Warehouse:
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        self.spark = spark
-        self.root = root.rstrip("/")
 
-    # ------------------------------------------------------------ layout
-    def archive_root(self, feed: str) -> str:
-        return f"{self.root}/snps/{feed}"
+def current_name(feed: str) -> str:
+    return f"current/{feed}"
 
-    def archive_partition(self, feed: str, batch_date: dt.date | str) -> str:
-        return f"{self.archive_root(feed)}/input_data_date={batch_date}"
 
-    def current_path(self, feed: str) -> str:
-        return f"{self.root}/ods/{feed}"
+def archive_name(feed: str, batch_date: dt.date | str) -> str:
+    return f"archive/{feed}/{batch_date}"
 
-    def table_path(self, name: str) -> str:
-        return f"{self.root}/{LAYERS[name]}/{name}"
 
-    def staging_path(self, run_id: str, name: str) -> str:
-        return f"{self.root}/_staging/{run_id}/{name}"
+class Warehouse:
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self._made: set[str] = set()  # what this object wrote, and so may delete
 
     # ------------------------------------------------------------ file system
-    def _fs(self, path: str):
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
+    def fs(self, path: str):
+        """The file system that holds `path`, and the path as it wants it."""
+        context = self.spark.sparkContext
+        p = context._jvm.org.apache.hadoop.fs.Path(path)
+        return p.getFileSystem(context._jsc.hadoopConfiguration()), p
 
     def exists(self, path: str) -> bool:
-        fs, p = self._fs(path)
+        fs, p = self.fs(path)
         return bool(fs.exists(p))
 
-    def archive_dates(self, feed: str) -> list[dt.date]:
-        """Dates that have an archive partition, including partitions with no rows."""
-        root = self.archive_root(feed)
-        if not self.exists(root):
-            return []
-        fs, p = self._fs(root)
-        out = []
-        for status in fs.listStatus(p):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith("input_data_date="):
-                out.append(dt.date.fromisoformat(name.split("=", 1)[1]))
-        return sorted(out)
-
-    def drop_staging(self, run_id: str) -> None:
-        """Removes the staging folder of `run_id`, which only that run created."""
-        path = f"{self.root}/_staging/{run_id}"
-        if self.exists(path):
-            fs, p = self._fs(path)
-            fs.delete(p, True)
-
-    # ------------------------------------------------------------ reading and writing
-    def write(self, df: DataFrame, path: str) -> None:
-        df.write.mode("overwrite").parquet(path)
-
-    def read(self, path: str, schema: T.StructType | None = None) -> DataFrame:
-        if schema is not None and not self.exists(path):
+    def list(self, path: str) -> list[str]:
+        """Names in a folder, none if there is no such folder."""
+        fs, p = self.fs(path)
+        return sorted(s.getPath().getName() for s in fs.listStatus(p)) if fs.exists(p) else []
+
+    def read_text(self, path: str) -> str:
+        fs, p = self.fs(path)
+        stream = fs.open(p)
+        try:
+            return self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+
+    def write_new_text(self, path: str, text: str) -> bool:
+        """Makes a small file, whole or not at all. False if there is one already."""
+        context = self.spark.sparkContext
+        fs, aside = self.fs(f"{path}.{new_run_id()}.tmp")
+        stream = fs.create(aside)
+        stream.write(bytearray(text.encode()))
+        stream.close()
+        hadoop = context._jvm.org.apache.hadoop.fs
+        files = hadoop.FileContext.getFileContext(aside.toUri(), context._jsc.hadoopConfiguration())
+        try:
+            files.rename(aside, hadoop.Path(path), context._gateway.new_array(getattr(hadoop, "Options$Rename"), 0))
+        except Py4JJavaError:
+            if not fs.exists(aside) or not self.exists(path):
+                raise
+            fs.delete(aside, False)
+            return False
+        return True
+
+    def delete_made(self, path: str) -> None:
+        """Deletes a folder that this object wrote."""
+        if path not in self._made:
+            raise ValueError(f"{path} was not written here")
+        fs, p = self.fs(path)
+        fs.delete(p, True)
+        self._made.discard(path)
+
+    # ------------------------------------------------------------ versions
+    def _versions(self) -> list[str]:
+        return [n for n in self.list(f"{self.root}/versions") if n.endswith(".json")]
+
+    def tables(self) -> dict[str, str]:
+        """The folder of every table, as the newest version has it."""
+        names = self._versions()
+        return json.loads(self.read_text(f"{self.root}/versions/{names[-1]}")) if names else {}
+
+    def publish(self, changes: dict[str, str | None]) -> None:
+        """Makes all `changes` (table name to folder, None to drop it) visible at once."""
+        while True:
+            names = self._versions()
+            now = self.tables() | changes
+            number = int(names[-1].removesuffix(".json")) + 1 if names else 1
+            if self.write_new_text(f"{self.root}/versions/{number:012d}.json", json.dumps({k: v for k, v in now.items() if v}, indent=1, sort_keys=True)):
+                return
+
+    def superseded(self) -> list[str]:
+        """Folders that an older version names and the newest doesn't, and that still exist."""
+        now = set(self.tables().values())
+        before = {path for n in self._versions() for path in json.loads(self.read_text(f"{self.root}/versions/{n}")).values()}
+        return sorted(path for path in before - now if self.exists(path))
+
+    def drop_superseded(self) -> list[str]:
+        """Deletes the superseded folders that this object wrote; returns those that others wrote, which stay."""
+        left = []
+        for path in self.superseded():
+            if path in self._made:
+                self.delete_made(path)
+            else:
+                left.append(path)
+        return left
+
+    def run(self) -> Run:
+        return Run(self)
+
+    # ------------------------------------------------------------ reading
+    def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
+        """A stored table; with a schema, an empty one if there is none."""
+        path = self.tables().get(name)
+        if path is None:
+            if schema is None:
+                raise KeyError(f"{self.root} has no table {name}")
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(path)
+        return self.spark.read.schema(schema).parquet(path) if schema else self.spark.read.parquet(path)
 
-    def read_table(self, name: str) -> DataFrame:
-        return self.read(self.table_path(name))
+    def archive_dates(self, feed: str) -> list[dt.date]:
+        """Dates that have an archive partition, including partitions with no rows."""
+        start = archive_name(feed, "")
+        return sorted(dt.date.fromisoformat(n.removeprefix(start)) for n in self.tables() if n.startswith(start))
 
     def read_archive(self, feed: str, schema: T.StructType) -> DataFrame:
-        """Every archived line of a feed, with its partition's `input_data_date`."""
-        names = [f.name for f in schema.fields]
-        if not self.archive_dates(feed):
-            return self.spark.createDataFrame([], schema)
-        df = self.spark.read.option("basePath", self.archive_root(feed)).parquet(self.archive_root(feed))
-        return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]).select(*names)
+        """Every archived line of a feed, with its batch's `input_data_date`."""
+        tables = self.tables()
+        paths = [tables[archive_name(feed, d)] for d in self.archive_dates(feed)]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
     def archive_partition_rows(self, feed: str) -> DataFrame:
         """One row per archive partition, with its line count (0 for an emptied partition)."""
-        dates = self.archive_dates(feed)
-        listed = self.spark.createDataFrame([(d,) for d in dates], "input_data_date date")
-        if not dates:
-            return listed.withColumn("rows", F.lit(0).cast("long"))
-        counts = (
-            self.spark.read.option("basePath", self.archive_root(feed))
-            .parquet(self.archive_root(feed))
-            .groupBy(F.col("input_data_date").cast("date").alias("input_data_date"))
-            .agg(F.count(F.lit(1)).alias("rows"))
-        )
-        return listed.join(counts, "input_data_date", "left").select(
-            "input_data_date", F.coalesce("rows", F.lit(0)).cast("long").alias("rows")
-        )
+        listed = self.spark.createDataFrame([(d,) for d in self.archive_dates(feed)], "input_data_date date")
+        lines = self.read_archive(feed, T.StructType([T.StructField("input_data_date", T.DateType())]))
+        counts = lines.groupBy("input_data_date").agg(F.count(F.lit(1)).alias("rows"))
+        return listed.join(counts, "input_data_date", "left").select("input_data_date", F.coalesce("rows", F.lit(0)).cast("long").alias("rows"))
+
+
+class Run:
+    """The tables that one job builds. They become visible together by `publish`; what was written
+    and not published is deleted when the `with` block ends."""
+
+    def __init__(self, wh: Warehouse) -> None:
+        self.wh = wh
+        self.folder = f"{wh.root}/data/{new_run_id()}"
+        self.written: dict[str, str] = {}
+        self._published: set[str] = set()
+
+    def write(self, name: str, df: DataFrame) -> DataFrame:
+        """Writes a table and returns it as written. Nobody else sees it yet."""
+        path = f"{self.folder}/{name}"
+        self.wh._made.add(path)
+        df.write.parquet(path)
+        self.written[name] = path
+        return self.wh.spark.read.schema(df.schema).parquet(path)
+
+    def reuse(self, name: str, written: str) -> None:
+        """Lets a further table name stand for a table of this run."""
+        self.written[name] = self.written[written]
+
+    def leave_out(self, name: str) -> None:
+        del self.written[name]
+
+    def publish(self) -> None:
+        self.wh.publish(self.written)
+        self._published = set(self.written.values())
+
+    def __enter__(self) -> Run:
+        return self
+
+    def __exit__(self, *_) -> None:
+        for path in [p for p in self.wh._made if p.startswith(f"{self.folder}/") and p not in self._published]:
+            self.wh.delete_made(path)

@@ -1,12 +1,15 @@
-"""Archiving feed extracts that arrive as a stream of files.
+"""Archiving feed extracts that arrive as a stream of files, and keeping the mart up to date.
 
 Lines arrive in batch-date order and one extract may be spread over several arrivals; an extract
 is complete when a later date of the same feed arrives, or when the stream ends. Each micro-batch
-first lands its lines, per feed and batch date, in a folder keyed by the micro-batch id (so a
-replayed micro-batch overwrites its own landing and never doubles a line). Every extract that is
-complete and not yet finished is then validated whole and, if accepted, loaded exactly as a
-batch load does: its archive partition and the current table are replaced. A finished date gets a
-marker, so a restart from the checkpoint neither repeats nor loses work.
+first lands its lines, per feed, batch date and micro-batch (so a replayed micro-batch overwrites its own
+landing and never doubles a line). Every extract that is complete and not yet loaded is then validated
+whole and, if accepted, loaded exactly as a batch load does.
+
+A journal keeps two steps apart: which extracts are loaded or rejected, and which of the loaded ones the
+layers were rebuilt with. A stop at any point, also between the two, is made good by the next
+micro-batch or restart: loading an extract twice ends in the same tables, and layers that lag behind
+are rebuilt.
 
 Several feeds can share one stream: each line travels as (feed, batch_date, payload), where the
 payload is the line's raw cells as JSON, read back with the feed's all-text schema.
@@ -15,7 +18,7 @@ payload is the line's raw cells as JSON, read back with the feed's all-text sche
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,20 +28,24 @@ from epochal.plans import jobs
 from epochal.sources.feeds import FEEDS, FeedSpec
 from epochal.sources.store import Warehouse
 
-OnFinished = Callable[[Warehouse, list[jobs.LoadResult]], None]
+Refresh = Callable[[Warehouse], object]
 
 
 def _landing(wh: Warehouse) -> str:
-    return f"{wh.root}/_stream/landing"
+    return f"{wh.root}/stream/landing"
+
+
+def _journal(wh: Warehouse, step: str) -> str:
+    return f"{wh.root}/stream/{step}"
 
 
-def _marker(wh: Warehouse, feed: str, d: dt.date) -> str:
-    return f"{wh.root}/_stream/finished/{feed}/{d}"
+def _noted(wh: Warehouse, step: str) -> set[str]:
+    """The extracts (`<feed> <date>`) that the journal has for a step."""
+    return {n for n in wh.list(_journal(wh, step)) if not n.endswith(".tmp")}
 
 
-def _mark(wh: Warehouse, path: str) -> None:
-    fs, p = wh._fs(path)
-    fs.mkdirs(p)
+def _note(wh: Warehouse, step: str, extract: str) -> None:
+    wh.write_new_text(f"{_journal(wh, step)}/{extract}", "")
 
 
 def extract_stream(spark: SparkSession, sources: dict[str, str], max_files_per_trigger: int = 1) -> DataFrame:
@@ -58,37 +65,48 @@ def extract_stream(spark: SparkSession, sources: dict[str, str], max_files_per_t
     return out
 
 
+def _land(wh: Warehouse, batch: DataFrame, epoch_id: int) -> None:
+    """Writes a micro-batch's lines; only the folders of this micro-batch are replaced when it is replayed."""
+    parts = batch.withColumn("epoch", F.lit(epoch_id)).write.partitionBy("feed", "batch_date", "epoch")
+    parts.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(_landing(wh))
+
+
 def _landed_lines(wh: Warehouse, spec: FeedSpec, d: dt.date) -> DataFrame:
-    landed = wh.spark.read.parquet(_landing(wh)).where((F.col("feed") == spec.feed) & (F.col("batch_date") == F.lit(d)))
-    cells = F.from_json("payload", spec.text_schema())
-    return landed.select(F.col("batch_date").cast("date").alias("batch_date"), cells.alias("c")).select("batch_date", "c.*")
+    landed = wh.spark.read.schema("payload string").parquet(f"{_landing(wh)}/feed={spec.feed}/batch_date={d}")
+    return landed.select(F.lit(d).alias("batch_date"), F.from_json("payload", spec.text_schema()).alias("c")).select("batch_date", "c.*")
 
 
 def _landed_dates(wh: Warehouse) -> dict[str, list[dt.date]]:
-    if not wh.exists(_landing(wh)):
-        return {}
-    rows = wh.spark.read.parquet(_landing(wh)).select("feed", F.col("batch_date").cast("date")).distinct().collect()
-    out: dict[str, list[dt.date]] = {}
-    for r in rows:
-        out.setdefault(r[0], []).append(r[1])
-    return {k: sorted(v) for k, v in out.items()}
+    """Each feed's batch dates that have lines, ascending, from folder names alone."""
+    named = lambda path, key: [n.removeprefix(f"{key}=") for n in wh.list(path) if n.startswith(f"{key}=")]
+    return {f: sorted(map(dt.date.fromisoformat, named(f"{_landing(wh)}/feed={f}", "batch_date"))) for f in named(_landing(wh), "feed")}
 
 
-def finish_complete_extracts(wh: Warehouse, final: bool = False) -> list[jobs.LoadResult]:
-    """Validates and loads every complete extract not finished yet, oldest first."""
+def load_complete_extracts(wh: Warehouse, final: bool = False) -> list[jobs.LoadResult]:
+    """Validates and loads every complete extract not loaded yet, oldest first."""
     results = []
     for feed, dates in _landed_dates(wh).items():
-        complete = dates if final else dates[:-1]
-        for d in complete:
-            marker = _marker(wh, feed, d)
-            if wh.exists(marker):
+        settled = _noted(wh, "loaded") | _noted(wh, "rejected")
+        for d in dates if final else dates[:-1]:
+            if f"{feed} {d}" in settled:
                 continue
-            lines = _landed_lines(wh, FEEDS[feed], d)
             try:
-                results.append(jobs.load_batch(wh, lines, FEEDS[feed], d))
+                results.append(jobs.load_batch(wh, _landed_lines(wh, FEEDS[feed], d), FEEDS[feed], d))
+                _note(wh, "loaded", f"{feed} {d}")
             except jobs.BatchRejected:
                 results.append(jobs.LoadResult(feed, d, False, 0))
-            _mark(wh, marker)
+                _note(wh, "rejected", f"{feed} {d}")
+    return results
+
+
+def catch_up(wh: Warehouse, refresh: Refresh | None, final: bool = False) -> list[jobs.LoadResult]:
+    """Loads what is complete, then refreshes if any loaded extract has not been refreshed with."""
+    results = load_complete_extracts(wh, final)
+    behind = _noted(wh, "loaded") - _noted(wh, "refreshed")
+    if refresh is not None and behind:
+        refresh(wh)
+        for extract in sorted(behind):
+            _note(wh, "refreshed", extract)
     return results
 
 
@@ -97,17 +115,15 @@ def start_extract_archiving(
     wh: Warehouse,
     sources: dict[str, str],
     checkpoint: str,
-    on_finished: OnFinished | None = None,
+    refresh: Refresh | None = None,
     available_now: bool = True,
     max_files_per_trigger: int = 1,
 ) -> StreamingQuery:
-    """Starts the stream; `on_finished` runs after a micro-batch finished one or more extracts."""
+    """Starts the stream; `refresh` runs after a micro-batch that completed one or more extracts."""
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").partitionBy("feed", "batch_date").parquet(f"{_landing(wh)}/epoch={epoch_id}")
-        finished = finish_complete_extracts(wh)
-        if finished and on_finished is not None:
-            on_finished(wh, finished)
+        _land(wh, batch, epoch_id)
+        catch_up(wh, refresh)
 
     writer = extract_stream(spark, sources, max_files_per_trigger).writeStream.foreachBatch(handle).option(
         "checkpointLocation", checkpoint
@@ -121,21 +137,11 @@ def run_extract_archiving(
     wh: Warehouse,
     sources: dict[str, str],
     checkpoint: str,
-    on_finished: OnFinished | None = None,
+    refresh: Refresh | None = None,
     max_files_per_trigger: int = 1,
 ) -> list[jobs.LoadResult]:
     """Processes everything that has arrived, then treats the stream as ended: the open extract
-    of each feed is complete and is finished too."""
-    q = start_extract_archiving(spark, wh, sources, checkpoint, on_finished, True, max_files_per_trigger)
+    of each feed is complete and is loaded too."""
+    q = start_extract_archiving(spark, wh, sources, checkpoint, refresh, True, max_files_per_trigger)
     q.awaitTermination()
-    finished = finish_complete_extracts(wh, final=True)
-    if finished and on_finished is not None:
-        on_finished(wh, finished)
-    return finished
-
-
-def refresh_layers(wh: Warehouse, _: Sequence[jobs.LoadResult] = ()) -> None:
-    """Rebuilds dimensions, facts, profile and mart from the feeds' current tables."""
-    jobs.build_dds(wh)
-    jobs.build_cdm(wh)
-    jobs.build_dm(wh)
+    return catch_up(wh, refresh, final=True)
