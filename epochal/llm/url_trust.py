@@ -44,11 +44,14 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
 
 def host_links(pages: DataFrame, url: str, html: str) -> DataFrame:
     """Links between hosts (`source`, `target`): those of the pages' anchors, and both ways between a host
-    and the domain it belongs to, as they are run by the same people. Links within a host don't count."""
+    and the domains above it that have pages themselves, as they are run by the same people. Domains that only
+    hand out names, like `co.uk`, have no pages, so they link nobody. Links within a host don't count."""
     host = host_of(F.col(url))
     linked = pages.select(host.alias("source"), F.explode(F.regexp_extract_all(html, F.lit(LINK))).alias("target"))
     hosts = pages.select(host.alias("source")).distinct()
-    inside = hosts.select("source", F.regexp_extract("source", r"([^.]+\.[^.]+)$", 1).alias("target"))
+    labels = F.split("source", r"\.")
+    above = F.when(F.size(labels) > 2, F.transform(F.sequence(F.lit(2), F.size(labels) - 1), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), ".")))
+    inside = hosts.select("source", F.explode(above).alias("target")).join(hosts.select(F.col("source").alias("target")), "target", "left_semi").select("source", "target")
     every = linked.select("source", ascii_lower(F.col("target")).alias("target")).union(inside).union(inside.select("target", "source"))
     return every.where("source <> target AND source <> '' AND target <> ''").distinct()
 

@@ -174,6 +174,14 @@ def test_all_hosts_that_link_to_a_blocked_one_are_blocked(spark):
     assert got == {i: "allow" if i == 1 else "block" for i in range(14)}
 
 
+def test_a_suffix_that_many_share_links_nobody(spark):
+    """The hosts are made up for the test."""
+    hosts = ["bad.co.uk", "www.bad.co.uk", "fine.co.uk", "other.co.uk"]
+    pages = spark.createDataFrame([(i, f"http://{h}/", "") for i, h in enumerate(hosts)], "page_id long, url string, html string")
+    got = {r.host: r.verdict for r in judge_urls(pages, {"bad.co.uk/": "block"}).collect()}
+    assert got == {"bad.co.uk": "block", "www.bad.co.uk": "block", "fine.co.uk": "allow", "other.co.uk": "allow"}
+
+
 def test_every_training_document_teaches(spark):
     from pyspark.sql import functions as F
 
