@@ -113,6 +113,8 @@ def incremental_histories(spark: SparkSession, registry: FeedInput, path: str) -
     shared_dir(spark)
     table = BucketedTable(spark, path, ["org_base_sk", "org_sk", "reg_number", "org_name", "org_short_name", "start_dt", "end_dt", "load_ts"])
     previous = registry.typed_batch(None)
+    if not registry.accepted_dates:
+        return dim_org_base(WarehouseModel(previous, None, None).clean_registry_periods)
     for d in registry.accepted_dates:
         current = registry.typed_batch(d)
         changed = materialize(changed_tins(previous, current, HISTORY_COLUMNS))
