@@ -1,176 +1,138 @@
-"""Keeping stored tables current as extracts arrive, rewriting only what changed.
-
-Stored incremental tables are partitioned by a hash bucket of `org_sk`. When a new extract is
-accepted, organisations whose lines changed are found by comparing an order-independent
-fingerprint of each organisation's lines in the old and the new input (a sum of row hashes and a
-line count, one aggregate per side). Only those organisations are rebuilt, and only the buckets
-holding them are rewritten (dynamic partition overwrite); every other bucket, with its rows and
-load times, stays untouched. Organisations that vanished are dropped from their bucket.
+"""Keeping tables of a standing warehouse current as extracts arrive, rewriting only what changed.
+
+Once a batch is loaded, `update_history` and `update_profile` bring their table up to the current feed
+tables. Next to a kept table stands a fingerprint of each organisation's lines it was built from (a sum of row
+hashes and a line count). Organisations whose fingerprint differs from their current lines' are built
+anew; no earlier extract is read again, and any later process can go on from there.
+
+A kept table is stored in buckets by a hash of `org_sk`. Only buckets that hold a changed organisation
+are written, into new folders, and one version of the warehouse switches them together with the fingerprints:
+a stopped update leaves the table as it was, and the next one makes it good.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epochal.plans.batches import FeedInput
-from epochal.plans.dds import org_key
+from epochal.plans import jobs
+from epochal.plans.dds import dim_org_base, org_key
 from epochal.plans.model import ProfileModel, WarehouseModel
-from epochal.session import materialize
+from epochal.session import Scratch
+from epochal.sources.feeds import FEEDS
+from epochal.sources.store import KEPT, Run, Warehouse
 
-BUCKETS = 64
+# One task writes a bucket, so this bounds its work. An organisation has few rows, whatever its lines.
+ORGANISATIONS_PER_BUCKET = 100_000
 
+HISTORY = "org_base_sk string, org_sk string, reg_number string, org_name string, org_short_name string, start_dt date, end_dt date, load_ts timestamp"
+PROFILE = "org_sk string, year int, category int, region string, main_okved_class string, revenue double, expenditure double, employees_count int"
 
-def bucket_of(org_sk: F.Column, buckets: int = BUCKETS) -> F.Column:
-    return F.pmod(F.xxhash64(org_sk), F.lit(buckets)).cast("int")
+LINE_COLUMNS = {
+    "registry": [
+        "reg_number", "category", "org_name", "org_short_name", "activity_code_main", "region", "area",
+        "settlement", "settlement_type", "oktmo", "lat", "lon", "start_date", "end_date",
+    ],
+    "finance": ["year", "revenue", "expenditure"],
+    "headcount": ["year", "employees_count"],
+}
 
 
 def line_fingerprints(typed: DataFrame, columns: Sequence[str]) -> DataFrame:
     """(tin, lines, fingerprint): an order-independent summary of each organisation's lines."""
     # the hash skips NULLs, so a value moved to a column that was NULL shows in the flags only
     h = F.xxhash64(*[F.col(c) for c in columns], *[F.col(c).isNull() for c in columns])
-    return typed.groupBy("tin").agg(F.count(F.lit(1)).alias("lines"), F.sum(h.cast("decimal(38,0)")).alias("fp"))
+    return typed.groupBy("tin").agg(F.count(F.lit(1)).alias("lines"), F.sum(h.cast("decimal(38,0)")).alias("fingerprint"))
+
 
+def changed_tins(old: DataFrame, new: DataFrame) -> DataFrame:
+    """tins whose fingerprints differ, including tins present on one side only."""
+    of = lambda side: side.select("tin", F.struct("lines", "fingerprint").alias("summary"))
+    both = of(old).join(of(new).withColumnRenamed("summary", "now"), "tin", "full")
+    return both.where(~F.col("summary").eqNullSafe(F.col("now"))).select("tin")
 
-def changed_tins(old: DataFrame, new: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """tins whose lines differ between two inputs, including tins present on one side only."""
-    a = line_fingerprints(old, columns).withColumnRenamed("lines", "a_lines").withColumnRenamed("fp", "a_fp")
-    b = line_fingerprints(new, columns).withColumnRenamed("lines", "b_lines").withColumnRenamed("fp", "b_fp")
-    same = (F.col("a_lines") == F.col("b_lines")) & (F.col("a_fp") == F.col("b_fp"))
-    return a.join(b, "tin", "full").where(~F.coalesce(same, F.lit(False))).select("tin")
 
+class KeptTable:
+    """A stored table with `org_sk`, updated one set of organisations at a time."""
 
-class BucketedTable:
-    """A stored table partitioned by org_sk bucket, updated one set of organisations at a time."""
+    def __init__(self, wh: Warehouse, name: str, schema: str, per_bucket: int = ORGANISATIONS_PER_BUCKET) -> None:
+        self.wh, self.name, self.schema, self.per_bucket = wh, f"{KEPT}/{name}/rows", schema, per_bucket
+        self.sources = f"{KEPT}/{name}/built from"
 
-    def __init__(self, spark: SparkSession, path: str, columns: Sequence[str], buckets: int = BUCKETS) -> None:
-        self.spark, self.path, self.columns, self.buckets = spark, path, list(columns), buckets
-        self.exists = False
+    def folders(self) -> dict[str, str]:
+        return {n: path for n, path in self.wh.tables().items() if n.startswith(f"{self.name}/")}
+
+    def _read(self, folders: Sequence[str]) -> DataFrame:
+        spark = self.wh.spark
+        return spark.read.schema(self.schema).parquet(*folders) if folders else spark.createDataFrame([], self.schema)
 
     def read(self) -> DataFrame:
-        return self._stored().select(*self.columns)
-
-    def _stored(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self.path)
-
-    def replace_organisations(self, orgs: DataFrame, rows: DataFrame) -> None:
-        """Rows of the organisations in `orgs` (column org_sk) become exactly `rows`."""
-        orgs = orgs.select("org_sk").distinct().withColumn("bucket", bucket_of(F.col("org_sk"), self.buckets))
-        new_rows = rows.select(*self.columns).withColumn("bucket", bucket_of(F.col("org_sk"), self.buckets))
-        emptied = set()
-        if self.exists:
-            touched = orgs.select("bucket").distinct()
-            kept = (
-                self._stored()
-                .join(F.broadcast(touched), "bucket", "left_semi")
-                .join(orgs.select("org_sk"), "org_sk", "left_anti")
-                .select(*self.columns, "bucket")
-            )
-            # the kept rows are read from the buckets about to be replaced, so they are
-            # written to the shared folder before the overwrite starts
-            content = materialize(kept.unionByName(new_rows))
-            filled = {r.bucket for r in content.select("bucket").distinct().collect()}
-            emptied = {r.bucket for r in touched.collect()} - filled
-        else:
-            content = new_rows
-        (
-            content.repartition("bucket")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket")
-            .parquet(self.path)
-        )
-        self._drop_buckets(emptied)
-        self.schema = new_rows.schema
-        self.exists = True
-
-    def _drop_buckets(self, emptied: set[int]) -> None:
-        """Deletes buckets that this table wrote and that have no rows left, which an overwrite keeps."""
-        context = self.spark.sparkContext
-        for bucket in emptied:
-            folder = context._jvm.org.apache.hadoop.fs.Path(f"{self.path}/bucket={bucket}")
-            folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
-
-
-HISTORY_COLUMNS = [
-    "tin", "reg_number", "category", "org_name", "org_short_name", "activity_code_main", "region", "area",
-    "settlement", "settlement_type", "oktmo", "lat", "lon", "start_date", "end_date",
-]
+        return self._read(list(self.folders().values()))
+
+    def replace_organisations(self, run: Run, orgs: DataFrame, rows: DataFrame) -> None:
+        """In `run`, the rows of the organisations in `orgs` (column org_sk) become exactly `rows`."""
+        stored = self.folders()
+        # the number of buckets is part of their names, and chosen anew only when none is left
+        n = int(next(iter(stored)).rpartition(" of ")[2]) if stored else max(-(-orgs.count() // self.per_bucket), 1)
+        bucket = F.format_string(f"%d of {n}", F.pmod(F.xxhash64("org_sk"), F.lit(n)))
+        touched = {f"{self.name}/{r[0]}" for r in orgs.select(bucket).distinct().collect()}
+        others = self._read([stored[t] for t in touched if t in stored]).join(orgs, "org_sk", "left_anti")
+        content = rows.select(*others.columns[1:], "org_sk").unionByName(others).withColumn("bucket", bucket)
+        filled = run.write_parts(self.name, content.repartition("bucket"), "bucket")
+        for emptied in touched - filled:
+            run.drop(emptied)
+
+    def changed(self, run: Run, feed: str, typed: DataFrame) -> DataFrame:
+        """tins whose lines of a feed are not those the table was built from; `run` notes the new state."""
+        name = f"{self.sources}/{feed}"
+        new = run.write(name, line_fingerprints(typed, LINE_COLUMNS[feed]))
+        return changed_tins(self.wh.read(name, new.schema), new)
 
 
 def _only(df: DataFrame, tins: DataFrame) -> DataFrame:
     return df.join(tins, "tin", "left_semi")
 
 
-def incremental_histories(spark: SparkSession, registry: FeedInput, path: str) -> DataFrame:
-    """dim_org_base kept current batch by batch; returns the stored table after the last one."""
-    from epochal.plans.dds import dim_org_base
-    from epochal.session import shared_dir
-
-    shared_dir(spark)
-    table = BucketedTable(spark, path, ["org_base_sk", "org_sk", "reg_number", "org_name", "org_short_name", "start_dt", "end_dt", "load_ts"])
-    previous = registry.typed_batch(None)
-    if not registry.accepted_dates:
-        return dim_org_base(WarehouseModel(previous, None, None).clean_registry_periods)
-    for d in registry.accepted_dates:
-        current = registry.typed_batch(d)
-        changed = materialize(changed_tins(previous, current, HISTORY_COLUMNS))
-        model = WarehouseModel(_only(current, changed), None, None)
-        table.replace_organisations(changed.select(org_key(F.col("tin")).alias("org_sk")), dim_org_base(model.clean_registry_periods))
-        previous = current
+def _keys(tins: DataFrame) -> DataFrame:
+    return tins.select(org_key(F.col("tin")).alias("org_sk"))
+
+
+def update_history(wh: Warehouse, per_bucket: int = ORGANISATIONS_PER_BUCKET) -> DataFrame:
+    """Brings the kept name and registration history up to the current registry table; returns it."""
+    table = KeptTable(wh, "dim_org_base", HISTORY, per_bucket)
+    registry = jobs.read_current(wh, FEEDS["registry"])
+    with Scratch(wh.spark) as scratch, wh.run() as run:
+        changed = scratch.save(table.changed(run, "registry", registry))
+        if not changed.isEmpty():
+            model = WarehouseModel(_only(registry, changed), None, None)
+            table.replace_organisations(run, _keys(changed), dim_org_base(model.clean_registry_periods))
+            run.publish()
     return table.read()
 
 
-FACT_COLUMNS = {"finance": ["tin", "year", "revenue", "expenditure"], "headcount": ["tin", "year", "employees_count"]}
-
-
-def incremental_profile(spark: SparkSession, inputs: dict[str, FeedInput], path: str) -> DataFrame:
-    """org_year_profile kept current as extracts of the three feeds arrive in date order.
-
-    A change of the global fact year range changes every organisation's years, so it rebuilds
-    every organisation; otherwise only organisations whose registry or fact lines changed."""
-    from epochal.session import shared_dir
-
-    shared_dir(spark)
-    table = BucketedTable(
-        spark, path,
-        ["org_sk", "year", "category", "region", "main_okved_class", "revenue", "expenditure", "employees_count"],
-    )
-    arrivals: list[dt.date] = sorted({d for i in inputs.values() for d in i.all_dates})
-    used = {n: None for n in inputs}
-    bounds_before = None
-    for d in arrivals:
-        now = {n: i.latest_accepted(d) for n, i in inputs.items()}
-        if now == used:
-            continue
-        old = {n: inputs[n].typed_batch(used[n]) for n in inputs}
-        new = {n: inputs[n].typed_batch(now[n]) for n in inputs}
-        full = WarehouseModel(new["registry"], new["finance"], new["headcount"])
-        bounds_row = ProfileModel.from_warehouse(full).fact_year_bounds.first()
-        bounds = spark.createDataFrame([tuple(bounds_row)], "min_year int, max_year int")
-        cols = {"registry": HISTORY_COLUMNS, **FACT_COLUMNS}
-        if bounds_before is None or tuple(bounds_row) != bounds_before:
-            changed = None
-            for n in inputs:
-                part = new[n].select("tin").unionByName(old[n].select("tin"))
-                changed = part if changed is None else changed.unionByName(part)
-            changed = changed.distinct()
-        else:
-            changed = None
-            for n in inputs:
-                if now[n] == used[n]:
-                    continue
-                part = changed_tins(old[n], new[n], cols[n])
-                changed = part if changed is None else changed.unionByName(part)
-            changed = changed.distinct()
-        changed = materialize(changed)
-        model = WarehouseModel(*[_only(new[n], changed) for n in ("registry", "finance", "headcount")])
-        profile = ProfileModel.from_warehouse(model, bounds).org_year_profile
-        table.replace_organisations(changed.select(org_key(F.col("tin")).alias("org_sk")), profile)
-        used, bounds_before = now, tuple(bounds_row)
-    if not table.exists:
-        return spark.createDataFrame([], "org_sk string, year int, category int, region string, main_okved_class string, revenue double, expenditure double, employees_count int")
+def update_profile(wh: Warehouse, per_bucket: int = ORGANISATIONS_PER_BUCKET) -> DataFrame:
+    """Brings the kept organisation-by-year profile up to the current feed tables; returns it.
+
+    The years of every organisation depend on the range of years that all facts span, so a new range
+    builds all of them anew."""
+    table = KeptTable(wh, "org_year_profile", PROFILE, per_bucket)
+    typed = {f: jobs.read_current(wh, FEEDS[f]) for f in LINE_COLUMNS}
+    years = f"{table.sources}/years"
+    with Scratch(wh.spark) as scratch, wh.run() as run:
+        found = ProfileModel.from_warehouse(WarehouseModel(*typed.values())).fact_year_bounds.select("min_year", "max_year")
+        bounds = run.write(years, found)
+        changed = [table.changed(run, f, typed[f]) for f in typed]
+        if bounds.collect() != wh.read(years, bounds.schema).collect():
+            before = wh.read(f"{table.sources}/registry", typed["registry"].select("tin").schema)
+            changed += [typed["registry"].select("tin"), before]
+        tins = changed[0]
+        for more in changed[1:]:
+            tins = tins.union(more)
+        tins = scratch.save(tins.distinct())
+        if not tins.isEmpty():
+            model = WarehouseModel(*[_only(t, tins) for t in typed.values()])
+            table.replace_organisations(run, _keys(tins), ProfileModel.from_warehouse(model, bounds).org_year_profile)
+            run.publish()
     return table.read()

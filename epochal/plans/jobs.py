@@ -15,11 +15,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epochal.operators.validation import batch_acceptance, key_violations, stamp_batch, type_lines
+from epochal.operators.validation import bad_cell_count, batch_acceptance, key_violations, stamp_batch, type_lines
 from epochal.plans.cdm import yearly_smb_metrics
 from epochal.plans.model import DDS_KEYS, MART_KEY, PROFILE_KEY, ProfileModel, WarehouseModel
 from epochal.sources.feeds import FEEDS, FeedSpec, read_feed_csv
-from epochal.sources.store import Run, Warehouse, archive_name, current_name
+from epochal.sources.store import KEPT, Run, Warehouse, archive_name, current_name, quarantine_name
 
 
 class BatchRejected(Exception):
@@ -100,6 +100,15 @@ def try_load(wh: Warehouse, raw: DataFrame, spec: FeedSpec, batch_date: dt.date
         return LoadResult(spec.feed, _date(batch_date), False, 0)
 
 
+def quarantine_lines(wh: Warehouse, raw: DataFrame, spec: FeedSpec) -> DataFrame:
+    """Stores every line of `raw`, of any batch, that has an offending cell, whole and as received, in place of
+    those stored before; returns them. They are what has to be mended before their batches load."""
+    with wh.run() as run:
+        written = run.write(quarantine_name(spec.feed), raw.where(bad_cell_count(spec) > 0))
+        run.publish()
+    return written
+
+
 def load_ods(wh: Warehouse, raws: dict[str, DataFrame], batch_date: dt.date | str) -> list[LoadResult]:
     """Loads every feed's batch of one date, each on its own: a feed whose batch is rejected, or that has no
     line for the date, keeps its archive and current table."""
@@ -226,8 +235,9 @@ def reload_date(wh: Warehouse, raws: dict[str, DataFrame], batch_date: dt.date |
 
 
 def erase_organizations(wh: Warehouse, chosen: Callable[[F.Column], F.Column]) -> DataFrame:
-    """Removes every line of the organisations whose `tin` is `chosen` from all archives and current tables, and
-    rebuilds what was built from them, all visible at once.
+    """Removes every line of the organisations whose `tin` is `chosen` from all archives, current tables and
+    quarantined lines, and rebuilds what was built from them, all visible at once. Tables that
+    `epochal.plans.incremental` keeps are dropped; their next update builds them anew.
 
     Returns each table's row counts before and after. Older copies that this warehouse object wrote are
     deleted; `wh.superseded()` names those that earlier processes left, which their owner has to delete."""
@@ -243,8 +253,13 @@ def erase_organizations(wh: Warehouse, chosen: Callable[[F.Column], F.Column]) -
     with wh.run() as run:
         typed = {}
         tables = wh.tables()
+        for name in tables:
+            if name.startswith(f"{KEPT}/"):
+                run.drop(name)
         for feed, spec in FEEDS.items():
-            kept = lambda name: wh.read(name, spec.typed_schema()).where(~F.coalesce(chosen(F.col("tin")), F.lit(False)))
+            kept = lambda name, schema=spec.typed_schema(): wh.read(name, schema).where(~F.coalesce(chosen(F.col("tin")), F.lit(False)))
+            if quarantine_name(feed) in tables:
+                run.write(quarantine_name(feed), kept(quarantine_name(feed), None))
             shared = None
             for d in wh.archive_dates(feed):
                 name = archive_name(feed, d)

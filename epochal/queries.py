@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epochal.operators import validation
-from epochal.plans import jobs, reports
+from epochal.plans import incremental, jobs, reports
 from epochal.plans.batches import load_feed_inputs
 from epochal.plans.model import DDS_KEYS, ProfileModel, WarehouseModel
 from epochal.session import fresh_warehouse_root, materialize
@@ -45,8 +45,10 @@ def _union_feeds(spark: SparkSession, tables_dir: str, build) -> DataFrame:
 
 
 def feed_cell_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every feed cell that would make its batch fail to load, across all extracts."""
-    return _union_feeds(spark, tables_dir, validation.cell_violations)
+    """Every feed cell that would make its batch fail to load, across all extracts. The lines that hold
+    them are kept whole in a new warehouse's quarantine."""
+    wh = _fresh(spark, "quarantine")
+    return _union_feeds(spark, tables_dir, lambda raw, spec: validation.cell_violations(jobs.quarantine_lines(wh, raw, spec), spec))
 
 
 def batch_acceptance(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -413,21 +415,22 @@ def yearly_smb_metrics_by_batch(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def incremental_refresh_histories(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored name and registration history, updated in place after each accepted registry
-    extract; only organisations whose lines changed are rebuilt."""
-    from epochal.plans.incremental import incremental_histories
-
-    wh = _fresh(spark, "incremental-histories")
-    registry = load_feed_inputs(spark, tables_dir, ["registry"])["registry"]
-    return incremental_histories(spark, registry, f"{wh.root}/dds/dim_org_base")
+    """The kept name and registration history after every registry extract was loaded in date order; each
+    update builds only organisations whose lines changed."""
+    wh, raw = _fresh(spark, "incremental-histories"), _raw(spark, tables_dir, "registry")
+    for d in _dates(raw):
+        if jobs.try_load(wh, raw, FEEDS["registry"], d).accepted:
+            incremental.update_history(wh)
+    return incremental.KeptTable(wh, "dim_org_base", incremental.HISTORY).read()
 
 
 def incremental_refresh_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored profile, updated in place as extracts of the three feeds arrive in date order."""
-    from epochal.plans.incremental import incremental_profile
-
-    wh = _fresh(spark, "incremental-profile")
-    return incremental_profile(spark, load_feed_inputs(spark, tables_dir), f"{wh.root}/cdm/org_year_profile")
+    """The kept profile after the extracts of the three feeds arrived in date order, updated after each date."""
+    wh, raws = _fresh(spark, "incremental-profile"), _raws(spark, tables_dir)
+    for d in _dates(*raws.values()):
+        if any(r.accepted for r in jobs.load_ods(wh, raws, d)):
+            incremental.update_profile(wh)
+    return incremental.KeptTable(wh, "org_year_profile", incremental.PROFILE).read()
 
 
 def warehouse_key_check(spark: SparkSession, tables_dir: str) -> DataFrame:

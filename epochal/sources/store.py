@@ -10,7 +10,8 @@ Readers see all of its tables or none: a job that fails or is stopped leaves eve
 A version is written aside and renamed, which fails if another job was faster; the change is then made
 on top of that job's version.
 
-Tables are named `<table>`, `current/<feed>` for the batch loaded last, and `archive/<feed>/<date>`.
+Tables are named `<table>`, `current/<feed>` for the batch loaded last, `archive/<feed>/<date>`,
+`quarantine/<feed>` for lines that don't load, and `kept/...` for tables that are updated in parts.
 """
 
 from __future__ import annotations
@@ -26,10 +27,17 @@ from pyspark.sql import types as T
 from epochal.session import new_run_id
 
 
+KEPT = "kept"
+
+
 def current_name(feed: str) -> str:
     return f"current/{feed}"
 
 
+def quarantine_name(feed: str) -> str:
+    return f"quarantine/{feed}"
+
+
 def archive_name(feed: str, batch_date: dt.date | str) -> str:
     return f"archive/{feed}/{batch_date}"
 
@@ -163,8 +171,8 @@ class Run:
     def __init__(self, wh: Warehouse) -> None:
         self.wh = wh
         self.folder = f"{wh.root}/data/{new_run_id()}"
-        self.written: dict[str, str] = {}
-        self._published: set[str] = set()
+        self.written: dict[str, str | None] = {}
+        self._published: set[str | None] = set()
 
     def write(self, name: str, df: DataFrame) -> DataFrame:
         """Writes a table and returns it as written. Nobody else sees it yet."""
@@ -174,6 +182,23 @@ class Run:
         self.written[name] = path
         return self.wh.spark.read.schema(df.schema).parquet(path)
 
+    def write_parts(self, name: str, df: DataFrame, column: str) -> set[str]:
+        """Writes each value of `column` as a table of its own, `<name>/<value>`; returns their names."""
+        path = f"{self.folder}/{name}"
+        self.wh._made.add(path)
+        df.write.partitionBy(column).parquet(path)
+        start = f"{column}="
+        parts = {f"{name}/{f.removeprefix(start)}": f"{path}/{f}" for f in self.wh.list(path) if f.startswith(start)}
+        if parts:
+            self.wh._made.discard(path)
+            self.wh._made |= set(parts.values())
+        self.written |= parts
+        return set(parts)
+
+    def drop(self, name: str) -> None:
+        """The table goes when this run is published."""
+        self.written[name] = None
+
     def reuse(self, name: str, written: str) -> None:
         """Lets a further table name stand for a table of this run."""
         self.written[name] = self.written[written]

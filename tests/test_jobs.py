@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from epochal import queries as q
 from epochal.plans import jobs
 from epochal.plans.batches import load_feed_inputs
-from epochal.plans.incremental import incremental_histories, incremental_profile
 from epochal.plans.model import ProfileModel, WarehouseModel
 from epochal.session import fresh_warehouse_root
 from epochal.sources.feeds import FEEDS, read_feed_table
@@ -165,18 +164,6 @@ def test_as_of_views_end_at_the_current_warehouse(spark, small):
     assert _rows(by_batch.where(F.col("batch_date") == last).drop("batch_date")) == _rows(q.yearly_smb_metrics(spark, small))
 
 
-def test_incremental_history_equals_full_build(spark, small):
-    registry = load_feed_inputs(spark, small, ["registry"])["registry"]
-    path = fresh_warehouse_root(spark, "test-inc-hist") + "/dim_org_base"
-    assert _rows(incremental_histories(spark, registry, path)) == _rows(q.dim_org_base(spark, small))
-
-
-def test_incremental_profile_equals_full_build(spark, small):
-    path = fresh_warehouse_root(spark, "test-inc-profile") + "/org_year_profile"
-    got = incremental_profile(spark, load_feed_inputs(spark, small), path)
-    assert _rows(got) == _rows(q.org_year_profile(spark, small))
-
-
 def test_approx_distinct_within_two_percent(spark, data_root):
     tables = str(data_root / "sf0.01")
     approx = {(r.feed, r.batch_date): r.approx_tins for r in q.approx_distinct_tins_per_batch(spark, tables).collect()}
