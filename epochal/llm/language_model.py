@@ -31,8 +31,10 @@ WORDS = CLASSES * CLASS_SIZE
 # Words whose counts every task holds. All others are counted by a join, where none can be frequent.
 FREQUENT = 1 << 16
 HIDDEN, INPUT = 16, 16
-TEACHING_WINDOW, SCORING_WINDOW = 16, 64
 SCORING_LANES, TEACHING_LANES = 1024, 512
+# Steps in a window are at least so many. Where few long documents are left, windows grow to `LONGEST`
+# steps, so that each still holds about as many words.
+TEACHING_WINDOW, SCORING_WINDOW, LONGEST = 16, 64, 512
 RATE = 0.01
 # Words counted or scored at once by a task, which bounds its memory.
 COUNTED, SCORED = 1_000_000, 4_000_000
@@ -88,11 +90,10 @@ class Network:
         group = targets // CLASS_SIZE
         rows = np.arange(len(targets))
         logits = states @ self.w["classes"] + self.w["class_bias"]
-        total = _log_sum(logits)
+        total, off = _log_sum(logits)
         found = logits[rows, group] - total
         back = None
         if grads is not None:
-            off = np.exp(logits - total[:, None])
             off[rows, group] -= 1
             grads["classes"] += states.T @ off
             grads["class_bias"] += off.sum(axis=0)
@@ -104,11 +105,10 @@ class Network:
             if len(at):
                 own = slice(c * CLASS_SIZE, (c + 1) * CLASS_SIZE)
                 inside = states[at] @ self.w["words"][own].T + self.w["word_bias"][own]
-                total = _log_sum(inside)
+                total, off = _log_sum(inside)
                 word = targets[at] - c * CLASS_SIZE
                 found[at] += inside[np.arange(len(at)), word] - total
                 if grads is not None:
-                    off = np.exp(inside - total[:, None])
                     off[np.arange(len(at)), word] -= 1
                     grads["words"][own] += off.T @ states[at]
                     grads["word_bias"][own] += off.sum(axis=0)
@@ -116,9 +116,12 @@ class Network:
         return found, back
 
 
-def _log_sum(logits: np.ndarray) -> np.ndarray:
-    """Of each row; biases are logarithms of shares, so the exponentials stay within range."""
-    return np.log(np.exp(logits).sum(axis=1))
+def _log_sum(logits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of each row, and each row's shares; biases are logarithms of shares, so the exponentials stay within range."""
+    shares = np.exp(logits)
+    total = shares.sum(axis=1)
+    shares /= total[:, None]
+    return np.log(total), shares
 
 
 def _lanes(lengths: np.ndarray, lanes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -147,10 +150,12 @@ def _run(network: Network, docs: list[np.ndarray], lanes: int, teach: _Teacher |
     found = np.zeros(len(targets), np.float32)
     state = np.zeros((lanes, HIDDEN), np.float32)
     table = None if teach else network.w["input"] @ network.w["to_gates"] + network.w["gate_bias"]
-    window = TEACHING_WINDOW if teach else SCORING_WINDOW
-    for begin in range(0, int(total[0]), window):
+    least, begin, longest = TEACHING_WINDOW if teach else SCORING_WINDOW, 0, int(total[0])
+    while begin < longest:
         steps, states, places = [], [], []
-        for t in range(begin, min(begin + window, int(total[0]))):
+        active = np.searchsorted(-total, -begin)
+        end = min(begin + min(max(least * lanes // (4 * active), least), LONGEST), longest)
+        for t in range(begin, end):
             active = np.searchsorted(-total, -t)
             at = starts[:active] + t
             state = np.where(begins[at][:, None], np.float32(0), state[:active])
@@ -168,6 +173,7 @@ def _run(network: Network, docs: list[np.ndarray], lanes: int, teach: _Teacher |
         found[at], back = network.outputs(np.concatenate(states), targets[at], grads)
         if teach:
             teach.back(grads, steps, back, len(at))
+        begin = end
     out = np.empty(len(docs))
     out[order] = np.add.reduceat(found.astype(np.float64), firsts)
     return out
@@ -241,6 +247,20 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch({"word": pa.array(seen, pa.binary()), "n": pa.array(seen.values(), pa.int64())})
 
 
+def most_frequent(counts: DataFrame, most: int) -> list[tuple[bytes, int]]:
+    """The words with the greatest counts, the greatest first. Words of nearly equal counts are taken
+    together or not at all, so there are at most `most`, and no table is sorted to find them."""
+    level = F.floor(F.log2("n") * 16)
+    taken, least = 0, None
+    for r in sorted(counts.groupBy(level.alias("level")).agg(F.count("*").alias("words")).collect(), reverse=True):
+        taken += r.words
+        if taken > most:
+            break
+        least = r.level
+    found = [] if least is None else counts.where(level >= least).select("word", "n").collect()
+    return sorted(((bytes(r.word), r.n) for r in found), key=lambda pair: (-pair[1], pair[0]))
+
+
 def _joined(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of the words, each with an end sign, and what stands before each byte. `END` is the sign alone."""
     codes = np.frombuffer(b"".join(w if w == END else w + END for w in words.to_pylist()), np.uint8).astype(np.int64)
@@ -340,8 +360,8 @@ def score_documents(docs: DataFrame, training: Column, id: str = "doc_id", text:
     counts = read.where("training").select("text").mapInArrow(_counted, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
     counts = scratch.save(counts)
     tokens, distinct, once = counts.agg(F.sum("n"), F.count("*"), F.count_if(F.col("n") == 1)).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()
-    corpus = Corpus(tokens or 0, distinct, once, {bytes(r.word): i for i, r in enumerate(top)}, np.array([r.n for r in top], np.int64))
+    top = most_frequent(counts, FREQUENT)
+    corpus = Corpus(tokens or 0, distinct, once, {word: i for i, (word, _) in enumerate(top)}, np.array([n for _, n in top], np.int64))
     network = _taught(read.where("training"), corpus, scratch)
     shared = spark.sparkContext.broadcast((corpus, network.packed()))
     base = float(np.log10(corpus.tokens + corpus.distinct + 1))
