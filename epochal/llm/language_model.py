@@ -149,10 +149,12 @@ def _run(network: Network, docs: list[np.ndarray], lanes: int, teach: _Teacher |
     inputs = np.concatenate((targets[:1], targets[:-1]))
     found = np.zeros(len(targets), np.float32)
     state = np.zeros((lanes, HIDDEN), np.float32)
-    table = None if teach else network.w["input"] @ network.w["to_gates"] + network.w["gate_bias"]
+    table = None
     least, begin, longest = TEACHING_WINDOW if teach else SCORING_WINDOW, 0, int(total[0])
     while begin < longest:
         steps, states, places = [], [], []
+        if teach or table is None:  # weights change between windows only
+            table = network.w["input"] @ network.w["to_gates"] + network.w["gate_bias"]
         active = np.searchsorted(-total, -begin)
         end = min(begin + min(max(least * lanes // (4 * active), least), LONGEST), longest)
         for t in range(begin, end):
@@ -160,9 +162,8 @@ def _run(network: Network, docs: list[np.ndarray], lanes: int, teach: _Teacher |
             at = starts[:active] + t
             state = np.where(begins[at][:, None], np.float32(0), state[:active])
             read = inputs[at]
-            gates = table[read] if teach is None else network.w["input"][read] @ network.w["to_gates"] + network.w["gate_bias"]
             # the state before a word predicts it, after the words before it are read
-            gates = np.where(begins[at][:, None], np.float32(0), gates)
+            gates = np.where(begins[at][:, None], np.float32(0), table[read])
             state, kept = network.step(gates, state)
             states.append(state)
             places.append(at)
@@ -191,7 +192,7 @@ class _Teacher:
 
     def back(self, grads: dict[str, np.ndarray], steps: list, outputs: np.ndarray, n: int) -> None:
         w, end, later = self.network.w, len(outputs), None
-        read_all, input_grads = [], []
+        kept = []
         for read, begins, (state, own, keep, reset, new) in reversed(steps):
             grad = outputs[end - len(read) : end].copy()
             end -= len(read)
@@ -201,18 +202,17 @@ class _Teacher:
             gate = np.concatenate((grad * (state - new) * keep * (1 - keep), fresh * own[:, 2 * HIDDEN :] * reset * (1 - reset), fresh), axis=1)
             through = gate.copy()
             through[:, 2 * HIDDEN :] *= reset
-            grads["state"] += state.T @ through
             later = grad * keep + through @ w["state"].T
             later[begins] = 0
             gate[begins] = 0
-            grads["to_gates"] += w["input"][read].T @ gate
-            grads["gate_bias"] += gate.sum(axis=0)
-            read_all.append(read)
-            input_grads.append(gate @ w["to_gates"].T)
-        read = np.concatenate(read_all)
+            kept.append((read, gate, state, through))
+        read, gate, state, through = map(np.concatenate, zip(*kept))
+        grads["state"] += state.T @ through
+        grads["to_gates"] += w["input"][read].T @ gate
+        grads["gate_bias"] += gate.sum(axis=0)
         order = np.argsort(read, kind="stable")
         words, firsts = np.unique(read[order], return_index=True)
-        grads["input"][words] = np.add.reduceat(np.concatenate(input_grads)[order], firsts)
+        grads["input"][words] = np.add.reduceat((gate @ w["to_gates"].T)[order], firsts)
         for k, g in grads.items():
             g /= n
             self.squares[k] += 0.05 * (g * g - self.squares[k])
