@@ -8,7 +8,7 @@ common point to places where the two line up; there they are compared word by wo
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,15 +18,17 @@ from pyspark.sql import functions as F
 from epochal.llm.shared import lookup, split_words, utf8
 from epochal.session import Scratch
 
-MASKS = ("1101100101", "1010110011", "1110010011", "111000111")
+# The last two masks are for items shorter than a window: with them any two words of ten may be replaced.
+MASKS = ("1101100101", "1010110011", "1110010011", "111000111", "110111", "11111")
 # A passage counts if so many words in a row, or the whole item if that is shorter, agree in this share.
 WINDOW = 13
 AGREE = 0.8
-# Items of fewer words than the longest mask are too short to tell from chance.
-SHORTEST = max(map(len, MASKS))
+# Items of fewer words count only if all their words agree, and those of fewer than five are too short to tell from chance.
+INEXACT = 10
+SHORTEST = 5
 # Buckets of the sketch of all benchmark hashes. It only spares the join documents' other hashes.
 SKETCH_BITS = 22
-FACTORS = np.array([0x9E3779B97F4A7C15 * (2 * i + 1) % (1 << 64) for i in range(SHORTEST)], np.uint64)
+FACTORS = np.array([0x9E3779B97F4A7C15 * (2 * i + 1) % (1 << 64) for i in range(max(map(len, MASKS)))], np.uint64)
 
 
 def word_codes(text: bytes) -> np.ndarray:
@@ -34,10 +36,24 @@ def word_codes(text: bytes) -> np.ndarray:
     return np.fromiter(map(zlib.crc32, words), np.uint32, len(words))
 
 
-def seed_codes(words: np.ndarray) -> Iterator[np.ndarray]:
-    """For each mask the hashes of all stretches of words it is laid over."""
+def masks_for(length: int) -> range:
+    """The masks that find an item of so many words, by their place in `MASKS`."""
+    if length < SHORTEST:
+        return range(0)
+    if length < INEXACT:
+        return range(5, 6)
+    return range(6) if length < WINDOW else range(4)
+
+
+def least_agreeing(length: int) -> float:
+    return length if length < INEXACT else AGREE * min(WINDOW, length)
+
+
+def seed_codes(words: np.ndarray, masks: Iterable[int]) -> Iterator[np.ndarray]:
+    """For each of the masks the hashes of all stretches of words it is laid over."""
     wide = words.astype(np.uint64)
-    for number, mask in enumerate(MASKS):
+    for number in masks:
+        mask = MASKS[number]
         n = max(len(words) - len(mask) + 1, 0)
         code = np.full(n, number + 1, np.uint64)
         for i, one in enumerate(mask):
@@ -57,12 +73,12 @@ def _seeds_of_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for batch in batches:
         for item, text in zip(batch.column("item").to_pylist(), batch.column("text").to_pylist()):
             words = word_codes(text)
-            if len(words) >= SHORTEST:
-                for codes in seed_codes(words):
-                    one, two = _buckets(codes)
-                    at = np.arange(len(codes), dtype=np.int32)
-                    columns = {"item": np.full(len(at), item), "code": codes.view(np.int64), "at": at}
-                    yield pa.record_batch(columns | {"one": one.astype(np.int32), "two": two.astype(np.int32)})
+            masks = masks_for(len(words))
+            for mask, codes in zip(masks, seed_codes(words, masks)):
+                one, two = _buckets(codes)
+                at = np.arange(len(codes), dtype=np.int32)
+                columns = {"item": np.full(len(at), item), "mask": np.full(len(at), mask, np.int32), "code": codes.view(np.int64), "at": at}
+                yield pa.record_batch(columns | {"one": one.astype(np.int32), "two": two.astype(np.int32)})
 
 
 def _agreement(words: np.ndarray, item: np.ndarray, shift: int) -> tuple[int, int]:
@@ -83,13 +99,15 @@ def find_benchmark_passages(
     item would begin in the document (from 0, may be negative if it is cut), and `agreeing` words.
 
     A passage counts if 13 words in a row, or the whole item if it is shorter, agree in at least 80 %
-    in place, upper and lower case aside. Items of fewer than 10 words are never found, nor is
-    anything in missing or empty texts. Of benchmark rows with equal texts the smallest id is given.
+    in place, upper and lower case aside. Items of 5 to 9 words must stand there word for word. Shorter
+    ones are never found, nor is anything in missing or empty texts. Of benchmark rows with equal texts the smallest id is given.
     Rows of one id are one document. Rows without an id are searched too. Other columns are not read."""
     scratch = Scratch(docs.sparkSession)
     items = benchmark.groupBy(utf8(item_text).alias("text")).agg(F.min(item_id).alias("item_id"))
     items = scratch.save(items.withColumn("item", F.monotonically_increasing_id()))
-    seeds = scratch.save(items.select("item", "text").mapInArrow(_seeds_of_items, "item long, code long, at int, one int, two int"))
+    seeds = scratch.save(items.select("item", "text").mapInArrow(_seeds_of_items, "item long, mask int, code long, at int, one int, two int"))
+    # no document is searched with masks that no item needs
+    masks = sorted(r.mask for r in seeds.select("mask").distinct().collect())
     taken = [seeds.select(c).distinct().toArrow().column(0).to_numpy() for c in ("one", "two")]
     sketch = np.zeros((2, 1 << SKETCH_BITS), bool)
     for marks, places in zip(sketch, taken):
@@ -101,7 +119,7 @@ def find_benchmark_passages(
         for batch in batches:
             found = []
             for row, body in enumerate(batch.column("text")):
-                for codes in seed_codes(word_codes(body.as_py())):
+                for codes in seed_codes(word_codes(body.as_py()), masks):
                     one, two = _buckets(codes)
                     at = np.flatnonzero(first[one])
                     at = at[second[two[at]]]
@@ -128,7 +146,7 @@ def find_benchmark_passages(
                 for c in candidates.as_py():
                     item = word_codes(c["words"])
                     most, all_ = _agreement(words, item, c["shift"])
-                    if most >= AGREE * min(WINDOW, len(item)):
+                    if most >= least_agreeing(len(item)):
                         best[c["item_id"]] = max(best.get(c["item_id"], (0, 0)), (all_, -c["shift"]))
                 out += [(doc.as_py(), item, -shift, all_) for item, (all_, shift) in best.items()]
             if out:

@@ -78,6 +78,21 @@ class QualityModel:
         return scored(utf8(text))
 
 
+def smallest_hashes(rows: DataFrame, most: int) -> DataFrame:
+    """At most `most` of the rows, those whose `id` has the smallest hashes.
+
+    The greatest hash that is let in comes from counts per range of hashes, so nothing is sorted and the
+    driver gets no more than one number a range."""
+    place = F.shiftrightunsigned(F.xxhash64("id"), 48)
+    total, last = 0, -1
+    for r in sorted(rows.groupBy(place.alias("place")).count().collect()):
+        total += r["count"]
+        if total > most and last >= 0:
+            break
+        last = r.place
+    return rows.where(place <= last).limit(most)
+
+
 def fit_quality_model(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "text", label: str = "quality") -> QualityModel:
     """A model of `label` (1 good, 0 bad) learnt from the documents that `labels` has an id for.
 
@@ -89,7 +104,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, id: str = "doc_id", te
     with Scratch(docs.sparkSession) as scratch:
         taught = scratch.save(taught)
         counts = taught.select("good", F.explode("grams").alias("gram")).groupBy("gram").agg(F.sum("good"), F.count("*")).collect()
-        sample = taught.orderBy(F.xxhash64("id"), "id").limit(FIT_ROWS).select("grams", "good").collect()
+        sample = smallest_hashes(taught, FIT_ROWS).select("grams", "good").collect()
     good = np.ones(BUCKETS)
     bad = np.ones(BUCKETS)
     for gram, ones, all_ in counts:

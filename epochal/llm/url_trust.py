@@ -1,9 +1,10 @@
 """Judging urls by rules, and hosts that no rule covers by whom they are linked with.
 
-Distrust is the chance that a walk along links from a host comes to one whose pages the rules block:
-who links to bad hosts is suspect, however many others do too. Trust is the same chance for a walk
-against links and hosts whose pages the rules allow. Each step of a walk may be its last, as in
-PageRank. A host is blocked if its distrust is greater than its trust, and at least `LEAST`.
+Trust is a personalised PageRank that starts at hosts whose pages the rules allow and follows links.
+Distrust starts at hosts whose pages the rules block and goes against links: who links to bad hosts is
+suspect, however many others do too. Both are taken per link of the host, so a host with many links is
+judged by the share of them that is bad. It is blocked if its distrust is greater than its trust, and
+at least `LEAST`.
 """
 
 from __future__ import annotations
@@ -11,13 +12,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epochal.llm.shared import ascii_lower, lookup
+from epochal.llm.shared import ascii_lower, lookup, matches
 from epochal.session import Scratch
 
 DAMPING = 0.85
 # About what a host has of whose eight links one leads to a blocked host.
 LEAST = 0.1
-# Chances are settled when no further step can change one by more than this.
+# Rank of less than this a link is not passed on.
 SETTLED = 0.01
 LINK = r"""(?i)<a\s[^>]*href\s*=\s*["']?(?:https?:)?//([^/?#"'\s>]+)"""
 
@@ -56,25 +57,28 @@ def host_links(pages: DataFrame, url: str, html: str) -> DataFrame:
     return every.where("source <> target AND source <> '' AND target <> ''").distinct()
 
 
-def chance_to_reach(links: DataFrame, seeds: DataFrame, scratch: Scratch) -> DataFrame:
-    """The `chance` of each `host` that a walk from it along `links` comes to one of `seeds` (`host`), if
-    every step is taken with the chance `DAMPING`. Hosts without any chance are left out."""
-    degrees = links.groupBy("source").agg(F.count("*").alias("degree"))
-    sure = scratch.save(seeds.select("host", F.lit(1.0).alias("chance")))
-    # walks end at the seeds, so their own links don't count
-    steps = scratch.save(links.join(degrees, "source").join(seeds.select(F.col("host").alias("source")), "source", "left_anti"))
-    arrived = scratch.save(steps.groupBy("target").agg(F.count("*").alias("n")))
-    chances = new = sure
+def rank_from(seeds: DataFrame, links: DataFrame, scratch: Scratch) -> DataFrame:
+    """Personalised PageRank: the `rank` that reaches each `host` from `seeds` (`host`), per link that leads to it.
+
+    Seeds start with as much rank as they have links, so that the rank a link carries doesn't fall with
+    their number. A host passes on what has reached it once that is more than `SETTLED` for each of its
+    links. Seeds take none in, as they are judged already. Hosts without links are left out."""
+    ends = links.select(F.col("source").alias("host"), F.lit(1).alias("links_out"), F.lit(0).alias("links_in"))
+    ends = ends.union(links.select("target", F.lit(0), F.lit(1))).groupBy("host").agg(F.sum("links_out").alias("links_out"), F.sum("links_in").alias("links_in"))
+    first = ends.join(seeds.select("host", F.lit(True).alias("seed")), "host", "left")
+    waiting = F.when(F.col("seed"), F.col("links_out")).otherwise(0).cast("double")
+    hosts = scratch.save(first.select("host", "links_out", "links_in", F.lit(0.0).alias("reached"), waiting.alias("waiting")))
+    steps = scratch.save(links.join(seeds.select(F.col("host").alias("target")), "target", "left_anti"))
+    passes = F.col("waiting") > F.col("links_out") * SETTLED
     while True:
-        # only what the last step added is passed on
-        table = scratch.save(new.join(arrived, F.col("host") == F.col("target")).select("host", "chance", "n"))
-        passed = lookup(steps, table.withColumnRenamed("host", "target"), "target", "chance", "n", F.col("source")).where("chance > 0")
-        new = scratch.save(passed.groupBy(F.col("source").alias("host")).agg((F.sum(F.col("chance") / F.col("degree")) * DAMPING).alias("chance")))
-        most = new.agg(F.max("chance")).first()[0] or 0.0
-        chances = scratch.save(chances.union(new).groupBy("host").agg(F.sum("chance").alias("chance")))
-        # all later steps together add at most a geometric series
-        if most * DAMPING / (1 - DAMPING) <= SETTLED:
-            return chances
+        table = hosts.where(passes & (F.col("links_out") > 0)).select(F.col("host").alias("source"), (F.col("waiting") / F.col("links_out")).alias("share"), "links_out")
+        if table.isEmpty():
+            return hosts.select("host", (F.col("reached") / F.greatest("links_in", F.lit(1))).alias("rank"))
+        new = matches(steps, table, "source", "share", "links_out").groupBy("target").agg((F.sum("share") * DAMPING).alias("new"))
+        rest = hosts.withColumn("waiting", F.when(passes, 0.0).otherwise(F.col("waiting")))
+        both = rest.union(new.select("target", F.lit(0), F.lit(0), "new", "new")).groupBy("host")
+        before, hosts = hosts, scratch.save(both.agg(*[F.sum(c).alias(c) for c in ("links_out", "links_in", "reached", "waiting")]))
+        scratch.drop(before)
 
 
 def judge_urls(pages: DataFrame, rules: dict[str, str], id: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
@@ -93,12 +97,13 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], id: str = "page_id", url
     hosts = scratch.save(judged.groupBy("host").agg(share("allow").alias("good"), share("block").alias("bad"), F.count("*").alias("n")))
     links = scratch.save(host_links(pages, url, html))
     backwards = links.select(F.col("target").alias("source"), F.col("source").alias("target"))
-    trust = chance_to_reach(backwards, hosts.where("good > 0.5").select("host"), scratch)
-    distrust = chance_to_reach(links, hosts.where("bad > 0.5").select("host"), scratch)
-    worse = (F.col("distrust") > F.coalesce("trust", F.lit(0.0))) & (F.col("distrust") >= LEAST)
+    trusted, blocked = hosts.where("good > 0.5").select("host"), hosts.where("bad > 0.5").select("host")
+    trust, distrust = rank_from(trusted, links, scratch), rank_from(blocked, backwards, scratch)
+    by_links = (F.col("distrust") > F.coalesce("trust", F.lit(0.0))) & (F.col("distrust") >= LEAST)
+    worse = F.when(F.col("bad") > 0.5, True).when(F.col("good") > 0.5, False).otherwise(by_links)
     scores = (
-        hosts.join(trust.withColumnRenamed("chance", "trust"), "host", "left")
-        .join(distrust.withColumnRenamed("chance", "distrust"), "host", "left")
+        hosts.join(trust.withColumnRenamed("rank", "trust"), "host", "left")
+        .join(distrust.withColumnRenamed("rank", "distrust"), "host", "left")
         .select("host", "n", F.when(worse, "block").otherwise("allow").alias("linked"))
     )
     found = lookup(judged, scratch.save(scores), "host", "linked", "n", F.col("id").cast("string"))
