@@ -69,6 +69,14 @@ FINAL_SELECTS = {
     "organizations_as_of_date": """SELECT org_sk, tin, reg_number, org_name, org_short_name, category, activity_code_main,
         region, area, settlement, settlement_type, oktmo, lat, lon FROM clean_registry_periods JOIN org_keys USING (tin),
         (SELECT batch_date AS d FROM current_dates WHERE feed = 'registry') WHERE start_dt <= d AND d < end_dt""",
+    "extract_completeness": """, known AS (
+        SELECT batch_date, tin, max(try_cast(trim(end_date) AS DATE)) AS until FROM registry_feed
+        WHERE batch_date IN (SELECT batch_date FROM batch_acceptance WHERE feed = 'registry' AND accepted) GROUP BY ALL),
+    compared AS (SELECT d.batch_date, tin, bool_or(k.batch_date = d.batch_date) AS here, arg_max(until, k.batch_date) FILTER (WHERE k.batch_date < d.batch_date) AS until
+        FROM known k JOIN (SELECT DISTINCT batch_date FROM known) d ON k.batch_date <= d.batch_date GROUP BY ALL)
+    SELECT batch_date, count(*) FILTER (WHERE here) AS organizations, count(until) FILTER (WHERE here) AS "returning",
+        count(*) FILTER (WHERE here AND until IS NULL) AS "new", count(*) FILTER (WHERE NOT here AND until >= batch_date) AS missing_registered,
+        count(*) FILTER (WHERE NOT here AND until < batch_date) AS missing_ended FROM compared GROUP BY ALL""",
     "registration_survival": """SELECT cohort::INTEGER AS cohort, main_okved_class, y::INTEGER AS "year", count(*) FILTER (WHERE held) AS registered,
         count(*) FILTER (WHERE NOT held AND later) AS paused, count(*) FILTER (WHERE NOT held AND NOT later) AS gone
         FROM (SELECT e.org_sk, year(e.first) AS cohort, split_part(a.activity_code_main, '.', 1) AS main_okved_class, y,

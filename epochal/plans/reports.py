@@ -95,6 +95,27 @@ def registration_survival(base: DataFrame, activity: DataFrame, until: dt.date)
     )
 
 
+def extract_completeness(registry: DataFrame, batches: Sequence[dt.date]) -> DataFrame:
+    """Per batch, how many organisations it holds, came back or are new, and how many earlier ones it lacks.
+
+    An organisation that is lacking though its last known lines have it registered on the batch's date
+    speaks for a partial extract; one whose periods had ended may just be gone. `registry` holds the typed
+    lines of `batches`. Lines are reduced to one row per organisation and batch before batches are compared."""
+    last = registry.groupBy("tin", "batch_date").agg(F.max("end_date").alias("until"))
+    seen = last.groupBy("tin").agg(F.sort_array(F.collect_list(F.struct("batch_date", "until")), asc=False).alias("seen"))
+    dates = F.array(*[F.lit(d) for d in batches]).cast("array<date>")
+    compared = seen.select("seen", F.explode(dates).alias("batch_date")).select(
+        "batch_date",
+        F.exists("seen", lambda s: s["batch_date"] == F.col("batch_date")).alias("here"),
+        F.get(F.filter("seen", lambda s: s["batch_date"] < F.col("batch_date")), F.lit(0))["until"].alias("until"),
+    )
+    here, known, registered = F.col("here"), F.col("until").isNotNull(), F.col("until") >= F.col("batch_date")
+    return compared.where(here | known).groupBy("batch_date").agg(
+        F.count_if(here).alias("organizations"), F.count_if(here & known).alias("returning"), F.count_if(here & ~known).alias("new"),
+        F.count_if(~here & registered).alias("missing_registered"), F.count_if(~here & ~registered).alias("missing_ended"),
+    )
+
+
 # ---------------------------------------------------------------- the profile from year to year
 
 

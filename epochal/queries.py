@@ -455,6 +455,7 @@ def warehouse_key_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Stands for the date of the current batch where no batch was accepted, so that nothing is found.
 NO_DATE = dt.date(1900, 1, 1)
 
+
 def organizations_as_of_date(spark: SparkSession, tables_dir: str, day=None) -> DataFrame:
     """Every organisation active on a day, by default the date of the current registry batch."""
     inputs = load_feed_inputs(spark, tables_dir)
@@ -471,6 +472,13 @@ def history_changes_between_batches(spark: SparkSession, tables_dir: str) -> Dat
     return reports.history_changes(WarehouseModel(typed, scope=["batch_date"]), batches)
 
 
+def extract_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Organisations that each accepted registry extract holds, adds and lacks, to tell partial extracts from deregistrations."""
+    registry = load_feed_inputs(spark, tables_dir, ["registry"])["registry"]
+    batches = registry.accepted_dates
+    return reports.extract_completeness(validation.type_lines(registry.raw.where(F.col("batch_date").isin(batches)), registry.spec), batches)
+
+
 def registration_survival(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many organisations that entered the registry in one year are still there each year after."""
     registry = load_feed_inputs(spark, tables_dir, ["registry"])["registry"]

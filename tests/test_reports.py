@@ -73,3 +73,16 @@ def test_history_changes_equal_tables_built_batch_by_batch(spark, data_root):
     found = q.history_changes_between_batches(spark, tables)
     got = found.withColumns({c: F.col(c).cast("string") for c in ("end_before", "end_after")}).collect()
     assert want and len(got) == len(want) and {tuple(r) for r in got} == want
+
+
+def test_extract_completeness(spark):
+    day = dt.date(2022, 12, 31)
+    rows = [
+        # a stays, b is left out though registered, c is left out after its end and comes back
+        (JAN, "a", LATER), (JUL, "a", LATER), (NEXT, "a", LATER), (JAN, "b", JAN), (JAN, "b", LATER), (JAN, "c", dt.date(2022, 2, 1)),
+        (NEXT, "c", LATER), (JUL, "d", day), (JUL, "d", day), (NEXT, "e", day),
+    ]
+    registry = spark.createDataFrame(rows, "batch_date date, tin string, end_date date")
+    got = reports.extract_completeness(registry, [JAN, JUL, NEXT]).collect()
+    assert sorted(map(tuple, got)) == [(JAN, 3, 0, 3, 0, 0), (JUL, 2, 1, 1, 1, 1), (NEXT, 3, 2, 1, 1, 1)]
+    assert reports.extract_completeness(registry.limit(0), []).count() == 0
