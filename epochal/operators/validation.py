@@ -104,7 +104,8 @@ def key_violations(df: DataFrame, key: Sequence[str]) -> DataFrame:
     any_null = F.lit(False)
     for k in key:
         any_null = any_null | F.col(k).isNull()
-    per_key = df.groupBy(*key).agg(F.count(F.lit(1)).alias("n"), F.max(any_null.cast("int")).alias("has_null"))
+    named = [F.col(k).alias(f"key_{i}") for i, k in enumerate(key)]
+    per_key = df.groupBy(*named).agg(F.count(F.lit(1)).alias("n"), F.max(any_null.cast("int")).alias("has_null"))
     return per_key.agg(
         F.coalesce(F.count_if((F.col("n") > 1) & (F.col("has_null") == 0)), F.lit(0)).cast("long").alias("duplicate_keys"),
         F.coalesce(F.sum(F.when(F.col("has_null") == 1, F.col("n"))), F.lit(0)).cast("long").alias("null_keys"),
