@@ -8,6 +8,7 @@ type the lines; nothing here filters a bad line out silently.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -99,6 +100,18 @@ def stamp_batch(typed: DataFrame, batch_date: str, load_ts=None) -> DataFrame:
     return typed.withColumns({"input_data_date": F.lit(batch_date).cast("date"), "load_ts": ts})
 
 
+def key_holds(df: DataFrame, key: Sequence[str]) -> bool:
+    """Whether no key is repeated or has a NULL part.
+
+    Keys are long texts, so only their hashes are shuffled; keys are compared in full if any two hashes agree."""
+    complete = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in key])
+    hashes = df.groupBy(F.when(complete, F.xxhash64(*key)).alias("hash")).agg(F.count(F.lit(1)).alias("n"))
+    if hashes.where(F.col("hash").isNull() | (F.col("n") > 1)).isEmpty():
+        return True
+    found = key_violations(df, key).first()
+    return found.duplicate_keys == 0 and found.null_keys == 0
+
+
 def key_violations(df: DataFrame, key: Sequence[str]) -> DataFrame:
     """One-row summary of a key: values held by two or more rows, and rows with a NULL key part."""
     any_null = F.lit(False)

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epochal.operators.validation import bad_cell_count, batch_acceptance, key_violations, stamp_batch, type_lines
+from epochal.operators.validation import bad_cell_count, batch_acceptance, key_holds, stamp_batch, type_lines
 from epochal.plans.cdm import yearly_smb_metrics
 from epochal.plans.model import DDS_KEYS, MART_KEY, PROFILE_KEY, ProfileModel, WarehouseModel
 from epochal.sources.feeds import FEEDS, FeedSpec, read_feed_csv
@@ -130,9 +130,9 @@ def load_all_batches(wh: Warehouse, raw: DataFrame, spec: FeedSpec, dates: Seque
 
 def _write_checked(run: Run, name: str, df: DataFrame, key: Sequence[str], on_step: Step) -> tuple[DataFrame, bool]:
     written = run.write(name, df)
-    found = key_violations(written, key).first()
+    holds = key_holds(written, key)
     on_step(f"written:{name}")
-    return written, found.duplicate_keys == 0 and found.null_keys == 0
+    return written, holds
 
 
 def _write_all_checked(run: Run, tables: dict[str, DataFrame], keys: dict[str, Sequence[str]], on_step: Step) -> dict[str, DataFrame]:

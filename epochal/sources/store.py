@@ -29,6 +29,9 @@ from epochal.session import new_run_id
 
 KEPT = "kept"
 
+# Most of a stored table is keys of hexadecimal digits. They halve in size under an entropy coder, which the default lacks.
+COMPRESSION = "zstd"
+
 
 def current_name(feed: str) -> str:
     return f"current/{feed}"
@@ -178,7 +181,7 @@ class Run:
         """Writes a table and returns it as written. Nobody else sees it yet."""
         path = f"{self.folder}/{name}"
         self.wh._made.add(path)
-        df.write.parquet(path)
+        df.write.parquet(path, compression=COMPRESSION)
         self.written[name] = path
         return self.wh.spark.read.schema(df.schema).parquet(path)
 
@@ -186,7 +189,7 @@ class Run:
         """Writes each value of `column` as a table of its own, `<name>/<value>`; returns their names."""
         path = f"{self.folder}/{name}"
         self.wh._made.add(path)
-        df.write.partitionBy(column).parquet(path)
+        df.write.partitionBy(column).parquet(path, compression=COMPRESSION)
         start = f"{column}="
         parts = {f"{name}/{f.removeprefix(start)}": f"{path}/{f}" for f in self.wh.list(path) if f.startswith(start)}
         if parts:
