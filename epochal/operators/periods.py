@@ -71,21 +71,25 @@ def with_overlap_counts(
 def without_overlaps(
     periods: DataFrame, keys: Sequence[str], start: str = "start_dt", end: str = "end_dt"
 ) -> DataFrame:
-    """The periods that intersect no other period of their entity, in one pass and without a join.
+    """The periods that intersect no other period of their entity. Copies of a row count as one row; keys are not NULL.
 
-    Rows with equal dates overlap each other, so they are first grouped by (entity, start, end) and only
-    groups of one row can stay; the row is carried along. One entity has no more groups than pairs of
-    months, however many lines it holds, so the window that follows is safe for a hot entity. In the
-    order of starts a period stays if all before it have ended and the next one hasn't begun.
+    Rows with equal dates overlap each other, so of a group by (entity, start, end) something can stay only if
+    its least and greatest row are equal. Whole rows are shuffled for this grouping alone. Which dates stand alone
+    is found from the dates: one entity has no more of them than pairs of months, however many lines it
+    holds, so the window is safe for a hot entity. In the order of starts a period stands alone if all
+    before it have ended and the next one hasn't begun.
     """
     keys = list(keys)
     others = [c for c in periods.columns if c not in (*keys, start, end)]
-    groups = periods.groupBy(*keys, start, end).agg(F.count(F.lit(1)).alias("_rows"), F.first(F.struct(*others)).alias("_line"))
+    line = F.struct(*others)
+    groups = periods.groupBy(*keys, start, end).agg(F.min(line).alias("_line"), F.max(line).alias("_last"))
     in_order = Window.partitionBy(*keys).orderBy(start, end)
     ended = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     begins = F.lead(start).over(in_order)
-    alone = (F.col("_rows") == 1) & F.coalesce(ended <= F.col(start), F.lit(True)) & F.coalesce(begins >= F.col(end), F.lit(True))
-    return groups.withColumn("_alone", alone).where("_alone").select(
+    apart = F.coalesce(ended <= F.col(start), F.lit(True)) & F.coalesce(begins >= F.col(end), F.lit(True))
+    alone = periods.select(*keys, start, end).distinct().withColumn("_apart", apart).where("_apart").drop("_apart")
+    single = groups.where(F.col("_line").eqNullSafe(F.col("_last")))
+    return single.join(alone, [*keys, start, end], "left_semi").select(
         *[F.col("_line")[c].alias(c) if c in others else F.col(c) for c in periods.columns]
     )
 

@@ -59,9 +59,14 @@ def overlapping_period_rows(periods: DataFrame, scope: Scope = ()) -> DataFrame:
     return periods_with_overlaps(periods, scope).where(F.col("overlaps") > 0)
 
 
-def clean_registry_periods(periods: DataFrame, scope: Scope = ()) -> DataFrame:
-    """Periods that overlap nothing; an overlap has no winner, every row involved goes."""
-    return without_overlaps(periods, [*_s(scope), "tin"])
+def clean_registry_periods(registry: DataFrame, scope: Scope = ()) -> DataFrame:
+    """Periods of the typed lines that overlap nothing; an overlap has no winner, every row involved goes.
+
+    Copied lines are taken as one in the same grouping that finds equal dates."""
+    # -0.0 and 0.0 are one place, which a grouping sees but a comparison of whole lines would not write alike
+    places = {c: F.col(c) + F.lit(0.0) for c in ("lat", "lon")}
+    lines = registry.select(*_s(scope), *REGISTRY_LINE_COLUMNS).withColumns(places)
+    return without_overlaps(with_month_periods(lines).where(~is_empty_period()), [*_s(scope), "tin"])
 
 
 def conflicting_same_date_rows(dedup: DataFrame, scope: Scope = ()) -> DataFrame:

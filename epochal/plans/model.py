@@ -72,7 +72,7 @@ class WarehouseModel:
 
     @cached_property
     def clean_registry_periods(self) -> DataFrame:
-        return self._shared(dds.clean_registry_periods(self.month_periods, self.scope))
+        return self._shared(dds.clean_registry_periods(self.registry, self.scope))
 
     @cached_property
     def conflicting_same_date_rows(self) -> DataFrame:

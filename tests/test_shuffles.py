@@ -28,3 +28,12 @@ def test_keys_are_checked_in_full_only_if_hashes_agree(spark):
     keys = lambda rows: spark.createDataFrame(rows, "k string, n int")
     assert key_holds(keys([("a", 1), ("a", 2), ("b", 1)]), ["k", "n"]) and key_holds(keys([]), ["k"])
     assert not key_holds(keys([("a", 1), ("a", 1)]), ["k", "n"]) and not key_holds(keys([("a", None)]), ["k", "n"])
+
+
+def test_whole_lines_are_shuffled_once_to_remove_overlaps(spark, as_if_large):
+    rows = [("a", 1, 3, "x"), ("a", 1, 3, "x"), ("a", 3, 4, "y"), ("b", 1, 3, "x"), ("b", 1, 3, "y"), ("c", 1, 5, "x"), ("c", 2, 3, "y"), ("c", 5, 6, None)]
+    periods = spark.createDataFrame(rows, "tin string, start_dt int, end_dt int, name string").repartition(3)
+    out = without_overlaps(periods, ["tin"])
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, out.collect()), key=str) == [("a", 1, 3, "x"), ("a", 3, 4, "y"), ("c", 5, 6, None)]
+    assert len([1 for part in plan.split("Exchange ")[1:] if "_line" in part.split("\n")[0] or "min(" in part.split("\n")[1]]) == 1
