@@ -120,6 +120,12 @@ def activity_class_by_year(history: DataFrame, bounds: DataFrame, scope: Scope =
     return _by_year(history, bounds, scope, "main_okved_class")
 
 
+def _years_of_organisations(df: DataFrame, keys: list[str], values: list[str], name: str) -> DataFrame:
+    """One row per organisation: a map from each of its years to that year's values."""
+    entry = F.struct("year", F.struct(*values))
+    return df.select(*keys, "year", *values).repartition(*keys).groupBy(*keys).agg(F.map_from_entries(F.collect_list(entry)).alias(name))
+
+
 def org_year_profile(
     spine: DataFrame,
     category_years: DataFrame,
@@ -129,26 +135,29 @@ def org_year_profile(
     headcount: DataFrame,
     scope: Scope = (),
 ) -> DataFrame:
-    """Spine left-joined with the three whole-year attributes and the two facts.
-
-    All six inputs are keyed by (org_sk, year), so each is shuffled once on that key and the
-    joins run on co-partitioned data."""
-    key = [*_s(scope), "org_sk", "year"]
-    joined = (
-        spine.join(category_years.select(*key, "category"), key, "left")
-        .join(region_years.select(*key, "region"), key, "left")
-        .join(class_years.select(*key, "main_okved_class"), key, "left")
-        .join(finance.select(*key, "revenue", "expenditure"), key, "left")
-        .join(headcount.select(*key, "employees_count"), key, "left")
-    )
+    """Spine with the three whole-year attributes and the two facts of each year.
+
+    An organisation has one value a year, so its years fit one row. The joins are by organisation, as the
+    histories are dealt out already, and only the facts are shuffled for them."""
+    keys = [*_s(scope), "org_sk"]
+    sources = [
+        (category_years, ["category"]),
+        (region_years, ["region"]),
+        (class_years, ["main_okved_class"]),
+        (finance, ["revenue", "expenditure"]),
+        (headcount, ["employees_count"]),
+    ]
+    joined, found = spine, {}
+    for i, (years, values) in enumerate(sources):
+        joined = joined.join(_years_of_organisations(years, keys, values, f"_years_{i}"), keys, "left")
+        found |= {v: F.col(f"_years_{i}")[F.col("year")][v] for v in values}
     return joined.select(
-        *key,
-        F.coalesce("category", F.lit(UNKNOWN_CATEGORY)).alias("category"),
-        F.coalesce("region", F.lit(UNKNOWN_TEXT)).alias("region"),
-        F.coalesce("main_okved_class", F.lit(UNKNOWN_TEXT)).alias("main_okved_class"),
-        "revenue",
-        "expenditure",
-        "employees_count",
+        *keys,
+        "year",
+        F.coalesce(found["category"], F.lit(UNKNOWN_CATEGORY)).alias("category"),
+        F.coalesce(found["region"], F.lit(UNKNOWN_TEXT)).alias("region"),
+        F.coalesce(found["main_okved_class"], F.lit(UNKNOWN_TEXT)).alias("main_okved_class"),
+        *[found[v].alias(v) for v in ("revenue", "expenditure", "employees_count")],
     )
 
 

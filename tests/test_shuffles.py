@@ -37,3 +37,16 @@ def test_whole_lines_are_shuffled_once_to_remove_overlaps(spark, as_if_large):
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert sorted(map(tuple, out.collect()), key=str) == [("a", 1, 3, "x"), ("a", 3, 4, "y"), ("c", 5, 6, None)]
     assert len([1 for part in plan.split("Exchange ")[1:] if "_line" in part.split("\n")[0] or "min(" in part.split("\n")[1]]) == 1
+
+
+def test_the_profile_is_joined_by_organisation_alone(spark, as_if_large):
+    years = lambda rows, columns: spark.createDataFrame(rows, f"org_sk string, year int, {columns}")
+    out = org_year_profile(
+        spark.createDataFrame([("a", 2020), ("a", 2021), ("b", 2021)], "org_sk string, year int"),
+        years([("a", 2020, 1)], "category int"), years([("a", 2021, "r")], "region string"), years([], "main_okved_class string"),
+        years([("a", 2021, 1.5, None), ("c", 2020, 1.0, 1.0)], "revenue double, expenditure double"), years([("b", 2021, 7)], "employees_count int"),
+    )
+    assert sorted(map(tuple, out.collect())) == [
+        ("a", 2020, 1, "UNKOWN", "UNKOWN", None, None, None), ("a", 2021, -1, "r", "UNKOWN", 1.5, None, None), ("b", 2021, -1, "UNKOWN", "UNKOWN", None, None, 7),
+    ]
+    assert not [e for e in _exchanges(out) if "year" in e]
