@@ -2,8 +2,7 @@
 
 Every warehouse key is a name-based version 5 UUID (RFC 4122 section 4.3): the SHA-1 of the
 namespace's 16 bytes followed by the UTF-8 bytes of the name, with the version nibble set to 5
-and the variant bits to 10. The expression below uses only Spark built-ins, so it stays inside
-whole-stage code generation and never leaves the JVM.
+and the variant bits to 10. The expression below uses only Spark built-ins and never leaves the JVM.
 """
 
 from __future__ import annotations
@@ -31,17 +30,26 @@ def uuid5(namespace_digit: str, *parts: Column) -> Column:
     """UUIDv5 of the concatenated parts; NULL when any part is NULL (no separator is added)."""
     namespace = F.unhex(F.lit(namespace_digit * 32))
     name = F.concat(*parts) if len(parts) > 1 else parts[0]
-    digest = F.substring(F.sha1(F.concat(namespace, F.encode(name, "UTF-8"))), 1, 32)
+    digest = F.sha1(F.concat(namespace, F.encode(name, "UTF-8")))
+    # the text needs the digest several times: as a lambda's argument it is worked out once, also where
+    # a key's name holds another key
+    return F.transform(F.array(digest), _uuid_text)[0]
+
+
+def _uuid_text(digest: Column) -> Column:
     variant = F.translate(F.substring(digest, 17, 1), "0123456789abcdef", "89ab89ab89ab89ab")
-    uuid_text = F.concat_ws(
-        "-",
+    return F.concat(
         F.substring(digest, 1, 8),
+        F.lit("-"),
         F.substring(digest, 9, 4),
-        F.concat(F.lit("5"), F.substring(digest, 14, 3)),
-        F.concat(variant, F.substring(digest, 18, 3)),
+        F.lit("-5"),
+        F.substring(digest, 14, 3),
+        F.lit("-"),
+        variant,
+        F.substring(digest, 18, 3),
+        F.lit("-"),
         F.substring(digest, 21, 12),
     )
-    return F.when(name.isNotNull(), uuid_text)
 
 
 def surrogate_key(key_name: str, *parts: Column) -> Column:
