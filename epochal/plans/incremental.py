@@ -92,7 +92,10 @@ class KeptTable:
 
 
 def _only(df: DataFrame, tins: DataFrame) -> DataFrame:
-    return df.join(tins, "tin", "left_semi")
+    """The lines of some organisations. One may hold a large share of all lines: with a second join key, Spark doesn't
+    take the lines as dealt out for the groupings that follow, so it can split that organisation's and spread them anew."""
+    spread = F.xxhash64("tin")
+    return df.withColumn("_spread", spread).join(tins.withColumn("_spread", spread), ["tin", "_spread"], "left_semi").select(df.columns)
 
 
 def _keys(tins: DataFrame) -> DataFrame:

@@ -50,3 +50,10 @@ def test_the_profile_is_joined_by_organisation_alone(spark, as_if_large):
         ("a", 2020, 1, "UNKOWN", "UNKOWN", None, None, None), ("a", 2021, -1, "r", "UNKOWN", 1.5, None, None), ("b", 2021, -1, "UNKOWN", "UNKOWN", None, None, 7),
     ]
     assert not [e for e in _exchanges(out) if "year" in e]
+
+
+def test_lines_of_chosen_organisations_can_be_spread_anew(spark, as_if_large):
+    lines = spark.createDataFrame([("a", 1), ("a", 2), ("b", 1)], "tin string, start int")
+    out = _only(lines, spark.createDataFrame([("a",)], "tin string")).groupBy("tin", "start").agg(F.count(F.lit(1)).alias("n"))
+    assert sorted(map(tuple, out.collect())) == [("a", 1, 1), ("a", 2, 1)]
+    assert any("start" in e for e in _exchanges(out))
