@@ -57,6 +57,16 @@ def surrogate_key(key_name: str, *parts: Column) -> Column:
     return uuid5(NAMESPACE_DIGITS[key_name], *parts)
 
 
+def key_bytes(key: Column) -> Column:
+    """A key's 16 bytes, less than half of its text, for shuffles."""
+    return F.unhex(F.translate(key, "-", ""))
+
+
+def key_text(packed: Column) -> Column:
+    """The key that `key_bytes` packed."""
+    return F.regexp_replace(F.lower(F.hex(packed)), "^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-")
+
+
 def date_text(col: Column) -> Column:
     """A date as yyyy-MM-dd, the form dates take inside key names."""
     return F.date_format(col, "yyyy-MM-dd")

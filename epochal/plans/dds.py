@@ -8,6 +8,7 @@ after all shuffles on the business key.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -185,24 +186,29 @@ def deduplicated_headcount(headcount: DataFrame, scope: Scope = ()) -> DataFrame
     return headcount.groupBy(*_s(scope), "tin", "year", "employees_count").agg(F.count(F.lit(1)).alias("copies"))
 
 
-def _versions(dedup: DataFrame, scope: Scope, values: list[str]) -> DataFrame:
-    # a NULL value is a version of its own; min() returns the single version's value
-    return dedup.groupBy(*_s(scope), "tin", "year").agg(
-        F.count(F.lit(1)).alias("versions"), *[F.min(v).alias(v) for v in values]
-    )
+def _conflicts(dedup: DataFrame, scope: Scope) -> DataFrame:
+    return dedup.groupBy(*_s(scope), "tin", "year").agg(F.count(F.lit(1)).alias("versions")).where(F.col("versions") >= 2)
 
 
 def finance_conflicts(dedup: DataFrame, scope: Scope = ()) -> DataFrame:
-    return _versions(dedup, scope, []).where(F.col("versions") >= 2)
+    return _conflicts(dedup, scope)
 
 
 def headcount_conflicts(dedup: DataFrame, scope: Scope = ()) -> DataFrame:
-    return _versions(dedup, scope, []).where(F.col("versions") >= 2)
+    return _conflicts(dedup, scope)
+
+
+def _one_value(name: str) -> Column:
+    """Whether a group has one value in a column; NULL is a value of its own."""
+    missing = F.col(name).isNull()
+    return F.min(name).eqNullSafe(F.max(name)) & (F.bool_or(missing) == F.bool_and(missing))
 
 
-def _fact(dedup: DataFrame, scope: Scope, values: list[str], key_name: str) -> DataFrame:
-    kept = _versions(dedup, scope, values).where(F.col("versions") == 1)
-    return kept.select(
+def _fact(lines: DataFrame, scope: Scope, values: list[str], key_name: str) -> DataFrame:
+    """The organisation-years whose lines all have the same values. One grouping finds copies and disputes alike."""
+    undisputed = reduce(lambda a, b: a & b, [_one_value(v) for v in values])
+    years = lines.groupBy(*_s(scope), "tin", "year").agg(undisputed.alias("_undisputed"), *[F.min(v).alias(v) for v in values])
+    return years.where("_undisputed").select(
         *_s(scope),
         surrogate_key(key_name, F.col("tin"), F.col("year").cast("string")).alias(key_name),
         org_key(F.col("tin")).alias("org_sk"),
@@ -214,9 +220,11 @@ def _fact(dedup: DataFrame, scope: Scope, values: list[str], key_name: str) -> D
 
 def fct_org_finance(finance: DataFrame, scope: Scope = ()) -> DataFrame:
     """Undisputed revenue and expenditure per organisation-year; disputed years are dropped."""
-    return _fact(deduplicated_finance(finance, scope), scope, ["revenue", "expenditure"], "org_fin_sk")
+    # -0.0 and 0.0 are one amount, written as 0.0
+    amounts = {c: F.col(c) + F.lit(0.0) for c in ("revenue", "expenditure")}
+    return _fact(finance.withColumns(amounts), scope, list(amounts), "org_fin_sk")
 
 
 def fct_org_employees(headcount: DataFrame, scope: Scope = ()) -> DataFrame:
     """Undisputed headcount per organisation-year; {NULL, 4} is a dispute, {NULL, NULL} is not."""
-    return _fact(deduplicated_headcount(headcount, scope), scope, ["employees_count"], "org_empl_sk")
+    return _fact(headcount, scope, ["employees_count"], "org_empl_sk")

@@ -10,7 +10,9 @@ from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from epochal.functions.keys import key_bytes, key_text
 from epochal.plans import cdm, dds
 from epochal.session import materialize
 
@@ -194,15 +196,18 @@ class ProfileModel:
 
     @cached_property
     def org_year_profile(self) -> DataFrame:
-        return cdm.org_year_profile(
-            self.org_year_spine,
-            self.category_by_year,
-            self.region_by_year,
-            self.activity_class_by_year,
-            self.t["fct_org_finance"],
-            self.t["fct_org_employees"],
+        """Everything is shuffled by organisation for it, so the organisations' keys are packed on the way."""
+        packed = ProfileModel(_PackedTables(self.t), self.scope, self.fact_year_bounds)
+        profile = cdm.org_year_profile(
+            packed.org_year_spine,
+            packed.category_by_year,
+            packed.region_by_year,
+            packed.activity_class_by_year,
+            packed.t["fct_org_finance"],
+            packed.t["fct_org_employees"],
             self.scope,
         )
+        return profile.withColumn("org_sk", key_text(F.col("org_sk")))
 
     @cached_property
     def yearly_smb_metrics(self) -> DataFrame:
@@ -220,3 +225,15 @@ class _LazyTables(dict):
 
     def __missing__(self, name: str) -> DataFrame:
         return getattr(self.w, name)
+
+
+class _PackedTables(dict):
+    """The tables with `org_sk` as bytes."""
+
+    def __init__(self, tables: dict[str, DataFrame]) -> None:
+        super().__init__()
+        self.tables = tables
+
+    def __missing__(self, name: str) -> DataFrame:
+        table = self.tables[name]
+        return table.withColumn("org_sk", key_bytes(F.col("org_sk"))) if "org_sk" in table.columns else table

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from epochal.operators.periods import without_overlaps
 from epochal.operators.validation import key_holds
 from epochal.plans.cdm import org_year_profile
+from epochal.plans.dds import fct_org_employees, fct_org_finance, org_key
 from epochal.plans.incremental import _only
+from epochal.plans.model import ProfileModel
 
 
 @pytest.fixture
@@ -57,3 +59,35 @@ def test_lines_of_chosen_organisations_can_be_spread_anew(spark, as_if_large):
     out = _only(lines, spark.createDataFrame([("a",)], "tin string")).groupBy("tin", "start").agg(F.count(F.lit(1)).alias("n"))
     assert sorted(map(tuple, out.collect())) == [("a", 1, 1), ("a", 2, 1)]
     assert any("start" in e for e in _exchanges(out))
+
+
+def test_facts_are_shuffled_once_and_disputes_dropped(spark, as_if_large):
+    lines = [("a", 1, 5.0, 0.0), ("a", 1, 5.0, -0.0), ("a", 2, 5.0, 1.0), ("a", 2, 5.0, 2.0), ("b", 1, None, 1.0), ("b", 2, None, 1.0), ("b", 2, 3.0, 1.0)]
+    finance = fct_org_finance(spark.createDataFrame(lines, "tin string, year int, revenue double, expenditure double"))
+    assert len(_exchanges(finance)) == 1
+    assert sorted(map(str, finance.select("year", "revenue", "expenditure").collect())) == [
+        "Row(year=1, revenue=5.0, expenditure=0.0)", "Row(year=1, revenue=None, expenditure=1.0)",
+    ]
+    counts = fct_org_employees(spark.createDataFrame([("a", 1, None), ("a", 1, None), ("a", 2, None), ("a", 2, 4)], "tin string, year int, employees_count int"))
+    assert len(_exchanges(counts)) == 1
+    assert [tuple(r) for r in counts.select("year", "employees_count").collect()] == [(1, None)]
+
+
+def test_packed_keys_are_shuffled_for_the_profile(spark, as_if_large):
+    org, day = org_key(F.col("tin")).alias("org_sk"), lambda c: F.col(c).cast("date").alias(c)
+    periods = spark.createDataFrame([("a", "2020-01-01", "2022-01-01")], "tin string, start_dt string, end_dt string").select(org, day("start_dt"), day("end_dt"))
+    facts = spark.createDataFrame([("a", 2021)], "tin string, year int").select(org, "year")
+    tables = {
+        "dim_org_base": periods,
+        "dim_org_cat": periods.withColumn("category", F.lit(2)),
+        "dim_org_geo": periods.withColumn("geo_sk", F.lit("g")),
+        "dim_org_activity": periods.withColumn("activity_code_main", F.lit("47.1")),
+        "dim_regions": spark.createDataFrame([("g", "north")], "geo_sk string, region string"),
+        "fct_org_finance": facts.withColumns({"revenue": F.lit(1.0), "expenditure": F.lit(2.0)}),
+        "fct_org_employees": facts.withColumn("employees_count", F.lit(3)),
+    }
+    profile = ProfileModel(tables).org_year_profile
+    key = spark.createDataFrame([("a",)], "tin string").select(org).first()[0]
+    assert [tuple(r) for r in profile.collect()] == [(key, 2021, 2, "north", "47", 1.0, 2.0, 3)]
+    plan = profile._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("unhex(translate(") >= 6
