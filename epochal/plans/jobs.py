@@ -3,7 +3,8 @@
 Every job checks before it changes anything: a batch is validated by one aggregate before it is written,
 and layer tables are key-checked where they were written. Only then does one new version of the
 warehouse name them all (see `epochal.sources.store`). A job that fails or is stopped leaves every
-stored table as it was, and running it again ends in the same state as one uninterrupted run.
+stored table as it was, and running it again ends in the same state as one uninterrupted run. `refresh` then
+goes on from the tables it had finished, if the same `Warehouse` object runs it over the same lines.
 """
 
 from __future__ import annotations
@@ -11,11 +12,12 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epochal.operators.validation import bad_cell_count, batch_acceptance, key_holds, stamp_batch, type_lines
+from epochal.operators.validation import bad_cell_count, key_holds, stamp_batch, type_lines
 from epochal.plans.cdm import yearly_smb_metrics
 from epochal.plans.model import DDS_KEYS, MART_KEY, PROFILE_KEY, ProfileModel, WarehouseModel
 from epochal.sources.feeds import FEEDS, FeedSpec, read_feed_csv
@@ -56,23 +58,28 @@ def _of_date(raw: DataFrame, batch_date: dt.date | str) -> DataFrame:
 # ---------------------------------------------------------------- loading batches
 
 
-def check_batch(lines: DataFrame, spec: FeedSpec) -> tuple[int, int]:
-    """(lines, offending cells) of one batch, from a single aggregate over every typed column."""
-    row = batch_acceptance(lines, spec).agg(F.sum("lines"), F.sum("bad_cells")).first()
-    return int(row[0] or 0), int(row[1] or 0)
-
-
-def _write_batch(run: Run, lines: DataFrame, spec: FeedSpec, batch_date: dt.date | str, on_step: Step) -> tuple[DataFrame, int]:
-    """Types a batch and writes it once, as its date's archive partition and the feed's current table."""
-    n_lines, bad = check_batch(lines, spec)
+def check_batch(lines: DataFrame, spec: FeedSpec, batch_date: dt.date | str) -> tuple[int, int]:
+    """The number of lines of a batch and a fingerprint of their cells, in any order, from a single aggregate.
+    Raises BatchRejected if a cell is offending."""
+    # the hash skips NULLs, so a value moved to a column that was NULL shows in the flags only
+    cells = F.xxhash64(*[F.col(n) for n in spec.names], *[F.col(n).isNull() for n in spec.names])
+    n_lines, bad, fingerprint = lines.agg(F.count(F.lit(1)), F.sum(bad_cell_count(spec)), F.sum(cells.cast("decimal(38,0)"))).first()
     if bad:
         raise BatchRejected(f"{spec.feed} batch {batch_date}: {bad} offending cells")
-    typed = stamp_batch(type_lines(lines, spec).drop("batch_date"), str(batch_date))
+    return n_lines, int(fingerprint or 0)
+
+
+def _write_batch(run: Run, lines: DataFrame, spec: FeedSpec, batch_date: dt.date | str, on_step: Step) -> DataFrame:
+    """Types a checked batch and writes it once, as its date's archive partition and the feed's current table."""
     name = archive_name(spec.feed, batch_date)
-    written = run.write(name, typed.select(*spec.typed_schema().fieldNames()))
+    written = run.finished(name)
+    if written is None:
+        typed = stamp_batch(type_lines(lines, spec).drop("batch_date"), str(batch_date))
+        written = run.write(name, typed.select(*spec.typed_schema().fieldNames()))
+        run.finish(name, written)
+        on_step(f"written:{name}")
     run.reuse(current_name(spec.feed), name)
-    on_step(f"written:{name}")
-    return written, n_lines
+    return written
 
 
 def load_batch(wh: Warehouse, lines: DataFrame, spec: FeedSpec, batch_date: dt.date | str, on_step: Step = _noop) -> LoadResult:
@@ -82,7 +89,8 @@ def load_batch(wh: Warehouse, lines: DataFrame, spec: FeedSpec, batch_date: dt.d
     raises BatchRejected and changes nothing. Otherwise the archive partition of the date and the current
     table are replaced together; an empty batch empties both."""
     with wh.run() as run:
-        _, n_lines = _write_batch(run, lines, spec, _date(batch_date), on_step)
+        n_lines, _ = check_batch(lines, spec, batch_date)
+        _write_batch(run, lines, spec, _date(batch_date), on_step)
         run.publish()
     return LoadResult(spec.feed, _date(batch_date), True, n_lines)
 
@@ -131,24 +139,35 @@ def load_all_batches(wh: Warehouse, raw: DataFrame, spec: FeedSpec, dates: Seque
 def _write_checked(run: Run, name: str, df: DataFrame, key: Sequence[str], on_step: Step) -> tuple[DataFrame, bool]:
     written = run.write(name, df)
     holds = key_holds(written, key)
+    if holds:
+        run.finish(name, written)
     on_step(f"written:{name}")
     return written, holds
 
 
-def _write_all_checked(run: Run, tables: dict[str, DataFrame], keys: dict[str, Sequence[str]], on_step: Step) -> dict[str, DataFrame]:
-    done = {name: _write_checked(run, name, df, keys[name], on_step) for name, df in tables.items()}
+def _write_all_checked(run: Run, tables: dict[str, Callable[[], DataFrame]], keys: dict[str, Sequence[str]], on_step: Step) -> dict[str, DataFrame]:
+    """Writes the tables that the run has not finished yet; only these are asked for."""
+    done = {}
+    for name, build in tables.items():
+        written = run.finished(name)
+        done[name] = _write_checked(run, name, build(), keys[name], on_step) if written is None else (written, True)
     failed = [name for name, (_, ok) in done.items() if not ok]
     if failed:
+        run.start_over()
         raise KeyCheckFailed(f"duplicate or NULL keys in {failed}")
     return {name: written for name, (written, _) in done.items()}
 
 
 def _write_profile_and_mart(run: Run, dds: dict[str, DataFrame], on_step: Step) -> DataFrame:
-    profile = _write_all_checked(run, {"org_year_profile": ProfileModel(dds).org_year_profile}, {"org_year_profile": PROFILE_KEY}, on_step)
-    mart = yearly_smb_metrics(profile["org_year_profile"])
+    profile = _write_all_checked(run, {"org_year_profile": lambda: ProfileModel(dds).org_year_profile}, {"org_year_profile": PROFILE_KEY}, on_step)
+    mart = lambda: yearly_smb_metrics(profile["org_year_profile"])
     return _write_all_checked(run, {"yearly_smb_metrics": mart}, {"yearly_smb_metrics": MART_KEY}, on_step)["yearly_smb_metrics"]
 
 
+def _dds_tables(model: WarehouseModel, names: Sequence[str] | None = None) -> dict[str, Callable[[], DataFrame]]:
+    return {n: partial(getattr, model, n) for n in names or DDS_KEYS}
+
+
 def current_warehouse_model(wh: Warehouse) -> WarehouseModel:
     """The warehouse's tables over the batch of each feed that was loaded last."""
     return WarehouseModel(*[read_current(wh, FEEDS[f]) for f in ("registry", "finance", "headcount")])
@@ -177,8 +196,8 @@ def build_dds(wh: Warehouse, names: Sequence[str] | None = None, on_step: Step =
 def build_cdm(wh: Warehouse, on_step: Step = _noop) -> DataFrame:
     """Builds the profile from the stored dimension and fact tables, checks its key, publishes it."""
     with wh.run() as run:
-        profile = ProfileModel({n: wh.read(n) for n in DDS_KEYS if n != "dim_organizations"}).org_year_profile
-        written = _write_all_checked(run, {"org_year_profile": profile}, {"org_year_profile": PROFILE_KEY}, on_step)
+        profile = ProfileModel({n: wh.read(n) for n in DDS_KEYS if n != "dim_organizations"})
+        written = _write_all_checked(run, {"org_year_profile": lambda: profile.org_year_profile}, {"org_year_profile": PROFILE_KEY}, on_step)
         run.publish()
     return written["org_year_profile"]
 
@@ -186,7 +205,7 @@ def build_cdm(wh: Warehouse, on_step: Step = _noop) -> DataFrame:
 def build_dm(wh: Warehouse, on_step: Step = _noop) -> DataFrame:
     """Builds the mart from the stored profile, checks its key, publishes it."""
     with wh.run() as run:
-        written = _write_all_checked(run, {"yearly_smb_metrics": yearly_smb_metrics(wh.read("org_year_profile"))}, {"yearly_smb_metrics": MART_KEY}, on_step)
+        written = _write_all_checked(run, {"yearly_smb_metrics": lambda: yearly_smb_metrics(wh.read("org_year_profile"))}, {"yearly_smb_metrics": MART_KEY}, on_step)
         run.publish()
     return written["yearly_smb_metrics"]
 
@@ -196,7 +215,7 @@ def rebuild_layers(wh: Warehouse, names: Sequence[str] | None = None, on_step: S
     returns the mart. `names` limits the dimension and fact tables that are built."""
     model = current_warehouse_model(wh)
     with wh.run() as run:
-        dds = _write_all_checked(run, {n: getattr(model, n) for n in names or DDS_KEYS}, DDS_KEYS, on_step)
+        dds = _write_all_checked(run, _dds_tables(model, names), DDS_KEYS, on_step)
         mart = _write_profile_and_mart(run, dds, on_step)
         run.publish()
     return mart
@@ -206,11 +225,15 @@ def refresh(wh: Warehouse, raws: dict[str, DataFrame], batch_date: dt.date | str
     """The whole job for one batch date: archives, current tables, dimensions, facts, profile, mart.
 
     Everything is written and checked first and becomes visible at once. A rejected batch or a failed
-    key check fails the job and leaves every stored table as it was."""
+    key check fails the job and leaves every stored table as it was. A refresh that was stopped goes on from the
+    tables it had finished, if `wh` is the same object and the feeds' lines are the same."""
+    day = _date(batch_date)
+    lines = {f: _of_date(raws[f], day) for f in FEEDS}
     with wh.run() as run:
-        typed = {f: _write_batch(run, _of_date(raws[f], batch_date), FEEDS[f], _date(batch_date), on_step)[0] for f in FEEDS}
+        run.take_up((day, [check_batch(lines[f], FEEDS[f], day) for f in FEEDS]))
+        typed = {f: _write_batch(run, lines[f], FEEDS[f], day, on_step) for f in FEEDS}
         model = WarehouseModel(typed["registry"], typed["finance"], typed["headcount"])
-        dds = _write_all_checked(run, {n: getattr(model, n) for n in names or DDS_KEYS}, DDS_KEYS, on_step)
+        dds = _write_all_checked(run, _dds_tables(model, names), DDS_KEYS, on_step)
         mart = _write_profile_and_mart(run, dds, on_step)
         run.publish()
     return mart
@@ -273,7 +296,7 @@ def erase_organizations(wh: Warehouse, chosen: Callable[[F.Column], F.Column]) -
             path = run.written.get(current_name(feed))
             typed[feed] = wh.spark.read.schema(spec.typed_schema()).parquet(path) if path else wh.spark.createDataFrame([], spec.typed_schema())
         model = WarehouseModel(typed["registry"], typed["finance"], typed["headcount"])
-        dds = _write_all_checked(run, {n: getattr(model, n) for n in DDS_KEYS}, DDS_KEYS, _noop)
+        dds = _write_all_checked(run, _dds_tables(model), DDS_KEYS, _noop)
         _write_profile_and_mart(run, dds, _noop)
         run.publish()
     wh.drop_superseded()

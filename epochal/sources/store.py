@@ -10,16 +10,20 @@ Readers see all of its tables or none: a job that fails or is stopped leaves eve
 A version is written aside and renamed, which fails if another job was faster; the change is then made
 on top of that job's version.
 
+A job may keep what it had finished when it stopped (`Run.take_up`). The next job of the same `Warehouse` object either
+goes on from there or deletes it, and so does the end of the process.
+
 Tables are named `<table>`, `current/<feed>` for the batch loaded last, `archive/<feed>/<date>`,
 `quarantine/<feed>` for lines that don't load, and `kept/...` for tables that are updated in parts.
 """
 
 from __future__ import annotations
 
+import atexit
 import datetime as dt
 import json
 
-from py4j.protocol import Py4JJavaError
+from py4j.protocol import Py4JError, Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -49,14 +53,16 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
+        context = spark.sparkContext
+        self._jvm, self._hadoop = context._jvm, context._jsc.hadoopConfiguration()  # also after the session has stopped
         self._made: set[str] = set()  # what this object wrote, and so may delete
+        self._unfinished: tuple[object, dict[str, tuple[str, DataFrame]]] = (None, {})  # what a stopped run left: its inputs and tables
 
     # ------------------------------------------------------------ file system
     def fs(self, path: str):
         """The file system that holds `path`, and the path as it wants it."""
-        context = self.spark.sparkContext
-        p = context._jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(context._jsc.hadoopConfiguration()), p
+        p = self._jvm.org.apache.hadoop.fs.Path(path)
+        return p.getFileSystem(self._hadoop), p
 
     def exists(self, path: str) -> bool:
         fs, p = self.fs(path)
@@ -138,6 +144,15 @@ class Warehouse:
     def run(self) -> Run:
         return Run(self)
 
+    def _drop_unfinished(self) -> None:
+        atexit.unregister(self._drop_unfinished)
+        (_, left), self._unfinished = self._unfinished, (None, {})
+        try:
+            for path, _ in left.values():
+                self.delete_made(path)
+        except (Py4JError, OSError):  # the JVM has ended before this process
+            pass
+
     # ------------------------------------------------------------ reading
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
         """A stored table; with a schema, an empty one if there is none."""
@@ -169,13 +184,38 @@ class Warehouse:
 
 class Run:
     """The tables that one job builds. They become visible together by `publish`; what was written
-    and not published is deleted when the `with` block ends."""
+    and not published is deleted when the `with` block ends, except what `take_up` keeps."""
 
     def __init__(self, wh: Warehouse) -> None:
         self.wh = wh
         self.folder = f"{wh.root}/data/{new_run_id()}"
         self.written: dict[str, str | None] = {}
         self._published: set[str | None] = set()
+        self._inputs: object = None
+        self._finished: dict[str, tuple[str, DataFrame]] = {}
+
+    def take_up(self, inputs: object) -> None:
+        """Goes on from the tables that the run before this one had finished when it stopped, if it had equal `inputs`.
+        Should this run stop too, its finished tables are kept likewise."""
+        self._inputs = inputs
+        before, left = self.wh._unfinished
+        if before == inputs:
+            self._finished, self.wh._unfinished = left, (None, {})
+
+    def finish(self, name: str, written: DataFrame) -> None:
+        """Notes that a written table is whole and has passed its checks."""
+        self._finished[name] = self.written[name], written
+
+    def finished(self, name: str) -> DataFrame | None:
+        """A table that needs no writing, as it is finished."""
+        if name not in self._finished:
+            return None
+        self.written[name], table = self._finished[name]
+        return table
+
+    def start_over(self) -> None:
+        """Nothing of this run is kept if it stops."""
+        self._inputs = None
 
     def write(self, name: str, df: DataFrame) -> DataFrame:
         """Writes a table and returns it as written. Nobody else sees it yet."""
@@ -217,5 +257,13 @@ class Run:
         return self
 
     def __exit__(self, *_) -> None:
-        for path in [p for p in self.wh._made if p.startswith(f"{self.folder}/") and p not in self._published]:
-            self.wh.delete_made(path)
+        self.wh._drop_unfinished()
+        kept = set(self._published)
+        taken = {path for path, _ in self._finished.values()}
+        if self._inputs is not None and not self._published:
+            self.wh._unfinished = self._inputs, self._finished
+            atexit.register(self.wh._drop_unfinished)
+            kept |= taken
+        for path in [p for p in self.wh._made if p.startswith(f"{self.folder}/") or p in taken]:
+            if path not in kept:
+                self.wh.delete_made(path)

@@ -96,6 +96,35 @@ def test_a_stopped_refresh_changes_no_table(spark, small):
     assert _rows(jobs.refresh(wh, raws, last)) == _rows(q.yearly_smb_metrics(spark, small)) != mart
 
 
+def test_a_stopped_refresh_goes_on_from_its_finished_tables(spark, small):
+    wh = Warehouse(spark, fresh_warehouse_root(spark, "test-go-on"))
+    raws = {f: read_feed_table(spark, small, FEEDS[f]) for f in FEEDS}
+    last = max(r.agg(F.max("batch_date")).first()[0] for r in raws.values())
+    fewer = raws | {"headcount": raws["headcount"].where(F.xxhash64("tin") % 2 == 0)}
+    steps = []
+
+    def stop(step):
+        steps.append(step)
+        if step == "written:org_year_profile":
+            raise Stopped
+
+    def again(lines):
+        with pytest.raises(Stopped):
+            jobs.refresh(wh, raws, last, on_step=stop)
+        steps.clear()
+        mart = _rows(jobs.refresh(wh, lines, last, on_step=steps.append))
+        folders = {path.removeprefix(f"{wh.root}/data/").split("/")[0] for path in wh.tables().values()}
+        return mart, len(steps), len(folders)
+
+    mart = _rows(q.yearly_smb_metrics(spark, small))
+    assert again(raws) == (mart, 1, 2)
+    # other lines: nothing of the stopped refresh is used, and nothing of it is left
+    other, written, folders = again(fewer)
+    assert other != mart and (written, folders) == (13, 1)
+    stored = spark.read.option("recursiveFileLookup", True).schema("org_cat_sk string").parquet(f"{wh.root}/data")
+    assert stored.where("org_cat_sk IS NOT NULL").count() == 2 * wh.read("dim_org_cat").count()
+
+
 def test_reloading_the_greatest_date_gives_the_mart(spark, small):
     raws = {f: read_feed_table(spark, small, FEEDS[f]) for f in FEEDS}
     last = max(r.agg(F.max("batch_date")).first()[0] for r in raws.values())
