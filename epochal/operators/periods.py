@@ -106,19 +106,23 @@ def coalesce_periods(
     Periods of one entity must not overlap. A period continues the previous run when it starts
     where the previous one ends and every attribute equals the previous one's; a NULL equals
     nothing, so it always starts a run. One row per run: keys, attributes, first start, last end.
+
+    Only the first period of each run is kept. The run ends where the period before the next run's first one does,
+    so the order of starts is all that is needed, and nothing is grouped.
     """
     keys, attrs = list(keys), list(attrs)
     w = Window.partitionBy(*keys).orderBy(start)
     same = reduce(lambda a, b: a & b, [F.col(a) == F.lag(a).over(w) for a in attrs], F.col(start) == F.lag(end).over(w))
-    flagged = periods.withColumn("_new_run", F.when(same, 0).otherwise(1))
-    runs = flagged.withColumn(
-        "_run", F.sum("_new_run").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    marked = periods.select(
+        *keys,
+        *attrs,
+        start,
+        F.coalesce(same, F.lit(False)).alias("_goes_on"),
+        F.lag(end).over(w).alias("_end_before"),
+        F.max(end).over(Window.partitionBy(*keys)).alias("_last_end"),
     )
-    return runs.groupBy(*keys, "_run").agg(
-        *[F.min(a).alias(a) for a in attrs],
-        F.min(start).alias(start),
-        F.max(end).alias(end),
-    ).drop("_run")
+    firsts = marked.where(~F.col("_goes_on"))
+    return firsts.select(*keys, *attrs, start, F.coalesce(F.lead("_end_before").over(w), F.col("_last_end")).alias(end))
 
 
 def extend_edges_to_year(

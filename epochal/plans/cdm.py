@@ -9,6 +9,7 @@ for the whole calendar year; the history's outer edges count as whole years.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -120,12 +121,6 @@ def activity_class_by_year(history: DataFrame, bounds: DataFrame, scope: Scope =
     return _by_year(history, bounds, scope, "main_okved_class")
 
 
-def _years_of_organisations(df: DataFrame, keys: list[str], values: list[str], name: str) -> DataFrame:
-    """One row per organisation: a map from each of its years to that year's values."""
-    entry = F.struct("year", F.struct(*values))
-    return df.select(*keys, "year", *values).repartition(*keys).groupBy(*keys).agg(F.map_from_entries(F.collect_list(entry)).alias(name))
-
-
 def org_year_profile(
     spine: DataFrame,
     category_years: DataFrame,
@@ -137,8 +132,9 @@ def org_year_profile(
 ) -> DataFrame:
     """Spine with the three whole-year attributes and the two facts of each year.
 
-    An organisation has one value a year, so its years fit one row. The joins are by organisation, as the
-    histories are dealt out already, and only the facts are shuffled for them."""
+    An organisation has at most one value a year of each. So all of them are laid under each other and
+    grouped once, which takes one sort where joining them would take several for each. All are dealt out by
+    organisation already, and stay so."""
     keys = [*_s(scope), "org_sk"]
     sources = [
         (category_years, ["category"]),
@@ -147,17 +143,23 @@ def org_year_profile(
         (finance, ["revenue", "expenditure"]),
         (headcount, ["employees_count"]),
     ]
-    joined, found = spine, {}
-    for i, (years, values) in enumerate(sources):
-        joined = joined.join(_years_of_organisations(years, keys, values, f"_years_{i}"), keys, "left")
-        found |= {v: F.col(f"_years_{i}")[F.col("year")][v] for v in values}
-    return joined.select(
+    types = {v: years.schema[v].dataType for years, values in sources for v in values}
+
+    def rows(years: DataFrame, own: Sequence[str], in_spine: bool = False) -> DataFrame:
+        values = [F.col(v) if v in own else F.lit(None).cast(t).alias(v) for v, t in types.items()]
+        return years.repartition(*keys).select(*keys, "year", F.lit(in_spine).alias("_in_spine"), *values)
+
+    laid = reduce(DataFrame.union, [rows(years, own) for years, own in sources], rows(spine, [], True))
+    found = laid.groupBy(*keys, "year").agg(F.bool_or("_in_spine").alias("_in_spine"), *[F.max(v).alias(v) for v in types])
+    return found.where("_in_spine").select(
         *keys,
         "year",
-        F.coalesce(found["category"], F.lit(UNKNOWN_CATEGORY)).alias("category"),
-        F.coalesce(found["region"], F.lit(UNKNOWN_TEXT)).alias("region"),
-        F.coalesce(found["main_okved_class"], F.lit(UNKNOWN_TEXT)).alias("main_okved_class"),
-        *[found[v].alias(v) for v in ("revenue", "expenditure", "employees_count")],
+        F.coalesce("category", F.lit(UNKNOWN_CATEGORY)).alias("category"),
+        F.coalesce("region", F.lit(UNKNOWN_TEXT)).alias("region"),
+        F.coalesce("main_okved_class", F.lit(UNKNOWN_TEXT)).alias("main_okved_class"),
+        "revenue",
+        "expenditure",
+        "employees_count",
     )
 
 

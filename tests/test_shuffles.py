@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from epochal.operators.periods import without_overlaps
+from epochal.operators.periods import coalesce_periods, without_overlaps
 from epochal.operators.validation import key_holds
 from epochal.plans.cdm import org_year_profile
 from epochal.plans.dds import fct_org_employees, fct_org_finance, org_key
@@ -52,6 +52,19 @@ def test_the_profile_is_joined_by_organisation_alone(spark, as_if_large):
         ("a", 2020, 1, "UNKOWN", "UNKOWN", None, None, None), ("a", 2021, -1, "r", "UNKOWN", 1.5, None, None), ("b", 2021, -1, "UNKOWN", "UNKOWN", None, None, 7),
     ]
     assert not [e for e in _exchanges(out) if "year" in e]
+    plan = out._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("Sort [") == 1 and "Join" not in plan
+
+
+def test_runs_of_periods_take_one_sort(spark, as_if_large):
+    rows = [("a", 1, 2, "x"), ("a", 2, 4, "x"), ("a", 4, 5, "y"), ("a", 6, 7, "y"), ("a", 7, 8, None), ("a", 8, 9, None), ("b", 9, 10, "y"), ("b", 10, 12, "y")]
+    periods = spark.createDataFrame(rows, "tin string, start_dt int, end_dt int, name string").repartition(3)
+    out = coalesce_periods(periods, ["tin"], ["name"])
+    assert sorted(map(tuple, out.select("tin", "start_dt", "end_dt", "name").collect()), key=str) == [
+        ("a", 1, 4, "x"), ("a", 4, 5, "y"), ("a", 6, 7, "y"), ("a", 7, 8, None), ("a", 8, 9, None), ("b", 9, 12, "y"),
+    ]
+    plan = out._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("Sort [") == 1 and "Aggregate" not in plan
 
 
 def test_lines_of_chosen_organisations_can_be_spread_anew(spark, as_if_large):
